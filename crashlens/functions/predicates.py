@@ -108,9 +108,15 @@ def is_reported_ethnicity(eth: str | Column = "PRSN_ETHNICITY_ID") -> Column:
 
 
 def is_listed_colour(colour: str | Column = "VEH_COLOR_ID") -> Column:
+    """A colour code that may be ranked: not NULL and not ``NA``."""
     return col(colour) != schema.NOT_AVAILABLE
 
 
+def is_unlisted_colour(colour: str | Column = "VEH_COLOR_ID") -> Column:
+    """The complement of :func:`is_listed_colour`, true (never NULL) for a NULL colour."""
+    return col(colour).isNull() | (col(colour) == schema.NOT_AVAILABLE)
+
+
 def numeric_code_sql(x: str) -> str:
     """The same numeric-code test as SQL text, for engines with RE2-style regular expressions."""
     t = f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"

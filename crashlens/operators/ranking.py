@@ -48,7 +48,7 @@ def rows_at_group_max(df: DataFrame, group: Sequence[str], measure: str) -> Data
     or held whole by one task.
     """
     best = df.groupBy(*group).agg(F.max(measure).alias(measure))
-    return df.join(best, [*group, measure], "left_semi")
+    return df.join(best, [*group, measure], "left_semi").select(*df.columns)
 
 
 def positions_within(df: DataFrame, group: Sequence[str], measure: str, name: str) -> DataFrame:
@@ -76,8 +76,10 @@ def positions(df: DataFrame, measure: str, name: str, buckets: int = 64) -> Data
     a plain window would compute in a single task. Instead the distinct measure values are cut
     into ``buckets`` ranges at approximate quantiles (a bounded list computed once); each range
     is ranked in its own task and shifted by the row count of the ranges above it, a table of
-    at most ``buckets + 1`` rows that is broadcast.
+    at most ``buckets + 1`` rows that is broadcast. The input is checkpointed first (see
+    :func:`materialize`), so the quantile pass and the ranking do not compute it twice.
     """
+    df = materialize(df)
     values = df.groupBy(measure).agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = [b for b in values.approxQuantile(measure, probs, 0.001) if b is not None]
@@ -105,6 +107,18 @@ def positions(df: DataFrame, measure: str, name: str, buckets: int = 64) -> Data
     return _attach(df, values, [measure])
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoints ``df`` to the session's checkpoint folder when one is configured.
+
+    Used where one result feeds several jobs; the checkpoint cuts its lineage, so losing an
+    executor never recomputes the upstream plan. Without a checkpoint folder ``df`` is
+    returned unchanged.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def _attach(df: DataFrame, values: DataFrame, on: Sequence[str]) -> DataFrame:
     """Joins per-value results back to the rows, NULL matching NULL."""
     renamed = values.select(

@@ -12,7 +12,7 @@ catch-all crash record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import schema
@@ -21,7 +21,6 @@ from crashlens.operators import (
     distinct_keys,
     distinct_rows,
     joined_count_per_group,
-    keep_listed,
     keyed_counts,
     most_frequent_values,
     rank_band,
@@ -171,6 +170,54 @@ def top_vehicle_colours(units: DataFrame, n: int = 10, units_distinct: bool = Fa
     return most_frequent_values(u, "VEH_COLOR_ID", n, "unit_count")
 
 
+def unit_profile(units: DataFrame, units_distinct: bool = False) -> DataFrame:
+    """Distinct unit rows counted per (unit key, make, plate state, colour), as ``_nu``.
+
+    The speeding analysis derives its plate-state list, its colour list and its per-unit
+    weights from this one aggregate. The three branches share the same plan below it, so
+    Spark evaluates the all-column deduplication once and reuses its shuffle output. Unit
+    keys are never NULL in the extracts; stating it here keeps the NOT NULL filter that the
+    key joins imply identical in all three branches.
+    """
+    keyed = F.col("CRASH_ID").isNotNull() & F.col("UNIT_NBR").isNotNull()
+    return (
+        _distinct(units, units_distinct)
+        .filter(keyed)
+        .groupBy(*schema.UNIT_KEY, "VEH_MAKE_ID", "VEH_LIC_STATE_ID", "VEH_COLOR_ID")
+        .agg(F.count(F.lit(1)).alias("_nu"))
+    )
+
+
+def top_listed(counts: DataFrame, column: str, weight: str, n: int, excluded: Column) -> DataFrame:
+    """The ``n`` values of ``column`` with the largest summed ``weight``, ``excluded`` ones left out.
+
+    Excluded values are ranked after all others and removed after the limit, so the filter
+    stays above the shared aggregate instead of being pushed into it.
+    """
+    totals = counts.groupBy(column).agg(F.sum(weight).alias("_total")).withColumn(
+        "_excluded", F.coalesce(excluded, F.lit(False))
+    )
+    top = totals.orderBy(
+        F.col("_excluded").asc(), F.col("_total").desc(), F.col(column).asc_nulls_last()
+    ).limit(n)
+    return top.filter(~F.col("_excluded")).select(column)
+
+
+def units_in_lists(profile: DataFrame, states: DataFrame, colours: DataFrame) -> DataFrame:
+    """Per (unit key, make): distinct unit rows whose plate state and colour are both listed.
+
+    The lists are broadcast (at most a few dozen values) and joined null-safely with NULL
+    removed from them, which keeps "NULL never matches" while stopping Spark from inferring
+    NOT NULL filters that would push below the shared aggregate and duplicate it.
+    """
+    s = states.filter(F.col("VEH_LIC_STATE_ID").isNotNull()).select(F.col("VEH_LIC_STATE_ID").alias("_state"))
+    c = colours.filter(F.col("VEH_COLOR_ID").isNotNull()).select(F.col("VEH_COLOR_ID").alias("_colour"))
+    listed = profile.join(F.broadcast(s), F.col("VEH_LIC_STATE_ID").eqNullSafe(F.col("_state"))).join(
+        F.broadcast(c), F.col("VEH_COLOR_ID").eqNullSafe(F.col("_colour"))
+    )
+    return listed.groupBy(*schema.UNIT_KEY, "VEH_MAKE_ID").agg(F.sum("_nu").alias("_nu"))
+
+
 def speeding_makes(
     units: DataFrame,
     person: DataFrame,
@@ -178,31 +225,41 @@ def speeding_makes(
     k: int = 5,
     n_states: int = 25,
     n_colours: int = 10,
-    states: DataFrame | None = None,
+    states_by: str = "units",
     units_distinct: bool = False,
 ) -> DataFrame:
     """Top ``k`` makes by speeding charges of licensed drivers in common colours and states.
 
-    ``states`` overrides the plate-state list (a DataFrame with column ``VEH_LIC_STATE_ID``);
-    by default it is the ``n_states`` commonest non-numeric codes among distinct units. Both
-    lists are bounded by their literal limits and are broadcast. A NULL make keeps its group
-    with count 0, since only non-NULL makes are counted.
+    The plate-state list holds the ``n_states`` commonest non-numeric codes (NULL may take a
+    place but never matches), ranked by distinct unit rows, or by charge rows joined to them
+    when ``states_by="charges"``. The colour list holds the ``n_colours`` commonest codes other
+    than NULL and ``NA``. Both lists are bounded by their literal limits and are broadcast. A
+    NULL make keeps its group with count 0, since only non-NULL makes are counted.
     """
-    u_all = _distinct(units, units_distinct)
-    if states is None:
-        states = top_plate_states(u_all, n_states, units_distinct=True)
-    colours = top_vehicle_colours(u_all, n_colours, units_distinct=True)
-    u = keep_listed(u_all, states, "VEH_LIC_STATE_ID", n_states)
-    u = keep_listed(u, colours, "VEH_COLOR_ID", n_colours)
-    uc = keyed_counts(u, "_nu", by=["VEH_MAKE_ID"])
+    profile = unit_profile(units, units_distinct)
+    cc = keyed_counts(charges, "_nc")
+    if states_by == "units":
+        state_counts = profile
+        state_weight = "_nu"
+    elif states_by == "charges":
+        state_counts = profile.join(cc, list(schema.UNIT_KEY), "inner").select(
+            "VEH_LIC_STATE_ID", (F.col("_nu") * F.col("_nc")).alias("_w")
+        )
+        state_weight = "_w"
+    else:
+        raise ValueError(f"states_by must be 'units' or 'charges', not {states_by!r}")
+    states = top_listed(
+        state_counts, "VEH_LIC_STATE_ID", state_weight, n_states, p.is_numeric_code("VEH_LIC_STATE_ID")
+    )
+    colours = top_listed(profile, "VEH_COLOR_ID", "_nu", n_colours, p.is_unlisted_colour())
+    uc = units_in_lists(profile, states, colours)
     pc = keyed_counts(person, "_np", where=p.has_valid_licence())
-    cc = keyed_counts(charges, "_nc", where=p.is_speeding())
+    sc = keyed_counts(charges, "_nc", where=p.is_speeding())
     counts = joined_count_per_group(
-        [cc, pc, uc],
+        [sc, pc, uc],
         ["_nc", "_np", "_nu"],
         ["VEH_MAKE_ID"],
         "Number_of_Speeding_Offences",
         counted=F.col("VEH_MAKE_ID").isNotNull(),
     )
     return top_k(counts, "Number_of_Speeding_Offences", ["VEH_MAKE_ID"], k)
-

@@ -96,6 +96,6 @@ def speeding_makes_offence_states(
     units: DataFrame, person: DataFrame, charges: DataFrame, k: int = 5, n_states: int = 25, units_distinct: bool = False
 ) -> DataFrame:
     """Speeding makes with the plate-state list ranked by charge rows instead of unit rows."""
-    u = units if units_distinct else distinct_rows(units)
-    states = top_k(charge_rows_per_state(u, charges, units_distinct=True), "charge_rows", ["VEH_LIC_STATE_ID"], n_states)
-    return analyses.speeding_makes(u, person, charges, k=k, n_states=n_states, states=states, units_distinct=True)
+    return analyses.speeding_makes(
+        units, person, charges, k=k, n_states=n_states, states_by="charges", units_distinct=units_distinct
+    )

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from crashlens import schema
 from crashlens.functions import predicates as p
-from crashlens.operators import distinct_rows, keep_listed, keyed_counts, top_k
+from crashlens.operators import distinct_rows, keyed_counts, top_k
 from crashlens.plans import analyses
 
 
@@ -173,11 +173,10 @@ def speeding_makes_stream(spark: SparkSession, charges_folder: str, person: Data
     stream. Units and persons are reduced once to counts per unit key (and make), persisted for
     the stream-static joins; each arriving speeding charge then adds its weight to its make.
     """
-    u = distinct_rows(units)
-    states = analyses.top_plate_states(u, units_distinct=True)
-    colours = analyses.top_vehicle_colours(u, units_distinct=True)
-    listed = keep_listed(keep_listed(u, states, "VEH_LIC_STATE_ID", 25), colours, "VEH_COLOR_ID", 10)
-    unit_counts = keyed_counts(listed, "_nu", by=["VEH_MAKE_ID"]).persist()
+    profile = analyses.unit_profile(units)
+    states = analyses.top_listed(profile, "VEH_LIC_STATE_ID", "_nu", 25, p.is_numeric_code("VEH_LIC_STATE_ID"))
+    colours = analyses.top_listed(profile, "VEH_COLOR_ID", "_nu", 10, p.is_unlisted_colour())
+    unit_counts = analyses.units_in_lists(profile, states, colours).persist()
     person_counts = keyed_counts(person, "_np", where=p.has_valid_licence()).persist()
     charges = file_stream(spark, charges_folder).filter(p.is_speeding())
     weight = F.when(F.col("VEH_MAKE_ID").isNotNull(), F.col("_np") * F.col("_nu")).otherwise(F.lit(0))
