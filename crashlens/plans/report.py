@@ -14,6 +14,7 @@ so running again after a stop part-way leaves the same, complete output.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -98,12 +99,14 @@ def batch_report(
     staging_folder: str | None = None,
     fmt: str = "csv",
     only: list[str] | None = None,
+    concurrency: int = 4,
 ) -> DataFrame:
     """Runs the ten analyses, writes ``<output_root>/Analysis_N`` and returns their status rows.
 
     ``staging_folder`` is a folder every executor can reach, normally the session's
     ``spark.checkpoint.dir``; without one, the shared intermediate is persisted instead.
-    ``only`` restricts the run to some analyses.
+    ``only`` restricts the run to some analyses. ``concurrency`` analyses are submitted at once
+    from driver threads, so small results do not leave the cluster idle between jobs.
     """
     require_input_columns(
         {"units": tables.units, "primary_person": tables.person, "charges": tables.charges, "damages": tables.damages}
@@ -116,11 +119,15 @@ def batch_report(
         shared_units = narrow.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         shared = CrashTables(shared_units, tables.person, tables.charges, tables.damages)
-        statuses = []
-        for name, (build, order) in report_plans(shared, units_distinct=True).items():
-            if only is not None and name not in only:
-                continue
-            statuses.append(run_analysis(name, build, order, f"{output_root.rstrip('/')}/{name}", fmt))
+        plans = [
+            (name, build, order)
+            for name, (build, order) in report_plans(shared, units_distinct=True).items()
+            if only is None or name in only
+        ]
+        root = output_root.rstrip("/")
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            futures = [pool.submit(run_analysis, name, build, order, f"{root}/{name}", fmt) for name, build, order in plans]
+            statuses = [f.result() for f in futures]
     finally:
         if staged_path:
             remove_staged(spark, staged_path)
