@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import analyses, approximate, breakdowns, quality, variants
+from crashlens.plans import analyses, approximate, breakdowns, insights, quality, variants
 from crashlens.sources.catalog import TableCatalog, scan_named_tables
 from crashlens.sources.validation import validate_input_columns as _validate
 
@@ -172,6 +172,21 @@ def licence_restriction_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return breakdowns.licence_restriction_counts(_cat(spark, tables_dir).load("Restrict"))
 
 
+# Further questions.
+
+
+def fatalities_by_death_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.fatalities_by_death_month(_person(spark, tables_dir))
+
+
+def helmet_use_of_killed_motorcyclists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.helmet_use_of_killed_motorcyclists(_units(spark, tables_dir), _person(spark, tables_dir))
+
+
+def unlicensed_driver_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.unlicensed_driver_charges(_person(spark, tables_dir), _charges(spark, tables_dir))
+
+
 # Data quality.
 
 

@@ -10,6 +10,7 @@ import pytest
 from crashlens import jobs
 from crashlens.plans import analyses_sql as a
 from crashlens.plans import breakdowns_sql as b
+from crashlens.plans import insights_sql as i
 from crashlens.plans import quality_sql as q
 from crashlens.plans import variants_sql as v
 from tests.conftest import as_bag, data_dir, duck_for
@@ -45,6 +46,9 @@ CASES = [
     (jobs.damaged_property_crashes, b.DAMAGED_PROPERTY_CRASHES_SQL),
     (jobs.licence_endorsement_counts, b.LICENCE_ENDORSEMENT_COUNTS_SQL),
     (jobs.licence_restriction_counts, b.LICENCE_RESTRICTION_COUNTS_SQL),
+    (jobs.fatalities_by_death_month, i.FATALITIES_BY_DEATH_MONTH_SQL),
+    (jobs.helmet_use_of_killed_motorcyclists, i.HELMET_USE_OF_KILLED_MOTORCYCLISTS_SQL),
+    (jobs.unlicensed_driver_charges, i.UNLICENSED_DRIVER_CHARGES_SQL),
     (jobs.distinct_units, q.DISTINCT_UNITS_SQL),
     (jobs.distinct_damages, q.DISTINCT_DAMAGES_SQL),
     (jobs.orphan_unit_keys, q.ORPHAN_UNIT_KEYS_SQL),
