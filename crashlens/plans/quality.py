@@ -68,15 +68,21 @@ def column_profile(df: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     zero = F.lit(0).cast("bigint")
-    out = pairs.groupBy("column_name").agg(
-        F.sum("_n").cast("bigint").alias("total_rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), zero).cast("bigint").alias("null_count"),
-        F.coalesce(
-            F.sum(F.when(F.col("is_text") & (F.col("value") == schema.NOT_AVAILABLE), F.col("_n"))), zero
-        ).cast("bigint").alias("na_count"),
-        F.count("value").cast("bigint").alias("distinct_values"),
+    measured = pairs.groupBy("column_name").agg(
+        F.sum("_n").alias("total_rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("_n"))).alias("null_count"),
+        F.sum(F.when(F.col("is_text") & (F.col("value") == schema.NOT_AVAILABLE), F.col("_n"))).alias("na_count"),
+        F.count("value").alias("distinct_values"),
+    )
+    # Every column gets a row, also for an empty table; the list of names is the schema's.
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(F.broadcast(measured), "column_name", "left").select(
+        "column_name",
+        *[
+            F.coalesce(F.col(c), zero).cast("bigint").alias(c)
+            for c in ("total_rows", "null_count", "na_count", "distinct_values")
+        ],
     )
-    return out
 
 
 def plate_state_codes(units: DataFrame, units_distinct: bool = False) -> DataFrame:

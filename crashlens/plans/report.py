@@ -25,7 +25,7 @@ from crashlens.operators import distinct_rows
 from crashlens.plans import analyses as a
 from crashlens.schema import REQUIRED_COLUMNS
 from crashlens.sources.catalog import CrashTables
-from crashlens.sources.sinks import remove_staged, stage_table, write_single_file
+from crashlens.sources.sinks import CSV_WRITE_OPTIONS, remove_staged, stage_table, write_single_file
 from crashlens.sources.validation import require_input_columns
 
 STATUS_SCHEMA = StructType(
@@ -81,17 +81,57 @@ def report_plans(t: CrashTables, units_distinct: bool = False) -> dict[str, tupl
     }
 
 
-def run_analysis(name: str, build: Callable[[], DataFrame], order: list[Column], path: str, fmt: str = "csv") -> tuple:
-    """Builds, writes and counts one analysis; returns its status row, never raises."""
+def run_analysis(
+    name: str,
+    build: Callable[[], DataFrame],
+    order: list[Column],
+    path: str,
+    fmt: str = "csv",
+    only_if_changed: bool = False,
+) -> tuple:
+    """Builds, writes and counts one analysis; returns its status row, never raises.
+
+    With ``only_if_changed`` the result is kept (memory and disk) while it is compared with
+    the rows already in ``path``; an unchanged folder is left as it is.
+    """
     try:
-        observation = Observation(name)
-        result = build().observe(observation, F.count(F.lit(1)).alias("rows"))
-        write_single_file(result, path, fmt, order)
-        return (name, True, int(observation.get["rows"]), None)
+        result = build()
+        if not only_if_changed:
+            return _write_counted(name, result, order, path, fmt)
+        result = result.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if _matches_written(result, path, fmt):
+                return (name, True, result.count(), None)
+            return _write_counted(name, result, order, path, fmt)
+        finally:
+            result.unpersist()
     except Exception as exc:  # one failing analysis must not stop the others
         return (name, False, None, f"{type(exc).__name__}: {exc}")
 
 
+def _write_counted(name: str, result: DataFrame, order: list[Column], path: str, fmt: str) -> tuple:
+    observation = Observation(name)
+    write_single_file(result.observe(observation, F.count(F.lit(1)).alias("rows")), path, fmt, order)
+    return (name, True, int(observation.get["rows"]), None)
+
+
+def _matches_written(result: DataFrame, path: str, fmt: str) -> bool:
+    """Whether ``path`` already holds exactly the rows of ``result`` (any order)."""
+    spark = result.sparkSession
+    try:
+        if fmt == "csv":
+            written = spark.read.options(**CSV_WRITE_OPTIONS).csv(path)
+            current = result.select([F.col(c).cast("string").alias(c) for c in result.columns])
+        else:
+            written = spark.read.format(fmt).load(path)
+            current = result
+    except Exception:
+        return False
+    if written.columns != current.columns:
+        return False
+    return current.exceptAll(written).isEmpty() and written.exceptAll(current).isEmpty()
+
+
 def batch_report(
     spark: SparkSession,
     tables: CrashTables,
@@ -100,13 +140,15 @@ def batch_report(
     fmt: str = "csv",
     only: list[str] | None = None,
     concurrency: int = 4,
+    only_if_changed: bool = False,
 ) -> DataFrame:
     """Runs the ten analyses, writes ``<output_root>/Analysis_N`` and returns their status rows.
 
     ``staging_folder`` is a folder every executor can reach, normally the session's
     ``spark.checkpoint.dir``; without one, the shared intermediate is persisted instead.
     ``only`` restricts the run to some analyses. ``concurrency`` analyses are submitted at once
-    from driver threads, so small results do not leave the cluster idle between jobs.
+    from driver threads, so small results do not leave the cluster idle between jobs. With
+    ``only_if_changed`` a folder is rewritten only when its result differs from what it holds.
     """
     require_input_columns(
         {"units": tables.units, "primary_person": tables.person, "charges": tables.charges, "damages": tables.damages}
@@ -126,7 +168,10 @@ def batch_report(
         ]
         root = output_root.rstrip("/")
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-            futures = [pool.submit(run_analysis, name, build, order, f"{root}/{name}", fmt) for name, build, order in plans]
+            futures = [
+                pool.submit(run_analysis, name, build, order, f"{root}/{name}", fmt, only_if_changed)
+                for name, build, order in plans
+            ]
             statuses = [f.result() for f in futures]
     finally:
         if staged_path:

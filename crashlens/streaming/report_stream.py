@@ -2,9 +2,9 @@
 
 Each of the four tables is ingested by its own file stream into a landing table (a Parquet
 file sink: exactly-once appends, progress in a checkpoint). Whenever any stream brought new
-rows, the batch report runs over the landed tables and rewrites every result folder; the status
-rows are kept next to the results. After the last file has been ingested, the folders hold what
-a batch run over the union of all files writes.
+rows, the batch report runs over the landed tables and rewrites each result folder whose
+result changed; the status rows are kept next to the results. After the last file has been
+ingested, the folders hold what a batch run over the union of all files writes.
 """
 
 from __future__ import annotations
@@ -63,6 +63,6 @@ def refresh_report(
             pass
     landed = {t: spark.read.parquet(f"{landing_root}/{t}") for t in REPORT_TABLES}
     tables = CrashTables(landed["units"], landed["primary_person"], landed["charges"], landed["damages"])
-    status = batch_report(spark, tables, output_root, staging_folder)
+    status = batch_report(spark, tables, output_root, staging_folder, only_if_changed=True)
     status.write.mode("overwrite").parquet(status_path)
     return spark.read.schema(STATUS_SCHEMA).parquet(status_path)

@@ -134,3 +134,27 @@ def test_conversion_of_sample_extracts_is_lossless(spark, scratch):
     back = spark.read.parquet(os.path.join(root, "typed", "units.parquet"))
     assert back.schema == src.schema
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_unchanged_results_are_not_rewritten(spark, scratch):
+    units, person, charges, damages = fixture_tables(spark)
+    out = _new(scratch, "report-changed")
+    tables = CrashTables(units, person, charges, damages)
+    batch_report(spark, tables, out)
+    before = {n: _part_files(os.path.join(out, n)) for n in ("Analysis_2", "Analysis_10")}
+    more = charges.union(charges.limit(1))
+    status = {r.analysis: r for r in batch_report(spark, CrashTables(units, person, more, damages), out,
+                                                  only_if_changed=True).collect()}
+    assert all(r.succeeded for r in status.values())
+    assert _part_files(os.path.join(out, "Analysis_2")) == before["Analysis_2"]
+    assert _part_files(os.path.join(out, "Analysis_10")) != before["Analysis_10"]
+    assert status["Analysis_10"].row_count == 3
+
+
+def test_column_profile_of_empty_table(spark):
+    from crashlens.plans.quality import column_profile
+
+    units = fixture_tables(spark)[0].limit(0)
+    rows = column_profile(units).collect()
+    assert len(rows) == len(units.columns)
+    assert all(tuple(r)[1:] == (0, 0, 0, 0) for r in rows)
