@@ -1,4 +1,4 @@
-"""Column contracts and label sets of the crash extracts.
+"""Column definitions and label sets of the crash extracts.
 
 Labels are plain text in the extracts and every test on them is exact: case and white space
 matter, and sentinels such as ``NA`` or ``Unknown`` are ordinary strings, never NULL.
