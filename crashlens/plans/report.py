@@ -141,6 +141,7 @@ def batch_report(
     only: list[str] | None = None,
     concurrency: int = 4,
     only_if_changed: bool = False,
+    units_distinct: bool = False,
 ) -> DataFrame:
     """Runs the ten analyses, writes ``<output_root>/Analysis_N`` and returns their status rows.
 
@@ -149,16 +150,22 @@ def batch_report(
     ``only`` restricts the run to some analyses. ``concurrency`` analyses are submitted at once
     from driver threads, so small results do not leave the cluster idle between jobs. With
     ``only_if_changed`` a folder is rewritten only when its result differs from what it holds.
+    ``units_distinct`` states that ``tables.units`` already holds each distinct row once (for
+    example a table kept deduplicated by a stream), so no deduplication is run.
     """
     require_input_columns(
         {"units": tables.units, "primary_person": tables.person, "charges": tables.charges, "damages": tables.damages}
     )
-    narrow = distinct_rows(tables.units).select(*REQUIRED_COLUMNS["units"])
     staged_path = None
-    if staging_folder:
-        shared_units, staged_path = stage_table(narrow, staging_folder)
+    persisted = None
+    if units_distinct:
+        shared_units = tables.units
     else:
-        shared_units = narrow.persist(StorageLevel.MEMORY_AND_DISK)
+        narrow = distinct_rows(tables.units).select(*REQUIRED_COLUMNS["units"])
+        if staging_folder:
+            shared_units, staged_path = stage_table(narrow, staging_folder)
+        else:
+            shared_units = persisted = narrow.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         shared = CrashTables(shared_units, tables.person, tables.charges, tables.damages)
         plans = [
@@ -176,6 +183,6 @@ def batch_report(
     finally:
         if staged_path:
             remove_staged(spark, staged_path)
-        else:
-            shared_units.unpersist()
+        if persisted is not None:
+            persisted.unpersist()
     return spark.createDataFrame(statuses, STATUS_SCHEMA)

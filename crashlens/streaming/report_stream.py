@@ -1,7 +1,9 @@
 """Keeping the ten report results current as new crash extract files land.
 
 Each of the four tables is ingested by its own file stream into a landing table (a Parquet
-file sink: exactly-once appends, progress in a checkpoint). Whenever any stream brought new
+file sink: exactly-once appends, progress in a checkpoint). Units land deduplicated: the stream
+appends a row only the first time it is seen, so a refresh never re-runs the all-column
+deduplication over everything landed so far. Whenever any stream brought new
 rows, the batch report runs over the landed tables and rewrites each result folder whose
 result changed; the status rows are kept next to the results. After the last file has been
 ingested, the folders hold what a batch run over the union of all files writes.
@@ -21,11 +23,17 @@ from crashlens.streaming.incremental import file_stream
 REPORT_TABLES = ("units", "primary_person", "charges", "damages")
 
 
-def land_new_files(spark: SparkSession, source: str, landing: str, checkpoint: str) -> int:
-    """Appends the rows of files not yet seen in ``source`` to ``landing``; returns their number."""
+def land_new_files(spark: SparkSession, source: str, landing: str, checkpoint: str, distinct: bool = False) -> int:
+    """Appends the rows of files not yet seen in ``source`` to ``landing``; returns their number.
+
+    With ``distinct`` only rows never seen before in any file are appended, so ``landing``
+    holds each distinct row once; the stream's state remembers the rows seen.
+    """
+    stream = file_stream(spark, source)
+    if distinct:
+        stream = stream.dropDuplicates()
     query = (
-        file_stream(spark, source)
-        .writeStream.format("parquet")
+        stream.writeStream.format("parquet")
         .option("path", landing)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -53,7 +61,8 @@ def refresh_report(
     arrived = 0
     for table in REPORT_TABLES:
         arrived += land_new_files(
-            spark, sources[table], f"{landing_root}/{table}", f"{checkpoint_root}/{table}"
+            spark, sources[table], f"{landing_root}/{table}", f"{checkpoint_root}/{table}",
+            distinct=(table == "units"),
         )
     status_path = f"{output_root.rstrip('/')}/_status"
     if arrived == 0:
@@ -63,6 +72,6 @@ def refresh_report(
             pass
     landed = {t: spark.read.parquet(f"{landing_root}/{t}") for t in REPORT_TABLES}
     tables = CrashTables(landed["units"], landed["primary_person"], landed["charges"], landed["damages"])
-    status = batch_report(spark, tables, output_root, staging_folder, only_if_changed=True)
+    status = batch_report(spark, tables, output_root, staging_folder, only_if_changed=True, units_distinct=True)
     status.write.mode("overwrite").parquet(status_path)
     return spark.read.schema(STATUS_SCHEMA).parquet(status_path)

@@ -92,3 +92,28 @@ def test_estimates_within_bounds(spark, scale):
     assert len(shown) <= 25
     assert all(k in shown for k, c in truth.items() if c > 1.01 * cut)
     assert all(truth[k] >= 0.99 * cut and close(v, truth[k], 0.01) for k, v in shown.items())
+
+
+def test_report_refresh_ends_where_batch_ends(spark, root):
+    from crashlens.plans.report import batch_report
+    from crashlens.sources.catalog import CrashTables
+    from crashlens.streaming.report_stream import refresh_report
+
+    d = data_dir("odd")
+    names = ("units", "primary_person", "charges", "damages")
+    full = {t: spark.read.parquet(os.path.join(d, f"{t}.parquet")) for t in names}
+    sources = {t: f"{root}/incoming/{t}" for t in names}
+    for wave in range(3):
+        for t in names:
+            _land(full[t], sources[t], wave)
+        streamed = refresh_report(spark, sources, f"{root}/landed", f"{root}/ck", f"{root}/streamed")
+    tables = CrashTables(full["units"], full["primary_person"], full["charges"], full["damages"])
+    batch = batch_report(spark, tables, f"{root}/batch")
+    assert as_bag(streamed.collect()) == as_bag(batch.collect())
+    for i in range(1, 11):
+        a_rows = spark.read.option("header", True).csv(f"{root}/streamed/Analysis_{i}").collect()
+        b_rows = spark.read.option("header", True).csv(f"{root}/batch/Analysis_{i}").collect()
+        assert as_bag(a_rows) == as_bag(b_rows), i
+    # Nothing new arrived: the status is served without another run.
+    again = refresh_report(spark, sources, f"{root}/landed", f"{root}/ck", f"{root}/streamed")
+    assert as_bag(again.collect()) == as_bag(batch.collect())
