@@ -1,7 +1,7 @@
 """Reusable DataFrame operators: deduplication, pre-aggregated joins and rankings."""
 
 from crashlens.operators.dedup import distinct_rows, versions_per_key
-from crashlens.operators.joins import distinct_keys, joined_count_per_group, keep_listed, keyed_counts
+from crashlens.operators.joins import distinct_keys, joined_count_per_group, keyed_counts
 from crashlens.operators.ranking import (
     most_frequent_values,
     positions,
@@ -15,7 +15,6 @@ __all__ = [
     "distinct_keys",
     "distinct_rows",
     "joined_count_per_group",
-    "keep_listed",
     "keyed_counts",
     "most_frequent_values",
     "positions",

@@ -61,14 +61,3 @@ def distinct_keys(df: DataFrame, keys: Sequence[str] = UNIT_KEY, where: Column |
     if where is not None:
         df = df.filter(where)
     return df.select(*keys).distinct()
-
-
-def keep_listed(df: DataFrame, listed: DataFrame, column: str, max_rows: int) -> DataFrame:
-    """Keeps rows whose ``column`` value is in ``listed``, a list of at most ``max_rows`` values.
-
-    ``listed`` comes from a top-k with a literal limit, so its size is proven bounded and it is
-    broadcast. NULL never matches, as in an inner join.
-    """
-    if max_rows > 100_000:
-        return df.join(listed.select(column), column, "left_semi")
-    return df.join(F.broadcast(listed.select(column)), column, "left_semi")

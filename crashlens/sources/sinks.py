@@ -34,18 +34,6 @@ def write_single_file(
     single.write.format(fmt).mode("overwrite").options(**opts).save(path)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session.
-
-    Intermediates that several jobs reuse are written there, so that losing an executor never
-    loses them. The setting is read from the session; it is required.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return folder.rstrip("/")
-
-
 def stage_table(df: DataFrame, folder: str) -> tuple[DataFrame, str]:
     """Writes ``df`` as Parquet under a new subfolder of ``folder`` and reads it back.
 
