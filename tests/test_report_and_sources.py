@@ -158,3 +158,14 @@ def test_column_profile_of_empty_table(spark):
     rows = column_profile(units).collect()
     assert len(rows) == len(units.columns)
     assert all(tuple(r)[1:] == (0, 0, 0, 0) for r in rows)
+
+
+def test_empty_result_keeps_its_header(spark, scratch):
+    units, person, charges, damages = (df.limit(0) for df in fixture_tables(spark))
+    out = _new(scratch, "report-empty")
+    status = {r.analysis: r for r in batch_report(spark, CrashTables(units, person, charges, damages), out).collect()}
+    assert status["Analysis_1"].row_count == 0 and status["Analysis_2"].row_count == 1
+    files = _part_files(os.path.join(out, "Analysis_1"))
+    assert len(files) == 1
+    with open(files[0]) as fh:
+        assert fh.read().splitlines() == ["CRASH_ID,Number_of_Males_Killed"]
