@@ -48,9 +48,15 @@ def typed_columns(raw: DataFrame) -> tuple[list, object]:
     return casts, failed
 
 
-def convert_extract(spark: SparkSession, source: str, target: str, name: str) -> tuple[str, int, int]:
-    """Reads one headed CSV extract, types it, writes Parquet at ``target`` (replacing it)."""
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(source)
+def convert_extract(
+    spark: SparkSession, source: str, target: str, name: str, options: Mapping[str, str] | None = None
+) -> tuple[str, int, int]:
+    """Reads one headed CSV extract, types it, writes Parquet at ``target`` (replacing it).
+
+    ``options`` adds or overrides CSV reader options, for example ``multiLine`` for extracts
+    whose quoted fields hold line breaks.
+    """
+    raw = spark.read.options(**{**CSV_READ_OPTIONS, **dict(options or {})}).csv(source)
     casts, failed = typed_columns(raw)
     observation = Observation(f"convert-{name}")
     typed = (
@@ -67,13 +73,15 @@ def convert_extract(spark: SparkSession, source: str, target: str, name: str) ->
     return name, int(metrics["rows"]), int(metrics["failed"])
 
 
-def convert_extracts(spark: SparkSession, sources: Mapping[str, str], target_folder: str) -> DataFrame:
+def convert_extracts(
+    spark: SparkSession, sources: Mapping[str, str], target_folder: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Converts each ``name -> csv path`` to ``<target_folder>/<name>.parquet``.
 
     Returns one row per table: rows written and fields that became NULL when cast.
     """
     rows = [
-        convert_extract(spark, path, f"{target_folder.rstrip('/')}/{name}.parquet", name)
+        convert_extract(spark, path, f"{target_folder.rstrip('/')}/{name}.parquet", name, options)
         for name, path in sources.items()
     ]
     return spark.createDataFrame(rows, CONVERSION_SCHEMA)
