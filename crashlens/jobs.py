@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashlens.operators import distinct_rows
 from crashlens.plans import analyses, approximate, breakdowns, insights, quality, variants
 from crashlens.sources.catalog import TableCatalog, scan_named_tables
 from crashlens.sources.validation import validate_input_columns as _validate
@@ -191,7 +192,7 @@ def unlicensed_driver_charges(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def distinct_units(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _units(spark, tables_dir).distinct()
+    return distinct_rows(_units(spark, tables_dir))
 
 
 def distinct_damages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,8 +27,8 @@ def final_plan(df) -> str:
 
 
 def wide_shuffles(plan: str) -> int:
-    """Shuffles keyed by (nearly) every units column: all-column deduplications."""
-    return len(re.findall(r"Exchange hashpartitioning\((?:[^,\n]+, ){20,}", plan))
+    """Shuffles keyed by whole unit rows: all-column deduplications."""
+    return len(re.findall(r"Exchange hashpartitioning\(_row#", plan))
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
