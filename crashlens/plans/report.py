@@ -111,7 +111,7 @@ def run_analysis(
 
 def _write_counted(name: str, result: DataFrame, order: list[Column], path: str, fmt: str) -> tuple:
     observation = Observation(name)
-    write_single_file(result.observe(observation, F.count(F.lit(1)).alias("rows")), path, fmt, order)
+    write_single_file(result, path, fmt, order, observation=observation)
     return (name, True, int(observation.get["rows"]), None)
 
 

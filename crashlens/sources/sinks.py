@@ -11,7 +11,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # CSV options used in both directions: quotes escaped by doubling, outer spaces kept.
 CSV_WRITE_OPTIONS = {
@@ -23,12 +24,24 @@ CSV_WRITE_OPTIONS = {
 
 
 def write_single_file(
-    df: DataFrame, path: str, fmt: str = "csv", order: Sequence[Column] = (), options: dict | None = None
+    df: DataFrame,
+    path: str,
+    fmt: str = "csv",
+    order: Sequence[Column] = (),
+    options: dict | None = None,
+    observation: Observation | None = None,
 ) -> None:
-    """Replaces ``path`` with one file holding ``df`` in ``order``; an empty CSV keeps its header."""
+    """Replaces ``path`` with one file holding ``df`` in ``order``; an empty CSV keeps its header.
+
+    ``observation`` receives the number of rows written (metric ``rows``). It is taken in the
+    writing stage itself, whose task results Spark applies once even when earlier stages are
+    re-run after a lost executor.
+    """
     single = df.repartition(1)
     if order:
         single = single.sortWithinPartitions(*order)
+    if observation is not None:
+        single = single.observe(observation, F.count(F.lit(1)).alias("rows"))
     opts = dict(CSV_WRITE_OPTIONS) if fmt == "csv" else {}
     opts.update(options or {})
     single.write.format(fmt).mode("overwrite").options(**opts).save(path)
