@@ -188,6 +188,14 @@ def unlicensed_driver_charges(spark: SparkSession, tables_dir: str) -> DataFrame
     return insights.unlicensed_driver_charges(_person(spark, tables_dir), _charges(spark, tables_dir))
 
 
+def contributing_factor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.contributing_factor_counts(_units(spark, tables_dir))
+
+
+def endorsement_speeding_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.endorsement_speeding_charges(_cat(spark, tables_dir).load("Endorse"), _charges(spark, tables_dir))
+
+
 # Data quality.
 
 

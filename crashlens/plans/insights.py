@@ -2,7 +2,9 @@
 
 * when fatalities happen, by month of the recorded death time;
 * whether killed motorcyclists wore a helmet;
-* what unlicensed drivers are charged with.
+* what unlicensed drivers are charged with;
+* which contributing factors units carry;
+* how often drivers holding each licence endorsement are charged with speeding.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import schema
+from crashlens.functions import predicates as p
 from crashlens.operators import distinct_rows, joined_count_per_group, keyed_counts
 
 UNLICENSED = "UNLICENSED"
@@ -45,3 +48,34 @@ def unlicensed_driver_charges(person: DataFrame, charges: DataFrame) -> DataFram
     pc = keyed_counts(person, "_np", keys=schema.PERSON_KEY, where=F.col("DRVR_LIC_TYPE_ID") == UNLICENSED)
     cc = keyed_counts(charges, "_nc", by=["CHARGE"], keys=schema.PERSON_KEY)
     return joined_count_per_group([cc, pc], ["_nc", "_np"], ["CHARGE"], "charge_rows", keys=schema.PERSON_KEY)
+
+
+FACTOR_COLUMNS = ("CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID", "CONTRIB_FACTR_P1_ID")
+
+
+def contributing_factor_counts(units: DataFrame, units_distinct: bool = False) -> DataFrame:
+    """Per exact factor label: distinct unit rows naming it in any of the three factor columns.
+
+    A unit row naming the same label in two columns counts once for it. NULL factors are not
+    labels; sentinels such as ``NA`` are kept as written.
+    """
+    u = units if units_distinct else distinct_rows(units)
+    factors = F.array_distinct(F.array_compact(F.array(*[F.col(c) for c in FACTOR_COLUMNS])))
+    return (
+        u.select(F.explode(factors).alias("factor"))
+        .groupBy("factor")
+        .agg(F.count(F.lit(1)).alias("unit_rows"))
+    )
+
+
+def endorsement_speeding_charges(endorsements: DataFrame, charges: DataFrame) -> DataFrame:
+    """Per exact endorsement label: speeding charge rows of the persons holding it.
+
+    Endorsements and charges meet on the person key; every endorsement row and every charge
+    row count, both sides counted per key first.
+    """
+    ec = keyed_counts(endorsements, "_ne", by=["DRVR_LIC_ENDORS_ID"], keys=schema.PERSON_KEY)
+    cc = keyed_counts(charges, "_nc", keys=schema.PERSON_KEY, where=p.is_speeding())
+    return joined_count_per_group(
+        [ec, cc], ["_ne", "_nc"], ["DRVR_LIC_ENDORS_ID"], "speeding_charge_rows", keys=schema.PERSON_KEY
+    )

@@ -24,3 +24,19 @@ FROM charges c JOIN primary_person p USING (CRASH_ID, UNIT_NBR, PRSN_NBR)
 WHERE DRVR_LIC_TYPE_ID = 'UNLICENSED'
 GROUP BY 1
 """
+
+CONTRIBUTING_FACTOR_COUNTS_SQL = f"""
+SELECT factor, count(*) AS unit_rows
+FROM (SELECT DISTINCT u.rowid_all, f.factor
+      FROM (SELECT row_number() OVER () AS rowid_all, * FROM {DISTINCT_UNITS}) u,
+           (SELECT unnest([CONTRIB_FACTR_1_ID, CONTRIB_FACTR_2_ID, CONTRIB_FACTR_P1_ID]) AS factor) f) t
+WHERE factor IS NOT NULL
+GROUP BY 1
+"""
+
+ENDORSEMENT_SPEEDING_CHARGES_SQL = """
+SELECT DRVR_LIC_ENDORS_ID, count(*) AS speeding_charge_rows
+FROM endorsements e JOIN charges c USING (CRASH_ID, UNIT_NBR, PRSN_NBR)
+WHERE contains(CHARGE, 'SPEED')
+GROUP BY 1
+"""

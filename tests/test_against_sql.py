@@ -49,6 +49,8 @@ CASES = [
     (jobs.fatalities_by_death_month, i.FATALITIES_BY_DEATH_MONTH_SQL),
     (jobs.helmet_use_of_killed_motorcyclists, i.HELMET_USE_OF_KILLED_MOTORCYCLISTS_SQL),
     (jobs.unlicensed_driver_charges, i.UNLICENSED_DRIVER_CHARGES_SQL),
+    (jobs.contributing_factor_counts, i.CONTRIBUTING_FACTOR_COUNTS_SQL),
+    (jobs.endorsement_speeding_charges, i.ENDORSEMENT_SPEEDING_CHARGES_SQL),
     (jobs.distinct_units, q.DISTINCT_UNITS_SQL),
     (jobs.distinct_damages, q.DISTINCT_DAMAGES_SQL),
     (jobs.orphan_unit_keys, q.ORPHAN_UNIT_KEYS_SQL),
