@@ -156,18 +156,30 @@ def batch_report(
     require_input_columns(
         {"units": tables.units, "primary_person": tables.person, "charges": tables.charges, "damages": tables.damages}
     )
-    staged_path = None
-    persisted = None
-    if units_distinct:
-        shared_units = tables.units
-    else:
-        narrow = distinct_rows(tables.units).select(*REQUIRED_COLUMNS["units"])
+    staged_paths: list[str] = []
+    persisted: list[DataFrame] = []
+
+    def share(df: DataFrame) -> DataFrame:
         if staging_folder:
-            shared_units, staged_path = stage_table(narrow, staging_folder)
-        else:
-            shared_units = persisted = narrow.persist(StorageLevel.MEMORY_AND_DISK)
+            staged, path = stage_table(df, staging_folder)
+            staged_paths.append(path)
+            return staged
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(kept)
+        return kept
+
     try:
-        shared = CrashTables(shared_units, tables.person, tables.charges, tables.damages)
+        if units_distinct:
+            shared_units = tables.units
+        else:
+            shared_units = share(distinct_rows(tables.units).select(*REQUIRED_COLUMNS["units"]))
+        person, charges, damages = tables.person, tables.charges, tables.damages
+        if tables.row_oriented:
+            # Parse each text source once; the analyses then scan narrow Parquet copies.
+            person = share(person.select(*REQUIRED_COLUMNS["primary_person"]))
+            charges = share(charges.select(*REQUIRED_COLUMNS["charges"]))
+            damages = share(damages.select(*REQUIRED_COLUMNS["damages"]))
+        shared = CrashTables(shared_units, person, charges, damages)
         plans = [
             (name, build, order)
             for name, (build, order) in report_plans(shared, units_distinct=True).items()
@@ -181,8 +193,8 @@ def batch_report(
             ]
             statuses = [f.result() for f in futures]
     finally:
-        if staged_path:
-            remove_staged(spark, staged_path)
-        if persisted is not None:
-            persisted.unpersist()
+        for path in staged_paths:
+            remove_staged(spark, path)
+        for kept in persisted:
+            kept.unpersist()
     return spark.createDataFrame(statuses, STATUS_SCHEMA)

@@ -2,7 +2,9 @@
 
 The catalog is a plain mapping, so it can come from any configuration system. Tables are read
 with Spark's own sources; Parquet and ORC get column pruning, pushed filters and vectorised
-scans, CSV is read with a header and columns bound by name.
+scans. CSV is read with a header and columns bound by name, as text, and the known key, count,
+number and time columns are then typed by name (a value that does not parse becomes NULL), so
+ZIP codes keep their leading zeros and sentinels stay text.
 """
 
 from __future__ import annotations
@@ -14,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.schema import TABLE_FILES
+from crashlens.sources.conversion import typed_columns
+
+# Formats whose scans parse whole rows: no column pruning, no pushed filters.
+ROW_FORMATS = {"csv", "json", "text"}
 
 
 @dataclass(frozen=True)
@@ -55,28 +61,40 @@ class TableCatalog:
         if name not in self.sources:
             raise KeyError(f"no table named {name!r}; known: {sorted(self.sources)}")
         src = self.sources[name]
-        return self.spark.read.format(src.format).options(**dict(src.options)).load(src.path)
+        df = self.spark.read.format(src.format).options(**dict(src.options)).load(src.path)
+        if src.format == "csv" and str(src.options.get("inferSchema", "false")).lower() != "true":
+            # Text columns stay text; known key, count, number and time columns are typed by name.
+            casts, _ = typed_columns(df)
+            df = df.select(*casts)
+        return df
 
     def names(self) -> list[str]:
         return list(self.sources)
 
     def crash_tables(self) -> CrashTables:
+        names = ("Units", "Primary_Person", "Charges", "Damages")
         return CrashTables(
             units=self.load("Units"),
             person=self.load("Primary_Person"),
             charges=self.load("Charges"),
             damages=self.load("Damages"),
+            row_oriented=any(self.sources[n].format in ROW_FORMATS for n in names),
         )
 
 
 @dataclass
 class CrashTables:
-    """The four tables the road-safety analyses read, each loaded once."""
+    """The four tables the road-safety analyses read, each loaded once.
+
+    ``row_oriented`` marks sources that every scan must parse in full (CSV, JSON, text), which
+    the report then stages once as narrow Parquet copies.
+    """
 
     units: DataFrame
     person: DataFrame
     charges: DataFrame
     damages: DataFrame
+    row_oriented: bool = False
 
 
 def _default_options(fmt: str) -> dict[str, str]:

@@ -100,8 +100,9 @@ def test_csv_round_trip_keeps_text(spark, scratch):
     write_single_file(df, path, "csv", [F.col("CRASH_ID")])
     cat = TableCatalog(spark, {"T": TableSource(path, "csv", {"header": "true", "escape": '"'})})
     back = cat.load("T").collect()
-    assert [tuple(r) for r in back] == [("1", " Texas", "07030", 'A "quoted", value'),
-                                         ("2", "NA", None, "OTHER  (EXPLAIN IN NARRATIVE)")]
+    # Known columns are typed by name; every other column stays text exactly as written.
+    assert [tuple(r) for r in back] == [(1, " Texas", "07030", 'A "quoted", value'),
+                                         (2, "NA", None, "OTHER  (EXPLAIN IN NARRATIVE)")]
 
 
 def test_conversion_types_by_name_and_counts_failures(spark, scratch):
@@ -169,3 +170,22 @@ def test_empty_result_keeps_its_header(spark, scratch):
     assert len(files) == 1
     with open(files[0]) as fh:
         assert fh.read().splitlines() == ["CRASH_ID,Number_of_Males_Killed"]
+
+
+def test_report_over_csv_extracts_matches_parquet(spark, scratch):
+    root = _new(scratch, "csv-report")
+    for stem in ("units", "primary_person", "charges", "damages", "endorsements", "restrictions"):
+        src = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{stem}.parquet"))
+        src.write.options(**CSV_WRITE_OPTIONS).csv(os.path.join(root, "csv", f"{stem}.csv"))
+    csv_tables = TableCatalog.from_folder(spark, os.path.join(root, "csv"), "csv").crash_tables()
+    assert csv_tables.row_oriented
+    assert dict(csv_tables.units.dtypes)["TOT_INJRY_CNT"] == "int"
+    staging = spark.conf.get("spark.checkpoint.dir")
+    from_csv = batch_report(spark, csv_tables, os.path.join(root, "from-csv"), staging_folder=staging)
+    parquet_tables = TableCatalog.from_folder(spark, data_dir("sf0.001")).crash_tables()
+    from_parquet = batch_report(spark, parquet_tables, os.path.join(root, "from-parquet"), staging_folder=staging)
+    assert as_bag(from_csv.collect()) == as_bag(from_parquet.collect())
+    for i in range(1, 11):
+        a_rows = spark.read.option("header", True).csv(os.path.join(root, "from-csv", f"Analysis_{i}")).collect()
+        b_rows = spark.read.option("header", True).csv(os.path.join(root, "from-parquet", f"Analysis_{i}")).collect()
+        assert as_bag(a_rows) == as_bag(b_rows), i
