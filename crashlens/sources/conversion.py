@@ -10,6 +10,7 @@ fields that failed to parse are observed while the Parquet table is written.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -74,14 +75,22 @@ def convert_extract(
 
 
 def convert_extracts(
-    spark: SparkSession, sources: Mapping[str, str], target_folder: str, options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    sources: Mapping[str, str],
+    target_folder: str,
+    options: Mapping[str, str] | None = None,
+    concurrency: int = 3,
 ) -> DataFrame:
     """Converts each ``name -> csv path`` to ``<target_folder>/<name>.parquet``.
 
-    Returns one row per table: rows written and fields that became NULL when cast.
+    Returns one row per table: rows written and fields that became NULL when cast. Up to
+    ``concurrency`` tables are converted at once, each as its own Spark job.
     """
-    rows = [
-        convert_extract(spark, path, f"{target_folder.rstrip('/')}/{name}.parquet", name, options)
-        for name, path in sources.items()
-    ]
+    root = target_folder.rstrip("/")
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        futures = [
+            pool.submit(convert_extract, spark, path, f"{root}/{name}.parquet", name, options)
+            for name, path in sources.items()
+        ]
+        rows = [f.result() for f in futures]
     return spark.createDataFrame(rows, CONVERSION_SCHEMA)
