@@ -21,9 +21,8 @@ def _tables(spark, scale):
 
 
 def _land(df, folder, wave, waves=3):
-    """Appends one wave of ``df``'s rows to ``folder`` as new files; the rows of all waves are all of ``df``."""
-    part = df.coalesce(1).withColumn("_w", F.monotonically_increasing_id() % waves)
-    part.filter(F.col("_w") == wave).drop("_w").repartition(2).write.mode("append").parquet(folder)
+    """Appends one wave of ``df``'s rows to ``folder`` as new files; the waves together are all of ``df``."""
+    df.coalesce(1).randomSplit([1.0] * waves, seed=11)[wave].repartition(2).write.mode("append").parquet(folder)
 
 
 @pytest.fixture()
