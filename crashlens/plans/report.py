@@ -25,7 +25,7 @@ from crashlens.operators import distinct_rows
 from crashlens.plans import analyses as a
 from crashlens.schema import REQUIRED_COLUMNS
 from crashlens.sources.catalog import CrashTables
-from crashlens.sources.sinks import CSV_WRITE_OPTIONS, remove_staged, stage_table, write_single_file
+from crashlens.sources.sinks import CSV_WRITE_OPTIONS, path_exists, remove_staged, stage_table, write_single_file
 from crashlens.sources.validation import require_input_columns
 
 STATUS_SCHEMA = StructType(
@@ -118,15 +118,14 @@ def _write_counted(name: str, result: DataFrame, order: list[Column], path: str,
 def _matches_written(result: DataFrame, path: str, fmt: str) -> bool:
     """Whether ``path`` already holds exactly the rows of ``result`` (any order)."""
     spark = result.sparkSession
-    try:
-        if fmt == "csv":
-            written = spark.read.options(**CSV_WRITE_OPTIONS).csv(path)
-            current = result.select([F.col(c).cast("string").alias(c) for c in result.columns])
-        else:
-            written = spark.read.format(fmt).load(path)
-            current = result
-    except Exception:
+    if not path_exists(spark, path):
         return False
+    if fmt == "csv":
+        written = spark.read.options(**CSV_WRITE_OPTIONS).csv(path)
+        current = result.select([F.col(c).cast("string").alias(c) for c in result.columns])
+    else:
+        written = spark.read.format(fmt).load(path)
+        current = result
     if written.columns != current.columns:
         return False
     return current.exceptAll(written).isEmpty() and written.exceptAll(current).isEmpty()

@@ -59,9 +59,19 @@ def stage_table(df: DataFrame, folder: str) -> tuple[DataFrame, str]:
     return df.sparkSession.read.parquet(path), path
 
 
-def remove_staged(spark: SparkSession, path: str) -> None:
-    """Deletes a folder written by :func:`stage_table` in this run."""
+def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Deletes a folder written by :func:`stage_table` in this run."""
+    hpath, fs = _hadoop_path(spark, path)
     fs.delete(hpath, True)

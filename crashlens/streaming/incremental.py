@@ -29,6 +29,7 @@ from crashlens import schema
 from crashlens.functions import predicates as p
 from crashlens.operators import distinct_rows, keyed_counts, top_k
 from crashlens.plans import analyses
+from crashlens.sources.sinks import path_exists
 
 
 def file_stream(spark: SparkSession, folder: str, fmt: str = "parquet", schema_: StructType | None = None,
@@ -69,19 +70,18 @@ def write_updates(aggregated: DataFrame, sink: str, checkpoint: str) -> None:
 def latest_values(spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str],
                   value_schema: StructType) -> DataFrame:
     """The current value of every group: its row from the latest micro-batch that changed it."""
-    try:
-        updates = spark.read.parquet(sink)
-    except Exception:
+    if not path_exists(spark, sink):
         return spark.createDataFrame([], value_schema)
+    updates = spark.read.parquet(sink)
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
 def read_sink(spark: SparkSession, sink: str, schema_: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema_).parquet(sink)
-    except Exception:
+    """The rows committed to a file sink, or no rows before its first commit."""
+    if not path_exists(spark, sink):
         return spark.createDataFrame([], schema_)
+    return spark.read.schema(schema_).parquet(sink)
 
 
 def two_wheeler_count_stream(spark: SparkSession, units_folder: str, sink: str, checkpoint: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans.report import STATUS_SCHEMA, batch_report
 from crashlens.sources.catalog import CrashTables
+from crashlens.sources.sinks import path_exists
 from crashlens.streaming.incremental import file_stream
 
 # Logical role of each landed table in the report.
@@ -65,11 +66,8 @@ def refresh_report(
             distinct=(table == "units"),
         )
     status_path = f"{output_root.rstrip('/')}/_status"
-    if arrived == 0:
-        try:
-            return spark.read.schema(STATUS_SCHEMA).parquet(status_path)
-        except Exception:
-            pass
+    if arrived == 0 and path_exists(spark, status_path):
+        return spark.read.schema(STATUS_SCHEMA).parquet(status_path)
     landed = {t: spark.read.parquet(f"{landing_root}/{t}") for t in REPORT_TABLES}
     tables = CrashTables(landed["units"], landed["primary_person"], landed["charges"], landed["damages"])
     status = batch_report(spark, tables, output_root, staging_folder, only_if_changed=True, units_distinct=True)
