@@ -4,8 +4,8 @@ Each of the four tables is ingested by its own file stream into a landing table
 file sink: exactly-once appends, progress in a checkpoint). Units land deduplicated: the stream
 appends a row only the first time it is seen, so a refresh never re-runs the all-column
 deduplication over everything landed so far. Whenever any stream brought new
-rows, the batch report runs over the landed tables and rewrites each result folder whose
-result changed; the status rows are kept next to the results. After the last file has been
+rows, the analyses that read a grown table run again over the landed tables, and each result
+folder whose result changed is rewritten; the status rows are kept next to the results. After the last file has been
 ingested, the folders hold what a batch run over the union of all files writes.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.plans.report import STATUS_SCHEMA, batch_report
 from crashlens.sources.catalog import CrashTables
@@ -23,6 +24,20 @@ from crashlens.streaming.incremental import file_stream
 # Logical role of each landed table in the report.
 REPORT_TABLES = ("units", "primary_person", "charges", "damages")
 
+# The tables each report analysis reads; an analysis is recomputed only when one of them grew.
+ANALYSIS_INPUTS = {
+    "Analysis_1": ("primary_person",),
+    "Analysis_2": ("units",),
+    "Analysis_3": ("units", "primary_person"),
+    "Analysis_4": ("units", "primary_person"),
+    "Analysis_5": ("primary_person",),
+    "Analysis_6": ("units",),
+    "Analysis_7": ("units", "primary_person"),
+    "Analysis_8": ("units", "primary_person"),
+    "Analysis_9": ("units", "damages"),
+    "Analysis_10": ("units", "primary_person", "charges"),
+}
+
 
 def land_new_files(spark: SparkSession, source: str, landing: str, checkpoint: str, distinct: bool = False) -> int:
     """Appends the rows of files not yet seen in ``source`` to ``landing``; returns their number.
@@ -54,22 +69,43 @@ def refresh_report(
     output_root: str,
     staging_folder: str | None = None,
 ) -> DataFrame:
-    """Ingests new files of the four tables and refreshes the report when anything arrived.
+    """Ingests new files of the four tables and refreshes the analyses they feed.
 
     ``sources`` maps ``units``, ``primary_person``, ``charges`` and ``damages`` to the folders
     their files land in. Returns the status rows of the report that the folders now hold.
     """
-    arrived = 0
-    for table in REPORT_TABLES:
-        arrived += land_new_files(
+    arrived = {
+        table: land_new_files(
             spark, sources[table], f"{landing_root}/{table}", f"{checkpoint_root}/{table}",
             distinct=(table == "units"),
         )
+        for table in REPORT_TABLES
+    }
     status_path = f"{output_root.rstrip('/')}/_status"
-    if arrived == 0 and path_exists(spark, status_path):
-        return spark.read.schema(STATUS_SCHEMA).parquet(status_path)
+    previous = None
+    if path_exists(spark, status_path):
+        previous = {r.analysis: r for r in spark.read.schema(STATUS_SCHEMA).parquet(status_path).collect()}
+    affected = [
+        name for name, inputs in ANALYSIS_INPUTS.items()
+        if previous is None or name not in previous or not previous[name].succeeded
+        or any(arrived[t] > 0 for t in inputs)
+    ]
+    if not affected:
+        return _read_status(spark, status_path)
     landed = {t: spark.read.parquet(f"{landing_root}/{t}") for t in REPORT_TABLES}
     tables = CrashTables(landed["units"], landed["primary_person"], landed["charges"], landed["damages"])
-    status = batch_report(spark, tables, output_root, staging_folder, only_if_changed=True, units_distinct=True)
-    status.write.mode("overwrite").parquet(status_path)
-    return spark.read.schema(STATUS_SCHEMA).parquet(status_path)
+    fresh = {
+        r.analysis: r
+        for r in batch_report(
+            spark, tables, output_root, staging_folder, only=affected, only_if_changed=True, units_distinct=True
+        ).collect()
+    }
+    rows = [tuple(fresh[n] if n in fresh else previous[n]) for n in ANALYSIS_INPUTS]
+    spark.createDataFrame(rows, STATUS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(status_path)
+    return _read_status(spark, status_path)
+
+
+def _read_status(spark: SparkSession, path: str) -> DataFrame:
+    """The stored status rows, Analysis_1 to Analysis_10 in order."""
+    number = F.regexp_extract("analysis", r"(\d+)$", 1).cast("int")
+    return spark.read.schema(STATUS_SCHEMA).parquet(path).orderBy(number)

@@ -116,3 +116,26 @@ def test_report_refresh_ends_where_batch_ends(spark, root):
     # Nothing new arrived: the status is served without another run.
     again = refresh_report(spark, sources, f"{root}/landed", f"{root}/ck", f"{root}/streamed")
     assert as_bag(again.collect()) == as_bag(batch.collect())
+
+
+def test_report_refresh_recomputes_only_affected_analyses(spark, root):
+    from crashlens.streaming.report_stream import refresh_report
+
+    d = data_dir("sf0.001")
+    names = ("units", "primary_person", "charges", "damages")
+    full = {t: spark.read.parquet(os.path.join(d, f"{t}.parquet")) for t in names}
+    sources = {t: f"{root}/incoming/{t}" for t in names}
+    for t in names:
+        _land(full[t], sources[t], 0, waves=2)
+    refresh_report(spark, sources, f"{root}/landed", f"{root}/ck", f"{root}/out").collect()
+    before = {i: sorted(os.listdir(f"{root}/out/Analysis_{i}")) for i in range(1, 11)}
+    _land(full["charges"], sources["charges"], 1, waves=2)
+    status = {r.analysis: r for r in refresh_report(spark, sources, f"{root}/landed", f"{root}/ck",
+                                                    f"{root}/out").collect()}
+    assert list(status) == [f"Analysis_{i}" for i in range(1, 11)]
+    assert all(r.succeeded for r in status.values())
+    # Only the speeding analysis reads charges; every other folder is untouched.
+    for i in range(1, 10):
+        assert sorted(os.listdir(f"{root}/out/Analysis_{i}")) == before[i]
+    want = a.speeding_makes(full["units"].filter("1 = 1"), full["primary_person"], full["charges"]).count()
+    assert status["Analysis_10"].row_count == want
