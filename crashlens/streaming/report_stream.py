@@ -74,34 +74,45 @@ def refresh_report(
     ``sources`` maps ``units``, ``primary_person``, ``charges`` and ``damages`` to the folders
     their files land in. Returns the status rows of the report that the folders now hold.
     """
-    arrived = {
-        table: land_new_files(
+    for table in REPORT_TABLES:
+        land_new_files(
             spark, sources[table], f"{landing_root}/{table}", f"{checkpoint_root}/{table}",
             distinct=(table == "units"),
         )
-        for table in REPORT_TABLES
+    root = output_root.rstrip("/")
+    status_path, seen_path = f"{root}/_status", f"{root}/_landed_rows"
+    # Rows landed per table now, against the counts the last completed refresh saw. Landing
+    # only appends, so a table grew exactly when its count did; a stop between landing and
+    # refreshing is caught up on the next call.
+    landed_rows = {
+        t: spark.read.parquet(f"{landing_root}/{t}").count() if path_exists(spark, f"{landing_root}/{t}") else 0
+        for t in REPORT_TABLES
     }
-    status_path = f"{output_root.rstrip('/')}/_status"
-    previous = None
+    seen = {}
+    if path_exists(spark, seen_path):
+        seen = {r.table_name: r.rows for r in spark.read.parquet(seen_path).collect()}
+    previous = {}
     if path_exists(spark, status_path):
         previous = {r.analysis: r for r in spark.read.schema(STATUS_SCHEMA).parquet(status_path).collect()}
+    grown = {t for t in REPORT_TABLES if seen.get(t) != landed_rows[t]}
     affected = [
         name for name, inputs in ANALYSIS_INPUTS.items()
-        if previous is None or name not in previous or not previous[name].succeeded
-        or any(arrived[t] > 0 for t in inputs)
+        if name not in previous or not previous[name].succeeded or grown.intersection(inputs)
     ]
-    if not affected:
-        return _read_status(spark, status_path)
-    landed = {t: spark.read.parquet(f"{landing_root}/{t}") for t in REPORT_TABLES}
-    tables = CrashTables(landed["units"], landed["primary_person"], landed["charges"], landed["damages"])
-    fresh = {
-        r.analysis: r
-        for r in batch_report(
-            spark, tables, output_root, staging_folder, only=affected, only_if_changed=True, units_distinct=True
-        ).collect()
-    }
-    rows = [tuple(fresh[n] if n in fresh else previous[n]) for n in ANALYSIS_INPUTS]
-    spark.createDataFrame(rows, STATUS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(status_path)
+    if affected:
+        landed = {t: spark.read.parquet(f"{landing_root}/{t}") for t in REPORT_TABLES}
+        tables = CrashTables(landed["units"], landed["primary_person"], landed["charges"], landed["damages"])
+        fresh = {
+            r.analysis: r
+            for r in batch_report(
+                spark, tables, output_root, staging_folder, only=affected, only_if_changed=True, units_distinct=True
+            ).collect()
+        }
+        rows = [tuple(fresh[n] if n in fresh else previous[n]) for n in ANALYSIS_INPUTS]
+        spark.createDataFrame(rows, STATUS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(status_path)
+    spark.createDataFrame(list(landed_rows.items()), "table_name string, rows long").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(seen_path)
     return _read_status(spark, status_path)
 
 

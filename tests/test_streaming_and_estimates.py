@@ -139,3 +139,23 @@ def test_report_refresh_recomputes_only_affected_analyses(spark, root):
         assert sorted(os.listdir(f"{root}/out/Analysis_{i}")) == before[i]
     want = a.speeding_makes(full["units"].filter("1 = 1"), full["primary_person"], full["charges"]).count()
     assert status["Analysis_10"].row_count == want
+
+
+def test_report_refresh_catches_up_after_a_stop(spark, root):
+    from crashlens.streaming.report_stream import land_new_files, refresh_report
+
+    d = data_dir("sf0.001")
+    names = ("units", "primary_person", "charges", "damages")
+    full = {t: spark.read.parquet(os.path.join(d, f"{t}.parquet")) for t in names}
+    sources = {t: f"{root}/incoming/{t}" for t in names}
+    for t in names:
+        _land(full[t], sources[t], 0, waves=2)
+    refresh_report(spark, sources, f"{root}/landed", f"{root}/ck", f"{root}/out").collect()
+    # New person files are landed, then the process stops before the analyses are refreshed.
+    _land(full["primary_person"], sources["primary_person"], 1, waves=2)
+    land_new_files(spark, sources["primary_person"], f"{root}/landed/primary_person", f"{root}/ck/primary_person")
+    status = {r.analysis: r for r in refresh_report(spark, sources, f"{root}/landed", f"{root}/ck",
+                                                    f"{root}/out").collect()}
+    assert status["Analysis_5"].row_count == a.non_female_by_state(full["primary_person"]).count()
+    males = spark.read.option("header", True).csv(f"{root}/out/Analysis_1").count()
+    assert males == a.male_fatality_crashes(full["primary_person"]).count()
