@@ -51,3 +51,41 @@ def test_top_k_equals_sorted_prefix(spark, rows):
         return (-r[1], r[0] is None, r[0] or "")
 
     assert [tuple(r) for r in top_k(df, "m", ["k"], 3).collect()] == sorted(rows, key=key)[:3]
+
+
+def _numeric_by_rule(code):
+    """The rule in plain Python: trimmed, optional sign, digits with optional fraction, whole part in int32."""
+    if code is None:
+        return None
+    import re
+
+    t = code.strip()
+    m = re.fullmatch(r"([+-]?)([0-9]*)(\.[0-9]*)?", t)
+    if not m or not (m.group(2) or (m.group(3) and len(m.group(3)) > 1)):
+        return False
+    whole = int(m.group(2) or "0")
+    return whole <= (2147483648 if m.group(1) == "-" else 2147483647)
+
+
+CODES = st.one_of(
+    st.none(),
+    st.text(alphabet="0123456789+-. eTX", max_size=8),
+    st.sampled_from(["2147483647", "2147483648", "-2147483648", "-2147483649", "00000000002147483647", "1e2"]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(codes=st.lists(CODES, min_size=1, max_size=30))
+def test_numeric_code_rule(spark, codes):
+    import duckdb
+
+    from crashlens.functions.predicates import is_numeric_code, numeric_code_sql
+
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(codes)], "i int, c string")
+    got = {r.i: r.n for r in df.select("i", is_numeric_code("c").alias("n")).collect()}
+    want = {i: _numeric_by_rule(c) for i, c in enumerate(codes)}
+    assert got == want
+    con = duckdb.connect()
+    con.register("codes", df.toPandas())
+    sql = dict(con.execute(f"SELECT i, {numeric_code_sql('c')} FROM codes").fetchall())
+    assert {i: (None if v is None else bool(v)) for i, v in sql.items()} == want
