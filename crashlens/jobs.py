@@ -196,6 +196,14 @@ def endorsement_speeding_charges(spark: SparkSession, tables_dir: str) -> DataFr
     return insights.endorsement_speeding_charges(_cat(spark, tables_dir).load("Endorse"), _charges(spark, tables_dir))
 
 
+def speeding_repeaters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.speeding_repeaters(_charges(spark, tables_dir))
+
+
+def killed_per_thousand_units_by_plate_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.killed_per_thousand_units_by_plate_state(_units(spark, tables_dir), _person(spark, tables_dir))
+
+
 # Data quality.
 
 

@@ -4,7 +4,9 @@
 * whether killed motorcyclists wore a helmet;
 * what unlicensed drivers are charged with;
 * which contributing factors units carry;
-* how often drivers holding each licence endorsement are charged with speeding.
+* how often drivers holding each licence endorsement are charged with speeding;
+* which persons were charged with speeding more than once in one crash;
+* how deadly units of each plate state are, per thousand distinct unit rows.
 """
 
 from __future__ import annotations
@@ -79,3 +81,34 @@ def endorsement_speeding_charges(endorsements: DataFrame, charges: DataFrame) ->
     return joined_count_per_group(
         [ec, cc], ["_ne", "_nc"], ["DRVR_LIC_ENDORS_ID"], "speeding_charge_rows", keys=schema.PERSON_KEY
     )
+
+
+def speeding_repeaters(charges: DataFrame, threshold: int = 1) -> DataFrame:
+    """Persons (crash, unit, person number) with more than ``threshold`` speeding charge rows."""
+    return (
+        charges.filter(p.is_speeding())
+        .groupBy(*schema.PERSON_KEY)
+        .agg(F.count(F.lit(1)).alias("speeding_charge_rows"))
+        .filter(F.col("speeding_charge_rows") > threshold)
+    )
+
+
+def killed_per_thousand_units_by_plate_state(
+    units: DataFrame, person: DataFrame, units_distinct: bool = False
+) -> DataFrame:
+    """Per non-numeric plate-state code: distinct unit rows, killed person rows joined to them,
+    and killed persons per thousand unit rows.
+
+    Both counts come from one per-(unit key, state) aggregate of distinct units; killed
+    persons are counted per unit key and joined one-to-one.
+    """
+    u = units if units_distinct else distinct_rows(units)
+    uc = keyed_counts(u, "_nu", by=["VEH_LIC_STATE_ID"], where=p.is_not_numeric_code("VEH_LIC_STATE_ID"))
+    kc = keyed_counts(person, "_nk", where=F.col("PRSN_INJRY_SEV_ID") == schema.KILLED)
+    per_state = uc.join(kc, list(schema.UNIT_KEY), "left").groupBy("VEH_LIC_STATE_ID").agg(
+        F.sum("_nu").cast("bigint").alias("unit_rows"),
+        F.coalesce(F.sum(F.col("_nu") * F.col("_nk")), F.lit(0)).cast("bigint").alias("killed_persons"),
+    )
+    return per_state.withColumn(
+        "killed_per_thousand_units", F.col("killed_persons") * F.lit(1000.0) / F.col("unit_rows")
+    )

@@ -51,6 +51,8 @@ CASES = [
     (jobs.unlicensed_driver_charges, i.UNLICENSED_DRIVER_CHARGES_SQL),
     (jobs.contributing_factor_counts, i.CONTRIBUTING_FACTOR_COUNTS_SQL),
     (jobs.endorsement_speeding_charges, i.ENDORSEMENT_SPEEDING_CHARGES_SQL),
+    (jobs.speeding_repeaters, i.SPEEDING_REPEATERS_SQL),
+    (jobs.killed_per_thousand_units_by_plate_state, i.KILLED_PER_THOUSAND_UNITS_BY_PLATE_STATE_SQL),
     (jobs.distinct_units, q.DISTINCT_UNITS_SQL),
     (jobs.distinct_damages, q.DISTINCT_DAMAGES_SQL),
     (jobs.orphan_unit_keys, q.ORPHAN_UNIT_KEYS_SQL),
