@@ -13,6 +13,7 @@ so running again after a stop part-way leaves the same, complete output.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -110,7 +111,7 @@ def run_analysis(
 
 
 def _write_counted(name: str, result: DataFrame, order: list[Column], path: str, fmt: str) -> tuple:
-    observation = Observation(name)
+    observation = Observation(f"{name}-{uuid.uuid4().hex[:12]}")
     write_single_file(result, path, fmt, order, observation=observation)
     return (name, True, int(observation.get["rows"]), None)
 

@@ -9,6 +9,7 @@ fields that failed to parse are observed while the Parquet table is written.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -59,7 +60,7 @@ def convert_extract(
     """
     raw = spark.read.options(**{**CSV_READ_OPTIONS, **dict(options or {})}).csv(source)
     casts, failed = typed_columns(raw)
-    observation = Observation(f"convert-{name}")
+    observation = Observation(f"convert-{name}-{uuid.uuid4().hex[:12]}")
     typed = (
         raw.select(*casts, failed.alias("_failed"))
         .observe(
