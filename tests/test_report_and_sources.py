@@ -189,3 +189,14 @@ def test_report_over_csv_extracts_matches_parquet(spark, scratch):
         a_rows = spark.read.option("header", True).csv(os.path.join(root, "from-csv", f"Analysis_{i}")).collect()
         b_rows = spark.read.option("header", True).csv(os.path.join(root, "from-parquet", f"Analysis_{i}")).collect()
         assert as_bag(a_rows) == as_bag(b_rows), i
+
+
+def test_report_files_are_in_ranking_order(spark, scratch):
+    out = _new(scratch, "report-order")
+    tables = TableCatalog.from_folder(spark, data_dir("sf0.01")).crash_tables()
+    batch_report(spark, tables, out, only=["Analysis_5", "Analysis_10"])
+    for name, col in (("Analysis_5", 1), ("Analysis_10", 1)):
+        with open(_part_files(os.path.join(out, name))[0]) as fh:
+            counts = [int(line.rsplit(",", 1)[col]) for line in fh.read().splitlines()[1:]]
+        assert counts == sorted(counts, reverse=True) and counts
+    assert sorted(os.listdir(out)) == ["Analysis_10", "Analysis_5"]
