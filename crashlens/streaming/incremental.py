@@ -4,8 +4,9 @@ Every job reads a folder of extract files as a file stream and keeps its progres
 checkpoint folder, so a restart resumes from the last committed micro-batch: no file is lost
 or read twice. Sinks are exactly-once too:
 
-* deduplicating jobs append each new distinct row once to a Parquet file sink, whose own log
-  makes appends exactly-once;
+* deduplicating jobs collapse copies inside each micro-batch first (map-side, so a hot row
+  never lands whole in one task), then append each new distinct row once to a Parquet file
+  sink, whose own log makes appends exactly-once;
 * aggregating jobs run in update mode; each micro-batch writes the changed groups with their
   current values into its own ``batch=<id>`` folder, replacing that folder when a batch is
   replayed after a failure. The current result is the latest value of every group, read back
@@ -54,8 +55,27 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def append_new_distinct_rows(stream: DataFrame, sink: str, checkpoint: str) -> None:
-    """Appends each row the first time a row equal to it in every column arrives."""
-    _run(stream.dropDuplicates().writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
+    """Appends each row the first time a row equal to it in every column arrives.
+
+    A streaming deduplication shuffles raw rows to its state, with no map-side combine, so a
+    row copied into a third of a micro-batch would land in one task. Copies are therefore first
+    collapsed inside each micro-batch by an ordinary two-phase ``distinct`` and stored per
+    batch id (replaced when a batch is replayed); a second stream then deduplicates those
+    collapsed batches against its state and appends the new rows to ``sink``. Both keep their
+    progress under ``checkpoint``.
+    """
+    spark = stream.sparkSession
+    collapsed = f"{checkpoint}/collapsed-batches"
+
+    def collapse(batch: DataFrame, batch_id: int) -> None:
+        distinct_rows(batch).write.mode("overwrite").parquet(f"{collapsed}/batch={batch_id}")
+
+    _run(stream.writeStream.foreachBatch(collapse), f"{checkpoint}/collapse")
+    if not path_exists(spark, collapsed):
+        return
+    rows = spark.readStream.schema(stream.schema).parquet(collapsed).drop("batch")
+    writer = rows.dropDuplicates().writeStream.format("parquet").outputMode("append").option("path", sink)
+    _run(writer, f"{checkpoint}/deduplicate")
 
 
 def write_updates(aggregated: DataFrame, sink: str, checkpoint: str) -> None:

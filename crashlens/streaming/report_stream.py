@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from crashlens.plans.report import STATUS_SCHEMA, batch_report
 from crashlens.sources.catalog import CrashTables
 from crashlens.sources.sinks import path_exists
-from crashlens.streaming.incremental import file_stream
+from crashlens.streaming.incremental import append_new_distinct_rows, file_stream
 
 # Logical role of each landed table in the report.
 REPORT_TABLES = ("units", "primary_person", "charges", "damages")
@@ -40,14 +40,16 @@ ANALYSIS_INPUTS = {
 
 
 def land_new_files(spark: SparkSession, source: str, landing: str, checkpoint: str, distinct: bool = False) -> int:
-    """Appends the rows of files not yet seen in ``source`` to ``landing``; returns their number.
+    """Appends the rows of files not yet seen in ``source`` to ``landing``.
 
-    With ``distinct`` only rows never seen before in any file are appended, so ``landing``
-    holds each distinct row once; the stream's state remembers the rows seen.
+    Returns the number of rows read (0 with ``distinct``, where only rows never seen before in
+    any file are appended, so ``landing`` holds each distinct row once). Refresh decisions use
+    landed row counts, not this number.
     """
     stream = file_stream(spark, source)
     if distinct:
-        stream = stream.dropDuplicates()
+        append_new_distinct_rows(stream, landing, checkpoint)
+        return 0
     query = (
         stream.writeStream.format("parquet")
         .option("path", landing)
