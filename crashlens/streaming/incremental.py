@@ -7,10 +7,13 @@ or read twice. Sinks are exactly-once too:
 * deduplicating jobs collapse copies inside each micro-batch first (map-side, so a hot row
   never lands whole in one task), then append each new distinct row once to a Parquet file
   sink, whose own log makes appends exactly-once;
-* aggregating jobs run in update mode; each micro-batch writes the changed groups with their
-  current values into its own ``batch=<id>`` folder, replacing that folder when a batch is
-  replayed after a failure. The current result is the latest value of every group, read back
-  with one aggregation (:func:`latest_values`).
+* aggregating jobs over one stream run in update mode; each micro-batch writes the changed
+  groups with their current values into its own ``batch=<id>`` folder, replacing that folder
+  when a batch is replayed after a failure. The current result is the latest value of every
+  group, read back with one aggregation (:func:`latest_values`);
+* jobs that join a stream with full tables count each micro-batch per key first, join those
+  counts and store the batch's result as a delta under its batch id (:func:`write_batch_deltas`);
+  the current result sums the deltas (:func:`summed_deltas`).
 
 Jobs run with ``trigger(availableNow=True)``: each call processes every file present, then
 returns. Scheduling the call keeps results current; ``processingTime`` triggers work the same
@@ -28,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from crashlens import schema
 from crashlens.functions import predicates as p
-from crashlens.operators import distinct_rows, keyed_counts, top_k
+from crashlens.operators import distinct_rows, joined_count_per_group, keyed_counts, top_k
 from crashlens.plans import analyses
 from crashlens.sources.sinks import path_exists
 
@@ -87,6 +90,28 @@ def write_updates(aggregated: DataFrame, sink: str, checkpoint: str) -> None:
     _run(aggregated.writeStream.outputMode("update").foreachBatch(store), checkpoint)
 
 
+def write_batch_deltas(stream: DataFrame, per_batch, sink: str, checkpoint: str) -> None:
+    """Stores ``per_batch(batch)`` - a small aggregate of each micro-batch - under its batch id.
+
+    The aggregate is computed with ordinary batch operators, so rows are counted per key
+    map-side before any shuffle or join; a replayed batch replaces its own folder.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        per_batch(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    _run(stream.writeStream.foreachBatch(store), checkpoint)
+
+
+def summed_deltas(spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str],
+                  value_schema: StructType) -> DataFrame:
+    """Every group's values summed over all stored micro-batch deltas."""
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], value_schema)
+    deltas = spark.read.parquet(sink)
+    return deltas.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
+
+
 def latest_values(spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str],
                   value_schema: StructType) -> DataFrame:
     """The current value of every group: its row from the latest micro-batch that changed it."""
@@ -160,26 +185,26 @@ def alcohol_zip_counts_stream(spark: SparkSession, person_folder: str, units: Da
     """Alcohol-related joined rows and distinct crashes per driver ZIP as person files arrive.
 
     ``units`` is read in full; its distinct alcohol-related rows are counted per unit key once
-    and held in memory and on disk for the stream-static join, so each micro-batch joins its new
-    person rows against one row per key. The stream keeps, per (ZIP, crash), the number of
-    joined rows; the result folds those per ZIP.
+    and held for the joins. Each micro-batch of person rows is counted per (unit key, ZIP)
+    before it is joined, so repeated or hot keys reach the join as one row, and the batch's
+    joined rows per (ZIP, crash) are stored as a delta. The result sums the deltas per
+    (ZIP, crash) and folds them per ZIP.
     """
     unit_counts = keyed_counts(distinct_rows(units), "_nu", where=p.mentions_alcohol()).persist()
-    person = file_stream(spark, person_folder).filter(F.col("DRVR_ZIP").isNotNull())
-    per_crash = (
-        person.join(unit_counts, list(schema.UNIT_KEY), "inner")
-        .groupBy("DRVR_ZIP", "CRASH_ID")
-        .agg(F.sum("_nu").alias("rows"))
-    )
+
+    def per_batch(batch: DataFrame) -> DataFrame:
+        pc = keyed_counts(batch, "_np", by=["DRVR_ZIP"], where=F.col("DRVR_ZIP").isNotNull())
+        return joined_count_per_group([pc, unit_counts], ["_np", "_nu"], ["DRVR_ZIP", "CRASH_ID"], "rows")
+
     try:
-        write_updates(per_crash, sink, checkpoint)
+        write_batch_deltas(file_stream(spark, person_folder), per_batch, sink, checkpoint)
     finally:
         unit_counts.unpersist()
-    current = latest_values(
+    pairs = summed_deltas(
         spark, sink, ["DRVR_ZIP", "CRASH_ID"], ["rows"],
         StructType().add("DRVR_ZIP", "string").add("CRASH_ID", "long").add("rows", "long"),
     )
-    return current.groupBy("DRVR_ZIP").agg(
+    return pairs.groupBy("DRVR_ZIP").agg(
         F.sum("rows").cast("bigint").alias("Number_of_Alcohol_Crashes"),
         F.count(F.lit(1)).cast("bigint").alias("alcohol_crashes"),
     )
@@ -190,30 +215,33 @@ def speeding_makes_stream(spark: SparkSession, charges_folder: str, person: Data
     """Top speeding makes, kept current as charge files arrive against full person and unit tables.
 
     The colour and plate-state lists come from the units alone, so they are fixed while charges
-    stream. Units and persons are reduced once to counts per unit key (and make), persisted for
-    the stream-static joins; each arriving speeding charge then adds its weight to its make.
+    stream. Units and persons are reduced once to counts per unit key (and make) and held for
+    the joins. Each micro-batch of charges is counted per unit key before it is joined, and its
+    speeding offences per make are stored as a delta; the result sums the deltas.
     """
     profile = analyses.unit_profile(units)
     states = analyses.top_listed(profile, "VEH_LIC_STATE_ID", "_nu", 25, p.is_numeric_code("VEH_LIC_STATE_ID"))
     colours = analyses.top_listed(profile, "VEH_COLOR_ID", "_nu", 10, p.is_unlisted_colour())
     unit_counts = analyses.units_in_lists(profile, states, colours).persist()
     person_counts = keyed_counts(person, "_np", where=p.has_valid_licence()).persist()
-    charges = file_stream(spark, charges_folder).filter(p.is_speeding())
-    weight = F.when(F.col("VEH_MAKE_ID").isNotNull(), F.col("_np") * F.col("_nu")).otherwise(F.lit(0))
-    per_make = (
-        charges.select(*schema.UNIT_KEY)
-        .join(person_counts, list(schema.UNIT_KEY), "inner")
-        .join(unit_counts, list(schema.UNIT_KEY), "inner")
-        .groupBy("VEH_MAKE_ID")
-        .agg(F.sum(weight).alias("Number_of_Speeding_Offences"))
-    )
+
+    def per_batch(batch: DataFrame) -> DataFrame:
+        sc = keyed_counts(batch, "_nc", where=p.is_speeding())
+        return joined_count_per_group(
+            [sc, person_counts, unit_counts],
+            ["_nc", "_np", "_nu"],
+            ["VEH_MAKE_ID"],
+            "Number_of_Speeding_Offences",
+            counted=F.col("VEH_MAKE_ID").isNotNull(),
+        )
+
     try:
-        write_updates(per_make, sink, checkpoint)
+        write_batch_deltas(file_stream(spark, charges_folder), per_batch, sink, checkpoint)
     finally:
         unit_counts.unpersist()
         person_counts.unpersist()
-    current = latest_values(
+    current = summed_deltas(
         spark, sink, ["VEH_MAKE_ID"], ["Number_of_Speeding_Offences"],
         StructType().add("VEH_MAKE_ID", "string").add("Number_of_Speeding_Offences", "long"),
-    ).select("VEH_MAKE_ID", F.col("Number_of_Speeding_Offences").cast("bigint"))
+    )
     return top_k(current, "Number_of_Speeding_Offences", ["VEH_MAKE_ID"], k)
