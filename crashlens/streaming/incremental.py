@@ -40,7 +40,8 @@ def file_stream(spark: SparkSession, folder: str, fmt: str = "parquet", schema_:
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the rows of every file that lands in ``folder``.
 
-    Without an explicit schema, the schema is taken from the files already there.
+    Without an explicit schema, the schema is taken from the files already there; every public
+    stream job accepts ``source_schema`` for folders that may still be empty when it starts.
     """
     if schema_ is None:
         schema_ = spark.read.format(fmt).load(folder).schema
@@ -129,9 +130,10 @@ def read_sink(spark: SparkSession, sink: str, schema_: StructType) -> DataFrame:
     return spark.read.schema(schema_).parquet(sink)
 
 
-def two_wheeler_count_stream(spark: SparkSession, units_folder: str, sink: str, checkpoint: str) -> DataFrame:
+def two_wheeler_count_stream(spark: SparkSession, units_folder: str, sink: str, checkpoint: str,
+                             source_schema: StructType | None = None) -> DataFrame:
     """Distinct motorcycle unit rows over every arrived file, counted from the sink."""
-    units = file_stream(spark, units_folder)
+    units = file_stream(spark, units_folder, schema_=source_schema)
     motorcycles = units.filter(F.col("VEH_BODY_STYL_ID").isin(*schema.TWO_WHEELER_STYLES))
     append_new_distinct_rows(motorcycles, sink, checkpoint)
     return read_sink(spark, sink, units.schema).agg(
@@ -139,20 +141,21 @@ def two_wheeler_count_stream(spark: SparkSession, units_folder: str, sink: str,
     )
 
 
-def distinct_units_stream(spark: SparkSession, units_folder: str, sink: str, checkpoint: str) -> DataFrame:
+def distinct_units_stream(spark: SparkSession, units_folder: str, sink: str, checkpoint: str,
+                          source_schema: StructType | None = None) -> DataFrame:
     """The deduplicated units table, grown by the new distinct rows of each arrived file."""
-    units = file_stream(spark, units_folder)
+    units = file_stream(spark, units_folder, schema_=source_schema)
     append_new_distinct_rows(units, sink, checkpoint)
     return read_sink(spark, sink, units.schema)
 
 
 def male_fatality_crashes_stream(spark: SparkSession, person_folder: str, sink: str, checkpoint: str,
-                                 threshold: int = 2) -> DataFrame:
+                                 threshold: int = 2, source_schema: StructType | None = None) -> DataFrame:
     """Crashes with more than ``threshold`` killed males, kept current as person files arrive.
 
     Counts only grow, so only crashes above the threshold are ever written.
     """
-    person = file_stream(spark, person_folder)
+    person = file_stream(spark, person_folder, schema_=source_schema)
     counts = (
         person.filter(p.is_killed_male())
         .groupBy("CRASH_ID")
@@ -164,9 +167,10 @@ def male_fatality_crashes_stream(spark: SparkSession, person_folder: str, sink:
                          StructType([person.schema["CRASH_ID"]]).add("Number_of_Males_Killed", "long"))
 
 
-def non_female_by_state_stream(spark: SparkSession, person_folder: str, sink: str, checkpoint: str) -> DataFrame:
+def non_female_by_state_stream(spark: SparkSession, person_folder: str, sink: str, checkpoint: str,
+                               source_schema: StructType | None = None) -> DataFrame:
     """Licence states ranked by non-female persons, kept current as person files arrive."""
-    person = file_stream(spark, person_folder)
+    person = file_stream(spark, person_folder, schema_=source_schema)
     counts = (
         person.filter((F.col("PRSN_GNDR_ID") != schema.FEMALE) & p.is_named_state())
         .groupBy("DRVR_LIC_STATE_ID")
@@ -181,7 +185,7 @@ def non_female_by_state_stream(spark: SparkSession, person_folder: str, sink: st
 
 
 def alcohol_zip_counts_stream(spark: SparkSession, person_folder: str, units: DataFrame, sink: str,
-                              checkpoint: str) -> DataFrame:
+                              checkpoint: str, source_schema: StructType | None = None) -> DataFrame:
     """Alcohol-related joined rows and distinct crashes per driver ZIP as person files arrive.
 
     ``units`` is read in full; its distinct alcohol-related rows are counted per unit key once
@@ -197,7 +201,7 @@ def alcohol_zip_counts_stream(spark: SparkSession, person_folder: str, units: Da
         return joined_count_per_group([pc, unit_counts], ["_np", "_nu"], ["DRVR_ZIP", "CRASH_ID"], "rows")
 
     try:
-        write_batch_deltas(file_stream(spark, person_folder), per_batch, sink, checkpoint)
+        write_batch_deltas(file_stream(spark, person_folder, schema_=source_schema), per_batch, sink, checkpoint)
     finally:
         unit_counts.unpersist()
     pairs = summed_deltas(
@@ -211,7 +215,7 @@ def alcohol_zip_counts_stream(spark: SparkSession, person_folder: str, units: Da
 
 
 def speeding_makes_stream(spark: SparkSession, charges_folder: str, person: DataFrame, units: DataFrame,
-                          sink: str, checkpoint: str, k: int = 5) -> DataFrame:
+                          sink: str, checkpoint: str, k: int = 5, source_schema: StructType | None = None) -> DataFrame:
     """Top speeding makes, kept current as charge files arrive against full person and unit tables.
 
     The colour and plate-state lists come from the units alone, so they are fixed while charges
@@ -236,7 +240,7 @@ def speeding_makes_stream(spark: SparkSession, charges_folder: str, person: Data
         )
 
     try:
-        write_batch_deltas(file_stream(spark, charges_folder), per_batch, sink, checkpoint)
+        write_batch_deltas(file_stream(spark, charges_folder, schema_=source_schema), per_batch, sink, checkpoint)
     finally:
         unit_counts.unpersist()
         person_counts.unpersist()

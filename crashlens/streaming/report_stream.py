@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.plans.report import STATUS_SCHEMA, batch_report
+from crashlens.schema import REQUIRED_COLUMNS, column_type
 from crashlens.sources.catalog import CrashTables
 from crashlens.sources.sinks import path_exists
 from crashlens.streaming.incremental import append_new_distinct_rows, file_stream
@@ -46,6 +47,8 @@ def land_new_files(spark: SparkSession, source: str, landing: str, checkpoint: s
     any file are appended, so ``landing`` holds each distinct row once). Refresh decisions use
     landed row counts, not this number.
     """
+    if not _has_files(spark, source):
+        return 0
     stream = file_stream(spark, source)
     if distinct:
         append_new_distinct_rows(stream, landing, checkpoint)
@@ -63,6 +66,27 @@ def land_new_files(spark: SparkSession, source: str, landing: str, checkpoint: s
     return sum(int(progress.get("numInputRows", 0)) for progress in query.recentProgress)
 
 
+def _empty_table(spark: SparkSession, table: str) -> DataFrame:
+    """A table none of whose files have arrived yet: no rows, the columns the analyses read."""
+    fields = ", ".join(f"{c} {column_type(c)}" for c in REQUIRED_COLUMNS[table])
+    return spark.createDataFrame([], fields)
+
+
+def _has_files(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` exists and holds at least one data file (names not starting with _ or .)."""
+    if not path_exists(spark, folder):
+        return False
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(path, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
+
+
 def refresh_report(
     spark: SparkSession,
     sources: Mapping[str, str],
@@ -74,7 +98,8 @@ def refresh_report(
     """Ingests new files of the four tables and refreshes the analyses they feed.
 
     ``sources`` maps ``units``, ``primary_person``, ``charges`` and ``damages`` to the folders
-    their files land in. Returns the status rows of the report that the folders now hold.
+    their files land in; a table none of whose files has arrived yet counts as empty. Returns
+    the status rows of the report that the folders now hold.
     """
     for table in REPORT_TABLES:
         land_new_files(
@@ -102,7 +127,11 @@ def refresh_report(
         if name not in previous or not previous[name].succeeded or grown.intersection(inputs)
     ]
     if affected:
-        landed = {t: spark.read.parquet(f"{landing_root}/{t}") for t in REPORT_TABLES}
+        landed = {
+            t: spark.read.parquet(f"{landing_root}/{t}") if path_exists(spark, f"{landing_root}/{t}")
+            else _empty_table(spark, t)
+            for t in REPORT_TABLES
+        }
         tables = CrashTables(landed["units"], landed["primary_person"], landed["charges"], landed["damages"])
         fresh = {
             r.analysis: r

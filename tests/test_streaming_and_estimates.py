@@ -159,3 +159,22 @@ def test_report_refresh_catches_up_after_a_stop(spark, root):
     assert status["Analysis_5"].row_count == a.non_female_by_state(full["primary_person"]).count()
     males = spark.read.option("header", True).csv(f"{root}/out/Analysis_1").count()
     assert males == a.male_fatality_crashes(full["primary_person"]).count()
+
+
+def test_report_refresh_waits_for_first_files(spark, root):
+    from crashlens.streaming.report_stream import refresh_report
+
+    d = data_dir("sf0.001")
+    names = ("units", "primary_person", "charges", "damages")
+    sources = {t: f"{root}/incoming/{t}" for t in names}
+    # Only units have arrived; the other folders do not exist yet.
+    _land(spark.read.parquet(os.path.join(d, "units.parquet")), sources["units"], 0, waves=1)
+    status = refresh_report(spark, sources, f"{root}/landed", f"{root}/ck", f"{root}/out").collect()
+    assert [r.analysis for r in status] == [f"Analysis_{i}" for i in range(1, 11)]
+    for t in names[1:]:
+        _land(spark.read.parquet(os.path.join(d, f"{t}.parquet")), sources[t], 0, waves=1)
+    status = {r.analysis: r for r in refresh_report(spark, sources, f"{root}/landed", f"{root}/ck",
+                                                    f"{root}/out").collect()}
+    assert all(r.succeeded for r in status.values())
+    person = spark.read.parquet(os.path.join(d, "primary_person.parquet"))
+    assert status["Analysis_5"].row_count == a.non_female_by_state(person).count()
