@@ -4,7 +4,8 @@ Each source gets a target number of words. Its documents stand in a fixed order,
 and each expects ``target / source size`` copies. A running sum of the expected copies starts at
 one pseudo-random offset per source, and a document is taken once for every integer that the sum
 passes on it. So each stretch of the order is taken in proportion, and the words taken come close
-to the target whatever the sizes.
+to the target whatever the sizes. In a small source a single long document can still tip the balance;
+so of a few evenly spaced offsets the one is used whose words come nearest to the target.
 
 The running sum never needs a source's documents together: they are counted per stratum (a size
 class and a hash slot), the counts are summed over the few thousand strata of a source, and each
@@ -13,13 +14,14 @@ stratum ranks its own documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.frames import without, word_count
+from crashlens.llm.frames import stored, without, word_count
 
 SLOTS = 128
 CLASSES_PER_DOUBLING = 8
+OFFSETS = 16
 
 ADDED = ("size", "source_size", "target", "copies", "taken")
 
@@ -69,7 +71,8 @@ def mix_sources(
         F.when(F.col("source").isNull(), "-").otherwise(F.concat(F.lit("+"), "source")).alias("part"),
         size.alias("size"),
         F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int").alias("slot"),
-    ).withColumn("grade", F.floor(F.log2(F.col("size") + 1.0) * CLASSES_PER_DOUBLING).cast("int"))
+    )
+    rows = stored(rows, "sizes").withColumn("grade", F.floor(F.log2(F.col("size") + 1.0) * CLASSES_PER_DOUBLING).cast("int"))
 
     strata = rows.groupBy("part", "grade", "slot").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
     sources = strata.groupBy("part").agg(F.sum("words").alias("source_size"))
@@ -84,13 +87,22 @@ def mix_sources(
 
     stratum = Window.partitionBy("part", "grade", "slot").orderBy("size", "row.doc_id")
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64("part", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     rank = F.col("before") + F.col("place")
-    crossed = F.floor(share * rank + offset) - F.floor(share * (rank - 1) + offset)
+
+    def copies(offset: Column) -> Column:
+        crossed = F.floor(share * rank + offset) - F.floor(share * (rank - 1) + offset)
+        return F.least(crossed, F.lit(int(max_repeats))).cast("long")
+
+    placed = rows.withColumn("place", F.row_number().over(stratum)).join(strata, ["part", "grade", "slot"])
+    start = F.pmod(F.xxhash64("part", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    offsets = [(start + i / OFFSETS) % 1 for i in range(OFFSETS)]
+    nearest = F.array_min(
+        F.array(*[F.struct(F.abs(F.sum(copies(u) * F.col("size")) - F.first("target")), F.first(u)) for u in offsets])
+    )
+    chosen = placed.groupBy("part").agg(nearest.alias("nearest")).select("part", F.col("nearest.col2").alias("offset"))
     return (
-        rows.withColumn("place", F.row_number().over(stratum))
-        .join(strata, ["part", "grade", "slot"])
-        .withColumn("copies", F.least(crossed, F.lit(int(max_repeats))).cast("long"))
+        placed.join(chosen, "part")
+        .withColumn("copies", copies(F.col("offset")))
         .select("row.*", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
 

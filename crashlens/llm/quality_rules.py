@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.words import SPACED, fingerprints_of_runs, mixed, scan, slices
+from crashlens.llm.frames import stored
+from crashlens.llm.words import ALPHANUMERIC, SPACED, fingerprints_of_runs, mixed, scan, slices
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_digits", "n_distinct")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_digits", "n_capitals", "n_marks")
 _SCHEMA = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)
 
 #: What rules may test; each is a ratio or count that doesn't depend on the size of the corpus.
@@ -29,13 +30,19 @@ FEATURES = {
     "digits_per_char": "n_digits / greatest(word_chars, 1)",
     "dup_line_share": "n_dup_lines / greatest(n_lines, 1)",
     "repeat_word_share": "n_repeat_words / greatest(n_words, 1)",
-    "distinct_word_share": "n_distinct / greatest(n_words, 1)",
+    "capital_share": "n_capitals / greatest(word_chars, 1)",
+    "marks_per_word": "n_marks / greatest(n_words, 1)",
     "words_per_line": "n_words / greatest(n_lines, 1)",
 }
 
+#: Rejected whatever the rules say: under 20 words, or over 30% of the words in repeated passages.
+BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
+
 REPEAT_WINDOW = 8
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _DIGITS = np.isin(np.arange(256), list(b"0123456789"))
+_CAPITALS = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+_MARKS = SPACED & ~ALPHANUMERIC & (np.arange(256) > 0x20)
 _WORD_CHARS = SPACED & ((np.arange(256) & 0xC0) != 0x80)
 
 
@@ -68,9 +75,6 @@ def _count(texts: pa.Array) -> list[np.ndarray]:
     keys = fingerprints_of_runs(w.data, begins[filled], ends[filled]) ^ mixed(line_owner.astype(np.uint64))
     lines = np.bincount(line_owner, minlength=n)
     distinct_lines = np.bincount(line_owner[np.unique(keys, return_index=True)[1]], minlength=n)
-    distinct = np.bincount(
-        owner[np.unique(w.hashes ^ mixed(owner.astype(np.uint64)), return_index=True)[1]], minlength=n
-    )
     return [
         w.counts,
         w.per_text(_WORD_CHARS[w.data]),
@@ -79,7 +83,8 @@ def _count(texts: pa.Array) -> list[np.ndarray]:
         repeated,
         lines,
         w.per_text(_DIGITS[w.data]),
-        distinct,
+        w.per_text(_CAPITALS[w.data]),
+        w.per_text(_MARKS[w.data]),
     ]
 
 
@@ -115,7 +120,7 @@ class Rule:
 
 def _precision(hit: np.ndarray, poor: np.ndarray) -> float:
     """Share of poor rows among those hit, shrunk so that a few rows prove little."""
-    return float((hit & poor).sum() / (hit.sum() + 2.0))
+    return float((hit & poor).sum() / (hit.sum() + 0.5))
 
 
 def _grow(x: dict[str, np.ndarray], poor: np.ndarray, left: np.ndarray, most_tests: int) -> Rule:
@@ -140,7 +145,7 @@ def _grow(x: dict[str, np.ndarray], poor: np.ndarray, left: np.ndarray, most_tes
 
 
 def learn_rules(
-    x: dict[str, np.ndarray], poor: np.ndarray, least_precision: float = 0.95, most_rules: int = 16, most_tests: int = 4
+    x: dict[str, np.ndarray], poor: np.ndarray, least_precision: float = 0.93, most_rules: int = 16, most_tests: int = 4
 ) -> list[Rule]:
     """An ordered list of rules for poor rows; none if the labels allow no precise rule."""
     rules: list[Rule] = []
@@ -164,9 +169,11 @@ def learn_rules(
 def rules_from_labels(statistics: DataFrame, labels: DataFrame, most_labelled: int = 50_000) -> list[Rule]:
     """Learn rules from at most ``most_labelled`` documents with a ``quality`` of 0 or 1.
 
-    That bound is for fitting only: the documents with the lowest hash of their id are taken.
+    That bound is for fitting only: the documents with the lowest hash of their id are taken. Documents
+    that fail the base condition are left out, as no rule is needed for them.
     """
-    labelled = statistics.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
+    labelled = labels.where("quality in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), "quality")
+    labelled = statistics.where(f"not ({BASE_FAILED})").join(labelled, "doc_id")
     sample = (
         labelled.orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
         .limit(most_labelled)
@@ -185,18 +192,13 @@ def verdict(rules: list[Rule]) -> Column:
     return out.otherwise(F.lit(True))
 
 
-#: Rejected whatever the rules say: under 20 words, or over 30% of the words in repeated passages.
-BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
-
-
 def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Statistics of each document, ``base_failed`` and ``kept``, one row per input row.
 
     Labels may be missing, NULL or repeated; without any, only the base condition rejects.
     """
-    statistics = text_statistics(documents)
-    known = labels.where("quality in (0, 1)").select("doc_id")
-    rules = rules_from_labels(text_statistics(documents.join(known, "doc_id", "left_semi")), labels)
+    statistics = stored(text_statistics(documents), "statistics")
+    rules = rules_from_labels(statistics, labels)
     return statistics.withColumn("base_failed", F.expr(BASE_FAILED)).withColumn(
         "kept", ~F.col("base_failed") & verdict(rules)
     )

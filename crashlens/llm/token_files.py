@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.words import SPACED, fingerprints_of_runs, slices
 
 #: Texts are encoded in groups of about this many bytes, and this many encoded pieces are kept.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 2 << 20
 KEPT_PIECES = 400_000
 
 WRITE_OPTIONS = {

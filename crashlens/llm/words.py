@@ -39,7 +39,7 @@ _FOLDED_CODES[0x41:0x5B] = _CODES[0x61:0x7B]
 def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of the hash base and of its inverse modulo 2**64."""
     size = 1 << max(SLICE_BYTES.bit_length(), int(n).bit_length())
-    return _kept_powers(size) if size <= 4 * SLICE_BYTES else _powers(size)
+    return _kept_powers(size) if size <= 8 * SLICE_BYTES else _powers(size)
 
 
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
