@@ -12,9 +12,9 @@ and the results are put together. Strings of control tokens inside a text are or
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from crashlens.llm.words import SPACED, fingerprints_of_runs, slices
 
 #: Texts are encoded in groups of about this many bytes, and this many encoded pieces are kept.
-GROUP_BYTES = 2 << 20
-KEPT_PIECES = 400_000
+GROUP_BYTES = 1 << 20
+KEPT_PIECES = 500_000
+JOINED_PIECES = 1000
 
 WRITE_OPTIONS = {
     "parquet.writer.version": "v2",
@@ -73,14 +74,31 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[int, list[int]] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        #: tokens that begin with a space, which byte-level vocabularies write as this letter
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        self.known: dict[int, bytes] = {}
+
+    def _encode_each(self, pieces: list[bytes]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast([str(p, "utf-8") for p in pieces], add_special_tokens=False)
+        return [array("i", e.ids).tobytes() for e in encoded]
+
+    def _encode_joined(self, pieces: list[bytes]) -> list[bytes]:
+        """For pieces that begin with their only space: they are encoded as running text and told apart by it."""
+        texts = [str(b"".join(pieces[i : i + JOINED_PIECES]), "utf-8") for i in range(0, len(pieces), JOINED_PIECES)]
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.int32) for e in encoded]) if encoded else np.zeros(0, np.int32)
+        cuts = np.append(np.flatnonzero(self.spaced[ids]), len(ids)) * 4
+        flat, cuts = ids.tobytes(), cuts.tolist()
+        return [flat[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """Token ids of each text, then the end id; NULL counts as an empty text."""
         texts = texts.cast(pa.large_binary()).fill_null(b"")
         _, offsets, data = texts.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-        raw = memoryview(data)[int(offsets[0]) : int(offsets[-1])] if offsets[-1] > offsets[0] else memoryview(b"")
+        raw = memoryview(data)[int(offsets[0]) : int(offsets[-1])].tobytes() if offsets[-1] > offsets[0] else b""
         offsets = offsets - offsets[0]
         data = np.frombuffer(raw, np.uint8)
 
@@ -96,14 +114,18 @@ class PieceEncoder:
         keys = pieces.tolist()
         if len(self.known) > KEPT_PIECES:
             self.known = {}
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
-        encoded = self.tokenizer.encode_batch_fast([str(raw[a:b], "utf-8") for a, b in spans], add_special_tokens=False)
-        self.known.update(zip((keys[i] for i in new), (e.ids for e in encoded), strict=True))
-
-        lists = [self.known[key] for key in keys]
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        ids = np.fromiter(chain.from_iterable(lists), np.int32, int(sizes.sum()))
+
+        new = np.array([i for i, key in enumerate(keys) if key not in self.known], np.int64)
+        a, b = starts[first[new]], ends[first[new]]
+        spaces = np.append(0, np.cumsum(kind == _SPACE))
+        joined = (data[a] == 0x20) & (spaces[b] - spaces[a] == 1) & (b - a > 1) & (kind[b - 1] != _OTHER_END)
+        for own, encode in ((joined, self._encode_joined), (~joined, self._encode_each)):
+            spans = zip(a[own].tolist(), b[own].tolist(), strict=True)
+            self.known.update(zip(pieces[new[own]].tolist(), encode([raw[x:y] for x, y in spans]), strict=True))
+
+        encoded = [self.known[key] for key in keys]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        ids = np.frombuffer(b"".join(encoded), np.int32)
         begins = np.cumsum(sizes) - sizes
         per_piece = sizes[which]
         place = np.cumsum(per_piece) - per_piece
