@@ -22,7 +22,7 @@ from crashlens.llm import (
     sparse_suffixes,
     token_files,
 )
-from crashlens.llm.frames import shared_folder
+from crashlens.llm.frames import shared_folder, word_count
 
 END_ID = 2
 #: Documents that language models are tested on: one in seven, by a hash of the id.
@@ -98,5 +98,6 @@ def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the mix takes each document, by target weights of the sources."""
-    mixed = mixing.mix_sources(table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
+    documents = table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    mixed = mixing.mix_sources(documents)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

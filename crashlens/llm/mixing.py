@@ -93,7 +93,10 @@ def mix_sources(
         crossed = F.floor(share * rank + offset) - F.floor(share * (rank - 1) + offset)
         return F.least(crossed, F.lit(int(max_repeats))).cast("long")
 
-    placed = rows.withColumn("place", F.row_number().over(stratum)).join(strata, ["part", "grade", "slot"])
+    def place_in(known: DataFrame) -> DataFrame:
+        return rows.withColumn("place", F.row_number().over(stratum)).join(known, ["part", "grade", "slot"])
+
+    placed = place_in(strata)
     start = F.pmod(F.xxhash64("part", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     offsets = [(start + i / OFFSETS) % 1 for i in range(OFFSETS)]
     nearest = F.array_min(
@@ -101,7 +104,7 @@ def mix_sources(
     )
     chosen = placed.groupBy("part").agg(nearest.alias("nearest")).select("part", F.col("nearest.col2").alias("offset"))
     return (
-        placed.join(chosen, "part")
+        place_in(strata.join(chosen, "part"))
         .withColumn("copies", copies(F.col("offset")))
         .select("row.*", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
