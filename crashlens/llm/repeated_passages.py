@@ -27,7 +27,7 @@ from crashlens.llm.words import Words, scan, slices
 PREFIX_WORDS = (1, 2, 4, 8)
 #: Suffixes that a group should have at most, and bytes of text that are packed at a time.
 GROUP_SUFFIXES = 2_000_000
-PACKED_BYTES = 8 << 20
+PACKED_BYTES = 4 << 20
 
 _SUFFIXES = "part long, docs array<long>, sizes array<int>, starts binary, nodes binary"
 
