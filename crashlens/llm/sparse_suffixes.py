@@ -22,6 +22,8 @@ from crashlens.llm.words import Words, scan, slices
 
 LEAST_WORDS = 50
 RUN = 10
+#: Suffixes with the same first words that are sorted at a time; of more, each part begins with the end of the last.
+GROUP_ROWS = 50_000
 
 
 def _slide(values: np.ndarray, width: int, best: Callable) -> np.ndarray:
@@ -101,7 +103,11 @@ def _common(w: Words, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _neighbours(least: int) -> Callable:
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _, _ in whole_groups(batches, "key", 50_000):
+        last = None
+        for table, _, continued in whole_groups(batches, "key", GROUP_ROWS):
+            if continued:
+                table = pa.concat_tables([last, table]).combine_chunks()
+            last = table.slice(table.num_rows - 1)
             right, left = (scan(table[c].combine_chunks()) for c in ("right", "left"))
             keys, docs, places = (table[c].to_numpy() for c in ("key", "doc_id", "place"))
             found = []
@@ -136,7 +142,7 @@ def shared_passages(documents: DataFrame, least: int = LEAST_WORDS) -> DataFrame
     suffixes = texts.join(kept, "doc_id").mapInArrow(
         _contexts(least), "key long, doc_id long, place long, right binary, left binary"
     )
-    suffixes = suffixes.repartition("key").sortWithinPartitions("key")
+    suffixes = suffixes.repartition("key").sortWithinPartitions("key", "right")
     found = suffixes.mapInArrow(_neighbours(least), "doc_id long, start long, end long, other_id long")
     earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     begins = F.coalesce(F.max("end").over(earlier) < F.col("start"), F.lit(True)).cast("long")
