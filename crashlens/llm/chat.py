@@ -26,7 +26,7 @@ TURN, CONTEXT, LEARN, END = "<|turn|>", "<|text|>", "<|learn|>", "<|end|>"
 #: Turns of a hot chat are rendered in blocks of so many turn numbers before the chat is put together.
 BLOCK_TURNS = 256
 
-#: Names of roles in other layouts, and the canonical ones.
+#: Names of roles where a layout has its own, and the canonical ones.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
@@ -42,6 +42,7 @@ class Layout:
     paths: tuple[str, ...]
     conversation: str
     turns: str
+    rename_roles: bool = False
 
 
 LAYOUTS = (
@@ -57,18 +58,20 @@ LAYOUTS = (
         ("conv_id", "conversations[].from", "conversations[].value"),
         "conv_id",
         "transform(conversations, (m, i) -> struct(i, m.`from`, m.value))",
+        rename_roles=True,
     ),
     Layout(
         "instruction with input",
         ("conv_id", "input", "instruction", "output"),
         "conv_id",
-        "array(struct(0, 'user', concat_ws('\\n\\n', instruction, nullif(input, ''))), struct(1, 'assistant', output))",
+        "array(struct(0 turn, 'user' role, concat_ws('\\n\\n', instruction, nullif(input, '')) text), "
+        "struct(1 turn, 'assistant' role, output text))",
     ),
     Layout(
         "prompt and response",
         ("conv_id", "prompt", "response"),
         "conv_id",
-        "array(struct(0, 'user', prompt), struct(1, 'assistant', response))",
+        "array(struct(0 turn, 'user' role, prompt text), struct(1 turn, 'assistant' role, response text))",
     ),
 )
 
@@ -110,7 +113,7 @@ def canonical_turns(chats: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) ->
     return rows.select(
         "conv_id",
         turn.cast("long").alias("turn"),
-        F.coalesce(names[role], role).alias("role"),
+        (F.coalesce(names[role], role) if layout.rename_roles else role).alias("role"),
         F.coalesce(text.cast("string"), F.lit("")).alias("text"),
     )
 
