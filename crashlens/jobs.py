@@ -275,3 +275,11 @@ def validate_input_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
             "damages": cat.load("Damages"),
         },
     )
+
+
+def injury_severity_by_restraint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.injury_severity_by_restraint(_person(spark, tables_dir))
+
+
+def ejection_deaths_by_body_style(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.ejection_deaths_by_body_style(_units(spark, tables_dir), _person(spark, tables_dir))

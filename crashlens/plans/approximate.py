@@ -32,20 +32,22 @@ def approx_distinct_vins(units: DataFrame) -> DataFrame:
     return approx_distinct(units, "VIN", "vins_estimate")
 
 
-def approx_alcohol_zip_crashes(units: DataFrame, person: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_alcohol_zip_crashes(units: DataFrame, person: DataFrame, log2_registers: int = 14) -> DataFrame:
     """Per driver ZIP, estimated distinct alcohol-related crashes.
 
     Whether a person row joins some alcohol-related unit does not depend on how often unit rows
-    repeat, so the set of ZIP codes is exact without deduplicating units.
+    repeat, so the set of ZIP codes is exact without deduplicating units. The sketch keeps small sets
+    as they are, so ZIP codes with few crashes are counted almost exactly.
     """
     unit_keys = distinct_keys(units, where=p.mentions_alcohol())
     rows = (
         person.filter(F.col("DRVR_ZIP").isNotNull())
         .select(*schema.UNIT_KEY, "DRVR_ZIP")
+        .distinct()
         .join(unit_keys, list(schema.UNIT_KEY), "left_semi")
     )
     return rows.groupBy("DRVR_ZIP").agg(
-        F.approx_count_distinct("CRASH_ID", rsd).cast("double").alias("alcohol_crashes_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("CRASH_ID", log2_registers)).cast("double").alias("alcohol_crashes_estimate")
     )
 
 

@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens import schema
@@ -24,11 +24,13 @@ UNLICENSED = "UNLICENSED"
 def fatalities_by_death_month(person: DataFrame) -> DataFrame:
     """Killed person rows per calendar month of their recorded death time.
 
-    Months are taken in the session time zone. Killed persons without a death time form the
+    Months are taken in UTC, as the times are recorded, whatever the session's time zone. Killed persons without a death time form the
     NULL month; placeholder dates such as 1901-01-01 are kept as they are, so they stay visible.
     """
     killed = person.filter(F.col("PRSN_INJRY_SEV_ID") == schema.KILLED)
-    return killed.groupBy(F.trunc(F.to_date("PRSN_DEATH_TIME"), "month").alias("death_month")).agg(
+    days = F.floor(F.unix_micros("PRSN_DEATH_TIME") / F.lit(86_400_000_000)).cast("int")
+    month = F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), days), "month")
+    return killed.groupBy(month.alias("death_month")).agg(
         F.count(F.lit(1)).alias("killed_persons")
     )
 
@@ -112,3 +114,22 @@ def killed_per_thousand_units_by_plate_state(
     return per_state.withColumn(
         "killed_per_thousand_units", F.col("killed_persons") * F.lit(1000.0) / F.col("unit_rows")
     )
+
+
+def injury_severity_by_restraint(person: DataFrame) -> DataFrame:
+    """Person rows per restraint label and injury severity, and their share of the restraint's rows."""
+    pairs = person.groupBy("PRSN_REST_ID", "PRSN_INJRY_SEV_ID").agg(F.count(F.lit(1)).alias("person_rows"))
+    of_restraint = F.sum("person_rows").over(Window.partitionBy("PRSN_REST_ID"))
+    return pairs.withColumn("restraint_share", F.col("person_rows") / of_restraint)
+
+
+def ejection_deaths_by_body_style(units: DataFrame, person: DataFrame, units_distinct: bool = False) -> DataFrame:
+    """All and killed person rows per body style and ejection label, joined per distinct unit row."""
+    u = units if units_distinct else distinct_rows(units)
+    killed = F.coalesce(F.col("PRSN_INJRY_SEV_ID") == schema.KILLED, F.lit(False))
+    uc = keyed_counts(u, "_nu", by=["VEH_BODY_STYL_ID"])
+    pc = keyed_counts(person.withColumn("_killed", killed), "_np", by=["PRSN_EJCT_ID", "_killed"])
+    labels = ["VEH_BODY_STYL_ID", "PRSN_EJCT_ID"]
+    rows = joined_count_per_group([uc, pc], ["_nu", "_np"], [*labels, "_killed"], "n")
+    deaths = F.coalesce(F.sum(F.when(F.col("_killed"), F.col("n"))), F.lit(0)).cast("bigint")
+    return rows.groupBy(*labels).agg(F.sum("n").cast("bigint").alias("person_rows"), deaths.alias("killed_rows"))

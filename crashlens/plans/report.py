@@ -132,6 +132,17 @@ def _matches_written(result: DataFrame, path: str, fmt: str) -> bool:
     return current.exceptAll(written).isEmpty() and written.exceptAll(current).isEmpty()
 
 
+def write_analysis(tables: CrashTables, name: str, path: str, fmt: str = "csv") -> DataFrame:
+    """Runs the analysis ``name`` (``Analysis_1`` to ``Analysis_10``), writes it as one file and returns it.
+
+    The result is evaluated once and kept for the caller; ``path`` is replaced.
+    """
+    build, order = report_plans(tables)[name]
+    result = build().persist(StorageLevel.MEMORY_AND_DISK)
+    write_single_file(result, path, fmt, order)
+    return result
+
+
 def batch_report(
     spark: SparkSession,
     tables: CrashTables,
@@ -161,7 +172,10 @@ def batch_report(
 
     def share(df: DataFrame) -> DataFrame:
         if staging_folder:
-            staged, path = stage_table(df, staging_folder)
+            try:
+                staged, path = stage_table(df, staging_folder)
+            except Exception:  # an unreadable table: each analysis that reads it reports the error itself
+                return df
             staged_paths.append(path)
             return staged
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)

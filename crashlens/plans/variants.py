@@ -57,6 +57,7 @@ def alcohol_zip_car_crashes(units: DataFrame, person: DataFrame, k: int = 5) ->
     zip_crashes = (
         person.filter(F.col("DRVR_ZIP").isNotNull())
         .select("CRASH_ID", "UNIT_NBR", "DRVR_ZIP")
+        .distinct()
         .join(unit_keys, list(schema.UNIT_KEY), "left_semi")
         .select("DRVR_ZIP", "CRASH_ID")
         .distinct()

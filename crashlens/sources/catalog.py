@@ -48,12 +48,15 @@ class TableCatalog:
         return cls(spark, sources)
 
     @classmethod
-    def from_config(cls, spark: SparkSession, config: Mapping[str, Mapping[str, str]]) -> TableCatalog:
-        """From ``{name: {"Path": ..., "Format": ...}}``, the shape of a parsed config file."""
+    def from_config(cls, spark: SparkSession, config: Mapping[str, Mapping]) -> TableCatalog:
+        """From ``{name: {"Path": ..., "Format": ..., "Options": {...}}}``, the shape of a parsed config file.
+
+        ``Options`` are reader options, such as ``{"inferSchema": "true"}``, and may be left out.
+        """
         sources = {}
         for name, spec in config.items():
             fmt = spec.get("Format", "parquet")
-            sources[name] = TableSource(spec["Path"], fmt, _default_options(fmt))
+            sources[name] = TableSource(spec["Path"], fmt, dict(spec.get("Options", {})))
         return cls(spark, sources)
 
     def load(self, name: str) -> DataFrame:
@@ -61,8 +64,9 @@ class TableCatalog:
         if name not in self.sources:
             raise KeyError(f"no table named {name!r}; known: {sorted(self.sources)}")
         src = self.sources[name]
-        df = self.spark.read.format(src.format).options(**dict(src.options)).load(src.path)
-        if src.format == "csv" and str(src.options.get("inferSchema", "false")).lower() != "true":
+        options = {**_default_options(src.format), **dict(src.options)}
+        df = self.spark.read.format(src.format).options(**options).load(src.path)
+        if src.format == "csv" and str(options.get("inferSchema", "false")).lower() != "true":
             # Text columns stay text; known key, count, number and time columns are typed by name.
             casts, _ = typed_columns(df)
             df = df.select(*casts)
