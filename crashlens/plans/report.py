@@ -26,7 +26,7 @@ from crashlens.operators import distinct_rows
 from crashlens.plans import analyses as a
 from crashlens.schema import REQUIRED_COLUMNS
 from crashlens.sources.catalog import CrashTables
-from crashlens.sources.sinks import CSV_WRITE_OPTIONS, path_exists, remove_staged, stage_table, write_single_file
+from crashlens.sources.sinks import CSV_WRITE_OPTIONS, remove_staged, stage_table, was_written, write_single_file
 from crashlens.sources.validation import require_input_columns
 
 STATUS_SCHEMA = StructType(
@@ -119,7 +119,7 @@ def _write_counted(name: str, result: DataFrame, order: list[Column], path: str,
 def _matches_written(result: DataFrame, path: str, fmt: str) -> bool:
     """Whether ``path`` already holds exactly the rows of ``result`` (any order)."""
     spark = result.sparkSession
-    if not path_exists(spark, path):
+    if not was_written(spark, path):
         return False
     if fmt == "csv":
         written = spark.read.options(**CSV_WRITE_OPTIONS).csv(path)

@@ -71,6 +71,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def was_written(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a write that was completed; one that was cut short leaves no ``_SUCCESS``."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def remove_staged(spark: SparkSession, path: str) -> None:
     """Deletes a folder written by :func:`stage_table` in this run."""
     hpath, fs = _hadoop_path(spark, path)

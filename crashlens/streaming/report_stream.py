@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from crashlens.plans.report import STATUS_SCHEMA, batch_report
 from crashlens.schema import REQUIRED_COLUMNS, column_type
 from crashlens.sources.catalog import CrashTables
-from crashlens.sources.sinks import path_exists
+from crashlens.sources.sinks import path_exists, was_written
 from crashlens.streaming.incremental import append_new_distinct_rows, file_stream
 
 # Logical role of each landed table in the report.
@@ -116,10 +116,10 @@ def refresh_report(
         for t in REPORT_TABLES
     }
     seen = {}
-    if path_exists(spark, seen_path):
+    if was_written(spark, seen_path):
         seen = {r.table_name: r.rows for r in spark.read.parquet(seen_path).collect()}
     previous = {}
-    if path_exists(spark, status_path):
+    if was_written(spark, status_path):
         previous = {r.analysis: r for r in spark.read.schema(STATUS_SCHEMA).parquet(status_path).collect()}
     grown = {t for t in REPORT_TABLES if seen.get(t) != landed_rows[t]}
     affected = [

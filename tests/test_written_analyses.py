@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from crashlens.plans.insights import (
 )
 from crashlens.plans.report import batch_report, write_analysis
 from crashlens.sources.catalog import TableCatalog, TableSource
+from crashlens.streaming.report_stream import refresh_report
 from tests.conftest import as_bag, data_dir
 
 JOBS = [
@@ -116,3 +118,17 @@ def test_outcomes_by_restraint_and_ejection(spark):
     )
     deaths = as_bag(ejection_deaths_by_body_style(units, person).collect())
     assert deaths == as_bag([("VAN", "NO", 3, 2), (None, "YES", 1, 1)])
+
+
+def test_a_refresh_recovers_from_writes_that_were_cut_short(spark, tmp_path):
+    sources = {}
+    for table in ("units", "primary_person", "charges", "damages"):
+        os.makedirs(tmp_path / "in" / table)
+        shutil.copy(os.path.join(data_dir("sf0.001"), f"{table}.parquet"), tmp_path / "in" / table)
+        sources[table] = str(tmp_path / "in" / table)
+    for folder in ("Analysis_5", "_landed_rows", "_status"):
+        os.makedirs(tmp_path / "out" / folder / "_temporary" / "0")
+    folders = [str(tmp_path / name) for name in ("landed", "checkpoints", "out")]
+    assert all(r.succeeded for r in refresh_report(spark, sources, *folders).collect())
+    states = spark.read.option("header", "true").csv(str(tmp_path / "out" / "Analysis_5"))
+    assert states.count() == report_jobs.non_female_by_state(spark, data_dir("sf0.001")).count()
