@@ -162,7 +162,7 @@ def find_benchmark_passages(documents: DataFrame, items: DataFrame, block_window
     Returns one row per input row: ``doc_id``, ``n_words``, ``hit_words`` (places of the hit words, in order) and
     ``items`` (ids of the items, as sorted strings). Words are runs of letters, digits and characters outside
     ASCII, without regard to the case of A-Z. An item of fewer than ten words is one window; NULL and empty texts
-    have no words and no windows. Items without an id still hit words. With no items, nothing is hit.
+    have no words and no windows. When several blocks are needed, rows of equal id and length become one. Items without an id still hit words. With no items, nothing is hit.
     """
     texts = documents.selectExpr("cast(doc_id as long) doc_id", "text")
     schema = "doc_id long, n_words long, hit_words array<long>, items array<string>"

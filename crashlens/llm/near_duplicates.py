@@ -213,9 +213,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that can be reached over links
     of a similarity of 0.75 or more) and ``kept`` (whether it is the document itself). Words are separated by white
     space, without regard to the case of A-Z. NULL texts and texts without words are linked with nothing. Rows
-    with the same ``doc_id`` count as one document whose texts are all compared.
+    with the same ``doc_id`` count as one document whose texts are all compared; rows without one come back with
+    the id -1.
     """
-    texts = documents.selectExpr("cast(doc_id as long) doc_id", "text")
+    texts = documents.selectExpr("coalesce(cast(doc_id as long), -1) doc_id", "text")
     schema = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, sketch binary"
     sketches = stored(texts.mapInArrow(_sketches, schema), "sketches")
     same = ["n_shingles", "set_a", "set_b"]

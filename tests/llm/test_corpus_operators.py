@@ -265,3 +265,25 @@ def test_chats_of_every_layout_are_formatted_reversibly(spark):
     assert (digest.n_turns, digest.loss_chars) == (3, 0)
     with pytest.raises(ValueError):
         chat.layout_of(spark.createDataFrame([], "a int").schema)
+
+
+def test_rows_without_ids_and_repeated_rows_are_kept(spark, tmp_path):
+    text = " ".join(f"term{i}" for i in range(80))
+    rows = [(None, text, None), (None, None, None), (4, text, "s"), (4, text, "s"), (5, text + " more", "s")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    labels = spark.createDataFrame([(None, 1), (4, 0), (4, None)], "doc_id long, quality int")
+    items = spark.createDataFrame([(None, text), (1, text)], "item_id long, text string")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(documents, str(tmp_path / "t"), file, end_id=2)
+    results = [
+        near_duplicates.near_duplicate_groups(documents),
+        repeated_passages.remove_repeated_passages(documents),
+        decontamination.find_benchmark_passages(documents, items),
+        quality_rules.judge_quality(documents, labels),
+        secret_scan.scan_secrets(documents),
+        mixing.mix_sources(documents),
+        language_model.score_texts(documents, "doc_id = 5"),
+        token_files.describe_token_files(spark, str(tmp_path / "t")),
+    ]
+    assert [len(r.collect()) for r in results] == [len(rows)] * len(results)
+    assert {r.doc_id for r in sparse_suffixes.shared_passages(documents).collect()} == {-1, 4, 5}
