@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators import distinct_rows
-from crashlens.plans import analyses, approximate, breakdowns, insights, quality, variants
+from crashlens.plans import analyses, approximate, breakdowns, case_records, insights, quality, risk, variants
 from crashlens.sources.catalog import TableCatalog, scan_named_tables
 from crashlens.sources.validation import validate_input_columns as _validate
 
@@ -283,3 +283,28 @@ def injury_severity_by_restraint(spark: SparkSession, tables_dir: str) -> DataFr
 
 def ejection_deaths_by_body_style(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.ejection_deaths_by_body_style(_units(spark, tables_dir), _person(spark, tables_dir))
+
+
+def casualty_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.casualty_tables(_units(spark, tables_dir), _person(spark, tables_dir))
+
+
+def contributing_factor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.contributing_factor_pairs(_units(spark, tables_dir))
+
+
+def fatality_odds_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.fatality_odds_ratios(_person(spark, tables_dir))
+
+
+def unit_case_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cat = _cat(spark, tables_dir)
+    return case_records.unit_case_records(
+        {
+            "vehicles": cat.load("Units"),
+            "persons": cat.load("Primary_Person"),
+            "charges": cat.load("Charges"),
+            "endorsements": cat.load("Endorse"),
+            "restrictions": cat.load("Restrict"),
+        }
+    )

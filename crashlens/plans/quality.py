@@ -85,6 +85,21 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def filled_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per column of each named table: all rows, non-NULL values and different non-NULL values."""
+    found = None
+    for name, df in tables.items():
+        part = column_profile(df).select(
+            F.lit(name).alias("table_name"),
+            "column_name",
+            F.col("total_rows").alias("row_count"),
+            (F.col("total_rows") - F.col("null_count")).alias("filled_values"),
+            "distinct_values",
+        )
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
 def plate_state_codes(units: DataFrame, units_distinct: bool = False) -> DataFrame:
     """Every plate-state code of distinct units, whether it is numeric, and its unit rows."""
     u = units if units_distinct else distinct_rows(units)

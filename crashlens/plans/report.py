@@ -14,7 +14,7 @@ so running again after a stop part-way leaves the same, complete output.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -25,7 +25,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from crashlens.operators import distinct_rows
 from crashlens.plans import analyses as a
 from crashlens.schema import REQUIRED_COLUMNS
-from crashlens.sources.catalog import CrashTables
+from crashlens.sources.catalog import CrashTables, TableCatalog
 from crashlens.sources.sinks import CSV_WRITE_OPTIONS, remove_staged, stage_table, was_written, write_single_file
 from crashlens.sources.validation import require_input_columns
 
@@ -38,6 +38,21 @@ STATUS_SCHEMA = StructType(
     ]
 )
 
+# The tables each analysis reads: CrashTables field -> logical name.
+UNITS, PERSON = {"units": "Units"}, {"person": "Primary_Person"}
+ANALYSIS_TABLES = {
+    "Analysis_1": PERSON,
+    "Analysis_2": UNITS,
+    "Analysis_3": UNITS | PERSON,
+    "Analysis_4": UNITS | PERSON,
+    "Analysis_5": PERSON,
+    "Analysis_6": UNITS,
+    "Analysis_7": UNITS | PERSON,
+    "Analysis_8": UNITS | PERSON,
+    "Analysis_9": UNITS | {"damages": "Damages"},
+    "Analysis_10": UNITS | PERSON | {"charges": "Charges"},
+}
+
 
 def _desc(c: str) -> Column:
     return F.col(c).desc_nulls_last()
@@ -143,6 +158,18 @@ def write_analysis(tables: CrashTables, name: str, path: str, fmt: str = "csv")
     return result
 
 
+def run_configured_analysis(catalog: TableCatalog, outputs: Mapping[str, Mapping[str, str]], name: str) -> DataFrame:
+    """Runs one analysis by name, reading only its tables, and replaces its configured output.
+
+    ``outputs`` maps analysis names to ``{"Path": ..., "Format": ...}``; the format is CSV when left out. An
+    unknown name raises ``KeyError``.
+    """
+    if name not in ANALYSIS_TABLES or name not in outputs:
+        raise KeyError(f"no analysis named {name!r}; configured: {sorted(set(outputs) & set(ANALYSIS_TABLES))}")
+    tables = CrashTables(**{field: catalog.load(table) for field, table in ANALYSIS_TABLES[name].items()})
+    return write_analysis(tables, name, outputs[name]["Path"], outputs[name].get("Format", "csv"))
+
+
 def batch_report(
     spark: SparkSession,
     tables: CrashTables,

@@ -11,8 +11,9 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crashlens.plans.report import write_analysis
+from crashlens.plans.report import ANALYSIS_TABLES, run_configured_analysis, write_analysis
 from crashlens.sources.catalog import TableCatalog
 
 
@@ -70,3 +71,25 @@ def insured_severe_damage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def speeding_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, "Analysis_10")
+
+
+def configured_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run each analysis alone, every second one to Parquet instead of CSV, and describe what its output holds."""
+    root = report_folder(spark)
+    outputs = {
+        name: {"Path": f"{root}/single/{name.lower()}", "Format": "csv" if number % 2 else "parquet"}
+        for number, name in enumerate(ANALYSIS_TABLES, start=1)
+    }
+    catalog = TableCatalog.from_folder(spark, tables_dir)
+    found = None
+    for name, output in outputs.items():
+        run_configured_analysis(catalog, outputs, name).unpersist()
+        written = spark.read.format(output["Format"]).option("header", "true").load(output["Path"])
+        part = written.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("analysis"),
+            F.lit(output["Format"]).alias("output_format"),
+            F.array(*[F.lit(column) for column in written.columns]).alias("column_names"),
+            "row_count",
+        )
+        found = part if found is None else found.unionByName(part)
+    return found

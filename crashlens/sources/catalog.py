@@ -88,16 +88,16 @@ class TableCatalog:
 
 @dataclass
 class CrashTables:
-    """The four tables the road-safety analyses read, each loaded once.
+    """The four tables the road-safety analyses read, each loaded once; a single analysis needs only some.
 
     ``row_oriented`` marks sources that every scan must parse in full (CSV, JSON, text), which
     the report then stages once as narrow Parquet copies.
     """
 
-    units: DataFrame
-    person: DataFrame
-    charges: DataFrame
-    damages: DataFrame
+    units: DataFrame | None = None
+    person: DataFrame | None = None
+    charges: DataFrame | None = None
+    damages: DataFrame | None = None
     row_oriented: bool = False
 
 

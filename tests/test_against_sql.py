@@ -12,6 +12,7 @@ from crashlens.plans import analyses_sql as a
 from crashlens.plans import breakdowns_sql as b
 from crashlens.plans import insights_sql as i
 from crashlens.plans import quality_sql as q
+from crashlens.plans import risk_sql as r
 from crashlens.plans import variants_sql as v
 from tests.conftest import as_bag, data_dir, duck_for
 
@@ -53,6 +54,8 @@ CASES = [
     (jobs.endorsement_speeding_charges, i.ENDORSEMENT_SPEEDING_CHARGES_SQL),
     (jobs.speeding_repeaters, i.SPEEDING_REPEATERS_SQL),
     (jobs.killed_per_thousand_units_by_plate_state, i.KILLED_PER_THOUSAND_UNITS_BY_PLATE_STATE_SQL),
+    (jobs.casualty_tables, r.CASUALTY_TABLES_SQL),
+    (jobs.contributing_factor_pairs, r.CONTRIBUTING_FACTOR_PAIRS_SQL),
     (jobs.distinct_units, q.DISTINCT_UNITS_SQL),
     (jobs.distinct_damages, q.DISTINCT_DAMAGES_SQL),
     (jobs.orphan_unit_keys, q.ORPHAN_UNIT_KEYS_SQL),
