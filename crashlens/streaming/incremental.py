@@ -4,9 +4,9 @@ Every job reads a folder of extract files as a file stream and keeps its progres
 checkpoint folder, so a restart resumes from the last committed micro-batch: no file is lost
 or read twice. Sinks are exactly-once too:
 
-* deduplicating jobs collapse copies inside each micro-batch first (map-side, so a hot row
-  never lands whole in one task), then append each new distinct row once to a Parquet file
-  sink, whose own log makes appends exactly-once;
+* deduplicating jobs collapse copies inside each micro-batch (map-side, so a hot row never
+  lands whole in one task), drop the rows that earlier batches landed and store the rest in a
+  folder of their own, by batch id;
 * aggregating jobs over one stream run in update mode; each micro-batch writes the changed
   groups with their current values into its own ``batch=<id>`` folder, replacing that folder
   when a batch is replayed after a failure. The current result is the latest value of every
@@ -17,8 +17,7 @@ or read twice. Sinks are exactly-once too:
 
 Jobs run with ``trigger(availableNow=True)``: each call processes every file present, then
 returns. Scheduling the call keeps results current; ``processingTime`` triggers work the same
-way for an always-on deployment. The deduplication state holds every distinct row seen; for large
-inputs run the session with the RocksDB state store provider.
+way for an always-on deployment.
 """
 
 from __future__ import annotations
@@ -58,28 +57,33 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def append_new_distinct_rows(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def append_new_distinct_rows(stream: DataFrame, sink: str, checkpoint: str, keys: Sequence[str] = schema.UNIT_KEY) -> None:
     """Appends each row the first time a row equal to it in every column arrives.
 
-    A streaming deduplication shuffles raw rows to its state, with no map-side combine, so a
-    row copied into a third of a micro-batch would land in one task. Copies are therefore first
-    collapsed inside each micro-batch by an ordinary two-phase ``distinct`` and stored per
-    batch id (replaced when a batch is replayed); a second stream then deduplicates those
-    collapsed batches against its state and appends the new rows to ``sink``. Both keep their
-    progress under ``checkpoint``.
+    Each micro-batch is reduced to its distinct rows, compared with the rows that earlier batches landed under the
+    same ``keys``, and stored by batch id. No row is held in streaming state, and a batch that is replayed after a
+    failure sees the same earlier batches and replaces its own folder.
     """
-    spark = stream.sparkSession
-    collapsed = f"{checkpoint}/collapsed-batches"
+    row = F.struct(*[F.col(c) for c in stream.columns])
 
-    def collapse(batch: DataFrame, batch_id: int) -> None:
-        distinct_rows(batch).write.mode("overwrite").parquet(f"{collapsed}/batch={batch_id}")
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = distinct_rows(batch)
+        wanted = rows.select(*[F.col(k).alias(f"_wanted_{k}") for k in keys]).distinct()
+        same_key = [F.col(k).eqNullSafe(F.col(f"_wanted_{k}")) for k in keys]
+        earlier = _landed(batch.sparkSession, sink, stream.schema).where(F.col("batch") < batch_id)
+        seen = earlier.join(wanted, same_key, "left_semi").select(row.alias("_seen"))
+        new = rows.select(row.alias("_row")).join(seen, F.col("_row") == F.col("_seen"), "left_anti")
+        new.select("_row.*").write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    _run(stream.writeStream.foreachBatch(collapse), f"{checkpoint}/collapse")
-    if not path_exists(spark, collapsed):
-        return
-    rows = spark.readStream.schema(stream.schema).parquet(collapsed).drop("batch")
-    writer = rows.dropDuplicates().writeStream.format("parquet").outputMode("append").option("path", sink)
-    _run(writer, f"{checkpoint}/deduplicate")
+    _run(stream.writeStream.foreachBatch(land), checkpoint)
+
+
+def _landed(spark: SparkSession, sink: str, schema_: StructType) -> DataFrame:
+    """The rows stored by batch id, with the id as column ``batch``; no rows before the first batch."""
+    with_batch = StructType([*schema_.fields]).add("batch", "long")
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], with_batch)
+    return spark.read.schema(with_batch).parquet(sink)
 
 
 def write_updates(aggregated: DataFrame, sink: str, checkpoint: str) -> None:
@@ -124,10 +128,8 @@ def latest_values(spark: SparkSession, sink: str, keys: Sequence[str], values: S
 
 
 def read_sink(spark: SparkSession, sink: str, schema_: StructType) -> DataFrame:
-    """The rows committed to a file sink, or no rows before its first commit."""
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], schema_)
-    return spark.read.schema(schema_).parquet(sink)
+    """The distinct rows landed so far, or no rows before the first batch."""
+    return _landed(spark, sink, schema_).drop("batch")
 
 
 def two_wheeler_count_stream(spark: SparkSession, units_folder: str, sink: str, checkpoint: str,

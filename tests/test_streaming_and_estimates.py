@@ -46,6 +46,19 @@ def test_distinct_and_two_wheelers_across_restarts(spark, root):
     assert inc.distinct_units_stream(spark, src, f"{root}/distinct", f"{root}/ck1").count() == units.distinct().count()
 
 
+def test_distinct_rows_after_a_stop_before_the_commit(spark, root):
+    rows = [(1, 1, None), (1, 1, None), (1, 1, "a"), (None, 2, "b")]
+    source, sink, checkpoint = f"{root}/units", f"{root}/distinct", f"{root}/ck"
+    for _ in range(2):
+        spark.createDataFrame(rows, "CRASH_ID bigint, UNIT_NBR int, VIN string").write.mode("append").parquet(source)
+        inc.distinct_units_stream(spark, source, sink, checkpoint)
+        rows = [*rows, (1, 1, "c")]
+    for name in ("1", ".1.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")
+    found = inc.distinct_units_stream(spark, source, sink, checkpoint)
+    assert as_bag(found.collect()) == as_bag([(1, 1, None), (1, 1, "a"), (None, 2, "b"), (1, 1, "c")])
+
+
 def test_person_streams_match_batch(spark, root):
     t = _tables(spark, "sf0.01")
     src = f"{root}/person"
