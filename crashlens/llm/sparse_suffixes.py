@@ -90,13 +90,29 @@ def _contexts(least: int) -> Callable:
     return contexts
 
 
-def _common(w: Words, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _hashed_words(table: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text's words begin and end among all words, and a fingerprint of every word.
+
+    Scanning takes many times the room of a text, so texts are scanned some at a time.
+    """
+    counts, hashes = [[0]], []
+    for batch in table.select([column]).to_batches():
+        for part in slices(batch, column):
+            w = scan(part.column(column))
+            counts.append(w.counts)
+            hashes.append(w.hashes)
+    return np.cumsum(np.concatenate(counts)), np.concatenate(hashes)
+
+
+def _common(words: tuple[np.ndarray, np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Number of first words that the texts ``a`` and ``b`` have in common, pair by pair."""
-    most = np.minimum(w.counts[a], w.counts[b])
+    first, hashes = words
+    counts = np.diff(first)
+    most = np.minimum(counts[a], counts[b])
     same, alive = np.zeros(len(a), np.int64), np.arange(len(a))
     for i in range(int(most.max(initial=0))):
         alive = alive[most[alive] > i]
-        alive = alive[w.hashes[w.first[a[alive]] + i] == w.hashes[w.first[b[alive]] + i]]
+        alive = alive[hashes[first[a[alive]] + i] == hashes[first[b[alive]] + i]]
         same[alive] += 1
     return same
 
@@ -108,7 +124,7 @@ def _neighbours(least: int) -> Callable:
             if continued:
                 table = pa.concat_tables([last, table]).combine_chunks()
             last = table.slice(table.num_rows - 1)
-            right, left = (scan(table[c].combine_chunks()) for c in ("right", "left"))
+            right, left = (_hashed_words(table, c) for c in ("right", "left"))
             keys, docs, places = (table[c].to_numpy() for c in ("key", "doc_id", "place"))
             found = []
             for first, second in (("right", "left"), ("left", "right")):
