@@ -4,7 +4,8 @@ Only suffixes that begin at minimisers are kept: of every stretch of a text as l
 passage, the run of words with the lowest fingerprint. The choice depends on the words alone, so a
 shared passage has the same minimisers wherever it stands. Suffixes whose first words occur once are
 dropped. The others are sorted with the words that follow, and with those before them, and neighbours
-in either order are compared and extended to the right and left.
+in either order are compared and extended to the right and left. Stretches that no neighbour shares are
+looked up by fingerprint.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.groups import whole_groups
-from crashlens.llm.words import Words, scan, slices
+from crashlens.llm.words import Words, mixed, scan, slices
 
 LEAST_WORDS = 50
 RUN = 10
@@ -70,22 +71,27 @@ def _suffix_starts(least: int) -> Callable:
 
 
 def _contexts(least: int) -> Callable:
-    """The words after each kept suffix start, and those before it in backward order."""
+    """The words after each kept suffix start, and those before it in backward order.
+
+    Starts of a batch with the same words on both sides are one row: a line that is repeated over and over
+    has the same surroundings at nearly all of its starts.
+    """
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows: dict[tuple[int, bytes, bytes], list[tuple[int, int]]] = {}
             for doc, text, starts in zip(*(batch.column(c) for c in ("doc_id", "text", "starts")), strict=True):
                 words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
                 doc = doc.as_py()
                 for start in starts.as_py():
                     p = start["place"]
                     if p < len(words):
-                        before = words[max(0, p - least + RUN) : p][::-1]
-                        rows.append((start["key"], doc, p, b" ".join(words[p : p + least]), b" ".join(before)))
-            kinds = {"key": pa.int64(), "doc_id": pa.int64(), "place": pa.int64(), "right": pa.binary(), "left": pa.binary()}
-            columns = [pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds.values())]
-            yield pa.RecordBatch.from_arrays(columns, list(kinds))
+                        right, left = words[p : p + least], words[max(0, p - least + RUN) : p][::-1]
+                        rows.setdefault((start["key"], b" ".join(right), b" ".join(left)), []).append((doc, p))
+            places = [sorted(found) for found in rows.values()]
+            columns = [pa.array([row[i] for row in rows], k) for i, k in enumerate((pa.int64(), pa.binary(), pa.binary()))]
+            columns += [pa.array([[place[i] for place in found] for found in places], pa.list_(pa.int64())) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "right", "left", "docs", "places"])
 
     return contexts
 
@@ -117,7 +123,26 @@ def _common(words: tuple[np.ndarray, np.ndarray], a: np.ndarray, b: np.ndarray)
     return same
 
 
+def _prefixes(words: tuple[np.ndarray, np.ndarray], most: int) -> np.ndarray:
+    """Fingerprints of the first 0, 1, ... ``most`` words of each text; 0 where a text has fewer."""
+    first, hashes = words
+    counts = np.diff(first)
+    out = np.zeros((most + 1, len(counts)), np.uint64)
+    out[0] = 1
+    for i in range(most):
+        longer = np.flatnonzero(counts > i)
+        out[i + 1, longer] = mixed(out[i, longer] + hashes[first[longer] + i])
+    return out
+
+
 def _neighbours(least: int) -> Callable:
+    """Spans of at least ``least`` words around suffix starts that stand elsewhere too.
+
+    The best partner to the right and the best to the left stand beside a start in the two orders. A third one may
+    share less on each side and yet enough in all; where no neighbour covers a stretch of ``least`` words around a
+    start, that stretch is looked up by its fingerprint.
+    """
+
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for table, _, continued in whole_groups(batches, "key", GROUP_ROWS):
@@ -125,18 +150,53 @@ def _neighbours(least: int) -> Callable:
                 table = pa.concat_tables([last, table]).combine_chunks()
             last = table.slice(table.num_rows - 1)
             right, left = (_hashed_words(table, c) for c in ("right", "left"))
-            keys, docs, places = (table[c].to_numpy() for c in ("key", "doc_id", "place"))
+            keys = table["key"].to_numpy()
+            sizes = pc.list_value_length(table["docs"]).to_numpy().astype(np.int64)
+            docs, places = (pc.list_flatten(table[c]).to_numpy() for c in ("docs", "places"))
+            begins = np.cumsum(sizes) - sizes
+            lowest = docs[begins]
             found = []
+
+            def add(rows: np.ndarray, before: np.ndarray, after: np.ndarray, others: np.ndarray) -> None:
+                """Spans around every place of the rows, each beside the document ``others``."""
+                times = sizes[rows]
+                at = np.arange(int(times.sum())) + np.repeat(begins[rows] - np.cumsum(times) + times, times)
+                before, after, others = (np.repeat(x, times) for x in (before, after, others))
+                found.append((docs[at], places[at] - before, places[at] + after, others))
+
+            # words that a start is known to share with one partner: after it, and before it
+            known = []
+
+            def note(rows: np.ndarray, before: np.ndarray, after: np.ndarray, others: np.ndarray) -> None:
+                add(rows, before, after, others)
+                reach = np.full((2, len(keys)), -1, np.int64)
+                reach[:, rows] = after, before
+                known.append(reach)
+
+            n_after, n_before = np.diff(right[0]), np.diff(left[0])
+            several = np.flatnonzero((sizes > 1) & (n_after + n_before >= least))
+            note(several, n_before[several], n_after[several], lowest[several])
             for first, second in (("right", "left"), ("left", "right")):
-                order = pc.sort_indices(table, [(c, "ascending") for c in ("key", first, second, "doc_id")]).to_numpy()
+                order = pc.sort_indices(table, [(c, "ascending") for c in ("key", first, second)]).to_numpy()
                 order = order.astype(np.int64)
                 a, b = order[:-1], order[1:]
                 a, b = a[keys[a] == keys[b]], b[keys[a] == keys[b]]
                 after, before = _common(right, a, b), _common(left, a, b)
                 long = after + before >= least
                 a, b, after, before = a[long], b[long], after[long], before[long]
+                note(a, before, after, lowest[b])
+                note(b, before, after, lowest[a])
+            rights, lefts = _prefixes(right, least), _prefixes(left, least - RUN)
+            for n in range(RUN + 1, least):
+                fits = np.flatnonzero((n_after >= n) & (n_before >= least - n))
+                stretch = mixed(rights[n, fits] ^ mixed(lefts[least - n, fits]))
+                order = np.argsort(stretch)
+                same = stretch[order][1:] == stretch[order][:-1]
+                a, b = fits[order[:-1][same]], fits[order[1:][same]]
+                covered = np.logical_or.reduce([(after >= n) & (before >= least - n) for after, before in known])
                 for x, y in ((a, b), (b, a)):
-                    found.append((docs[x], places[x] - before, places[x] + after, docs[y]))
+                    x, y = x[~covered[x]], y[~covered[x]]
+                    add(x, np.full(len(x), least - n), np.full(len(x), n), lowest[y])
             columns = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*found, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "other_id"])
 
@@ -156,7 +216,7 @@ def shared_passages(documents: DataFrame, least: int = LEAST_WORDS) -> DataFrame
     repeated = starts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     kept = starts.join(repeated, "key").groupBy("doc_id").agg(F.collect_set(F.struct("key", "place")).alias("starts"))
     suffixes = texts.join(kept, "doc_id").mapInArrow(
-        _contexts(least), "key long, doc_id long, place long, right binary, left binary"
+        _contexts(least), "key long, right binary, left binary, docs array<long>, places array<long>"
     )
     suffixes = suffixes.repartition("key").sortWithinPartitions("key", "right")
     found = suffixes.mapInArrow(_neighbours(least), "doc_id long, start long, end long, other_id long")

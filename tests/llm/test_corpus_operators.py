@@ -106,18 +106,36 @@ def test_repeated_passages_are_removed_after_their_first_place(documents, texts,
     assert {r.doc_id: (r.n_words, r.kept_text) for r in left} == want
 
 
-def test_shared_passages_cover_every_repeated_window(documents, texts, nothing):
+def repeated_places(texts):
+    """Every word place inside a window of 50 words that occurs twice or more."""
     places = defaultdict(set)
     for i, t in texts.items():
         w = (t or "").split()
         for k in range(len(w) - 49):
             places[tuple(w[k : k + 50])].add((i, k))
-    want = {(i, x) for found in places.values() if len(found) > 1 for i, k in found for x in range(k, k + 50)}
+    return {(i, x) for found in places.values() if len(found) > 1 for i, k in found for x in range(k, k + 50)}
+
+
+def test_shared_passages_cover_every_repeated_window(documents, texts, nothing):
     rows = sparse_suffixes.shared_passages(documents).collect()
-    assert {(r.doc_id, x) for r in rows for x in range(r.start, r.end)} == want
+    assert {(r.doc_id, x) for r in rows for x in range(r.start, r.end)} == repeated_places(texts)
     assert sparse_suffixes.shared_passages(nothing).count() == 0
 
 
+def test_shared_passages_of_many_partly_equal_texts(spark):
+    """Pieces of one text that overlap by chance, and two words said over and over."""
+    rng = np.random.default_rng(3)
+    base = [f"b{i}" for i in range(100)]
+    texts = {}
+    for i in range(300):
+        before, after = rng.integers(5, 46, 2)
+        around = [f"x{i}y{k}" for k in range(40)]
+        texts[i] = " ".join([*around[:20], *base[50 - before : 50 + after], *around[20:]])
+    texts |= {300: "again " + "and again " * 400 + "end", 301: "now and again " + "and again " * 30}
+    rows = sparse_suffixes.shared_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {(r.doc_id, x) for r in rows.collect() for x in range(r.start, r.end)} == repeated_places(texts)
+
+
 def test_benchmark_passages_in_one_pass_and_in_blocks(spark, documents, texts, nothing):
     items = {"7": (texts[5] or "")[:300].upper(), "12": "ONE, two!", "x": None, "9": texts[40]}
     table = spark.createDataFrame(list(items.items()), "item_id string, text string")
