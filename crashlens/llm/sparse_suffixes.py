@@ -58,14 +58,22 @@ def minimisers(w: Words, least: int = LEAST_WORDS, run: int = RUN) -> tuple[np.n
 
 
 def _suffix_starts(least: int) -> Callable:
+    """One row for each text and fingerprint, with all its places: a line may be repeated thousands of times."""
+
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 w = scan(part.column("text"))
                 at, keys = minimisers(w, least)
+                order = np.lexsort((at, keys, w.text_of_word()[at]))
+                at, keys = at[order], keys[order]
                 text = w.text_of_word()[at]
-                columns = [keys.view(np.int64), part.column("doc_id").to_numpy()[text], at - w.first[text]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "doc_id", "place"])
+                new = np.ones(len(at), bool)
+                new[1:] = (text[1:] != text[:-1]) | (keys[1:] != keys[:-1])
+                first = np.flatnonzero(new)
+                places = pa.ListArray.from_arrays(pa.array(np.append(first, len(at)), pa.int32()), pa.array(at - w.first[text]))
+                columns = [pa.array(keys[first].view(np.int64)), pa.array(part.column("doc_id").to_numpy()[text[first]]), places]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "places"])
 
     return starts
 
@@ -83,11 +91,10 @@ def _contexts(least: int) -> Callable:
             for doc, text, starts in zip(*(batch.column(c) for c in ("doc_id", "text", "starts")), strict=True):
                 words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
                 doc = doc.as_py()
-                for start in starts.as_py():
-                    p = start["place"]
+                for key, p in ((start["key"], p) for start in starts.as_py() for p in start["places"]):
                     if p < len(words):
                         right, left = words[p : p + least], words[max(0, p - least + RUN) : p][::-1]
-                        rows.setdefault((start["key"], b" ".join(right), b" ".join(left)), []).append((doc, p))
+                        rows.setdefault((key, b" ".join(right), b" ".join(left)), []).append((doc, p))
             places = [sorted(found) for found in rows.values()]
             columns = [pa.array([row[i] for row in rows], k) for i, k in enumerate((pa.int64(), pa.binary(), pa.binary()))]
             columns += [pa.array([[place[i] for place in found] for found in places], pa.list_(pa.int64())) for i in (0, 1)]
@@ -212,9 +219,9 @@ def shared_passages(documents: DataFrame, least: int = LEAST_WORDS) -> DataFrame
     NULL or short texts, have no rows. Rows without a ``doc_id`` count as one document with the id -1.
     """
     texts = documents.selectExpr("coalesce(cast(doc_id as long), -1) doc_id", "text")
-    starts = texts.mapInArrow(_suffix_starts(least), "key long, doc_id long, place long")
-    repeated = starts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    kept = starts.join(repeated, "key").groupBy("doc_id").agg(F.collect_set(F.struct("key", "place")).alias("starts"))
+    starts = texts.mapInArrow(_suffix_starts(least), "key long, doc_id long, places array<long>")
+    repeated = starts.groupBy("key").agg(F.sum(F.size("places")).alias("n")).where("n > 1").select("key")
+    kept = starts.join(repeated, "key").groupBy("doc_id").agg(F.collect_set(F.struct("key", "places")).alias("starts"))
     suffixes = texts.join(kept, "doc_id").mapInArrow(
         _contexts(least), "key long, right binary, left binary, docs array<long>, places array<long>"
     )
