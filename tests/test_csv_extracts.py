@@ -11,6 +11,7 @@ from crashlens.plans.report import run_configured_analysis
 from crashlens.sources.catalog import TableCatalog
 from crashlens.sources.inference import infer_extract_types
 from crashlens.streaming.csv_landing import land_csv_extract
+from crashlens.streaming.incremental import distinct_units_stream
 from tests.conftest import as_bag
 from tests.fixture_tables import fixture_tables
 
@@ -38,6 +39,17 @@ def test_files_are_landed_once_by_their_own_header(spark, tmp_path):
         assert as_bag(landed.select("CRASH_ID", "CHARGE", "PRSN_DEATH_TIME").collect()) == rows
 
 
+def test_streams_run_on_landed_extracts(spark, tmp_path):
+    source, table = tmp_path / "in", str(tmp_path / "table")
+    for name, text in (("a.csv", "CRASH_ID,UNIT_NBR,VIN\n1,1,007\n1,1,007\n"), ("b.csv", "VIN,UNIT_NBR,CRASH_ID\n007,1,1\n,2,1\n")):
+        write(source, name, text)
+        landed = land_csv_extract(spark, str(source), table, str(tmp_path / "landing"))
+        units = distinct_units_stream(
+            spark, f"{table}/*", str(tmp_path / "units"), str(tmp_path / "progress"), source_schema=landed.schema
+        )
+    assert as_bag(units.select("CRASH_ID", "UNIT_NBR", "VIN").collect()) == [(1, 1, "007"), (1, 2, None)]
+
+
 def test_a_batch_cut_short_is_written_again(spark, tmp_path):
     source, table, checkpoint = tmp_path / "in", tmp_path / "table", tmp_path / "checkpoint"
     write(source, "a.csv", "CRASH_ID\n1\n")
