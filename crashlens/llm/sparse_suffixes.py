@@ -5,7 +5,8 @@ passage, the run of words with the lowest fingerprint. The choice depends on the
 shared passage has the same minimisers wherever it stands. Suffixes whose first words occur once are
 dropped. The others are sorted with the words that follow, and with those before them, and neighbours
 in either order are compared and extended to the right and left. Stretches that no neighbour shares are
-looked up by fingerprint.
+looked up by fingerprint. Around first words that are too frequent to be sorted together, every stretch
+is looked up by fingerprint, wherever its copies stand.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from crashlens.llm.words import Words, mixed, scan, slices
 
 LEAST_WORDS = 50
 RUN = 10
-#: Suffixes with the same first words that are sorted at a time; of more, each part begins with the end of the last.
+#: Suffixes with the same first words that are sorted together; around more, equal stretches are brought together.
 GROUP_ROWS = 50_000
 
 
@@ -37,20 +38,27 @@ def _slide(values: np.ndarray, width: int, best: Callable) -> np.ndarray:
     return values
 
 
-def minimisers(w: Words, least: int = LEAST_WORDS, run: int = RUN) -> tuple[np.ndarray, np.ndarray]:
-    """First word and fingerprint of the runs that are lowest in some stretch of ``least`` words of a text."""
+def _lowest_runs(w: Words, least: int, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprint of the run at each word, and the lowest one in the stretch of ``least`` words from there.
+
+    Runs and stretches that leave their text count for nothing.
+    """
     n = len(w.starts)
-    if n < least:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    width = least - run + 1
     at, found = w.windows(run)
     runs = np.zeros(n, np.uint64)
     runs[at] = found
-    lowest = _slide(runs[: n - run + 1], width, np.minimum)
-    # a stretch that leaves its text counts for nothing
+    lowest = _slide(runs[: n - run + 1], least - run + 1, np.minimum)
     inside = np.zeros(len(lowest), bool)
     inside[w.windows(least)[0]] = True
-    lowest = np.where(inside, lowest, 0)
+    return runs, np.where(inside, lowest, 0)
+
+
+def minimisers(w: Words, least: int = LEAST_WORDS, run: int = RUN) -> tuple[np.ndarray, np.ndarray]:
+    """First word and fingerprint of the runs that are lowest in some stretch of ``least`` words of a text."""
+    if len(w.starts) < least:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    width = least - run + 1
+    runs, lowest = _lowest_runs(w, least, run)
     edge = np.zeros(width - 1, np.uint64)
     highest = _slide(np.concatenate([edge, lowest, edge]), width, np.maximum)
     chosen = np.flatnonzero((highest == runs[: len(highest)]) & (highest > 0))
@@ -78,27 +86,73 @@ def _suffix_starts(least: int) -> Callable:
     return starts
 
 
+def _lists(bounds: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int64()))
+
+
+def _stretches(part: pa.RecordBatch, frequent: np.ndarray, least: int) -> pa.RecordBatch | None:
+    """Every stretch of ``least`` words whose lowest run is a ``frequent`` one: a row for each, with all its spans.
+
+    A stretch that overlaps itself in a text, as in words said over and over, has one span there.
+    """
+    w = scan(part.column("text"))
+    if len(w.starts) < least:
+        return None
+    at, found = w.windows(least)
+    chosen = np.isin(_lowest_runs(w, least, RUN)[1][at], frequent)
+    at, found = at[chosen], found[chosen]
+    text = w.text_of_word()[at]
+    docs = part.column("doc_id").to_numpy()[text]
+    order = np.lexsort((at, docs, found))
+    at, found, text, docs = at[order], found[order], text[order], docs[order]
+    new = np.ones(len(at), bool)
+    new[1:] = (found[1:] != found[:-1]) | (text[1:] != text[:-1]) | (np.diff(at) > least)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(at))[: len(first)] - 1
+    places = at - w.first[text]
+    keys, begins = np.unique(found[first], return_index=True)
+    bounds = np.append(begins, len(first))
+    spans = [_lists(bounds, x) for x in (docs[first], places[first], places[last] + least)]
+    no_words = pa.array([b""] * len(keys), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), no_words, no_words, *spans], _CONTEXT)
+
+
+_CONTEXT = ["key", "right", "left", "docs", "places", "ends"]
+
+
 def _contexts(least: int) -> Callable:
     """The words after each kept suffix start, and those before it in backward order.
 
     Starts of a batch with the same words on both sides are one row: a line that is repeated over and over
-    has the same surroundings at nearly all of its starts.
+    has the same surroundings at nearly all of its starts. First words without places are too frequent for that:
+    the stretches around them are rows of their own, which have ``ends``.
     """
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: dict[tuple[int, bytes, bytes], list[tuple[int, int]]] = {}
-            for doc, text, starts in zip(*(batch.column(c) for c in ("doc_id", "text", "starts")), strict=True):
+            frequent, having = set(), []
+            for i, (doc, text, starts) in enumerate(zip(*(batch.column(c) for c in ("doc_id", "text", "starts")), strict=True)):
                 words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
-                doc = doc.as_py()
-                for key, p in ((start["key"], p) for start in starts.as_py() for p in start["places"]):
+                doc, starts = doc.as_py(), starts.as_py()
+                many = [start["key"] for start in starts if start["places"] is None]
+                if many:
+                    frequent.update(many)
+                    having.append(i)
+                for key, p in ((start["key"], p) for start in starts for p in start["places"] or ()):
                     if p < len(words):
                         right, left = words[p : p + least], words[max(0, p - least + RUN) : p][::-1]
                         rows.setdefault((key, b" ".join(right), b" ".join(left)), []).append((doc, p))
             places = [sorted(found) for found in rows.values()]
             columns = [pa.array([row[i] for row in rows], k) for i, k in enumerate((pa.int64(), pa.binary(), pa.binary()))]
             columns += [pa.array([[place[i] for place in found] for found in places], pa.list_(pa.int64())) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "right", "left", "docs", "places"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(rows), pa.list_(pa.int64()))], _CONTEXT)
+            if having:
+                keys = np.array(sorted(frequent), np.int64).view(np.uint64)
+                for part in slices(batch.select(["doc_id", "text"]).take(pa.array(having))):
+                    found = _stretches(part, keys, least)
+                    if found is not None:
+                        yield found
 
     return contexts
 
@@ -142,6 +196,21 @@ def _prefixes(words: tuple[np.ndarray, np.ndarray], most: int) -> np.ndarray:
     return out
 
 
+def _repeated_stretches(table: pa.Table, least: int) -> pa.RecordBatch:
+    """Spans of the stretches that stand in several places; equal ones follow each other."""
+    keys = table["key"].to_numpy()
+    sizes = pc.list_value_length(table["docs"]).to_numpy().astype(np.int64)
+    docs, starts, ends = (pc.list_flatten(table[c]).to_numpy() for c in ("docs", "places", "ends"))
+    begins = np.cumsum(sizes) - sizes
+    several = np.flatnonzero((sizes > 1) | (ends[begins] - starts[begins] > least))
+    same = np.flatnonzero(keys[1:] == keys[:-1])
+    rows, beside = np.concatenate([several, same, same + 1]), np.concatenate([several, same + 1, same])
+    times = sizes[rows]
+    at = np.arange(int(times.sum())) + np.repeat(begins[rows] - np.cumsum(times) + times, times)
+    columns = [pa.array(x, pa.int64()) for x in (docs[at], starts[at], ends[at], np.repeat(docs[begins[beside]], times))]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "other_id"])
+
+
 def _neighbours(least: int) -> Callable:
     """Spans of at least ``least`` words around suffix starts that stand elsewhere too.
 
@@ -156,6 +225,12 @@ def _neighbours(least: int) -> Callable:
             if continued:
                 table = pa.concat_tables([last, table]).combine_chunks()
             last = table.slice(table.num_rows - 1)
+            by_stretch = pc.is_valid(table["ends"])
+            if pc.any(by_stretch).as_py():
+                yield _repeated_stretches(table.filter(by_stretch).combine_chunks(), least)
+                table = table.filter(pc.invert(by_stretch)).combine_chunks()
+                if not table.num_rows:
+                    continue
             right, left = (_hashed_words(table, c) for c in ("right", "left"))
             keys = table["key"].to_numpy()
             sizes = pc.list_value_length(table["docs"]).to_numpy().astype(np.int64)
@@ -220,10 +295,11 @@ def shared_passages(documents: DataFrame, least: int = LEAST_WORDS) -> DataFrame
     """
     texts = documents.selectExpr("coalesce(cast(doc_id as long), -1) doc_id", "text")
     starts = texts.mapInArrow(_suffix_starts(least), "key long, doc_id long, places array<long>")
-    repeated = starts.groupBy("key").agg(F.sum(F.size("places")).alias("n")).where("n > 1").select("key")
-    kept = starts.join(repeated, "key").groupBy("doc_id").agg(F.collect_set(F.struct("key", "places")).alias("starts"))
+    repeated = starts.groupBy("key").agg(F.sum(F.size("places")).alias("n")).where("n > 1")
+    places = F.when(F.col("n") <= GROUP_ROWS, F.col("places")).alias("places")
+    kept = starts.join(repeated, "key").groupBy("doc_id").agg(F.collect_set(F.struct("key", places)).alias("starts"))
     suffixes = texts.join(kept, "doc_id").mapInArrow(
-        _contexts(least), "key long, right binary, left binary, docs array<long>, places array<long>"
+        _contexts(least), "key long, right binary, left binary, docs array<long>, places array<long>, ends array<long>"
     )
     suffixes = suffixes.repartition("key").sortWithinPartitions("key", "right")
     found = suffixes.mapInArrow(_neighbours(least), "doc_id long, start long, end long, other_id long")

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from crashlens.llm import (
     sparse_suffixes,
     token_files,
 )
+from crashlens.llm.words import scan
 
 SCHEMA = "doc_id long, text string, source string, size string, copies int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -136,6 +138,26 @@ def test_shared_passages_of_many_partly_equal_texts(spark):
     assert {(r.doc_id, x) for r in rows.collect() for x in range(r.start, r.end)} == repeated_places(texts)
 
 
+def test_stretches_around_frequent_words_are_all_compared(spark, documents, texts, monkeypatch):
+    monkeypatch.setattr(sparse_suffixes, "GROUP_ROWS", 2)
+    rows = sparse_suffixes.shared_passages(documents).collect()
+    assert {(r.doc_id, x) for r in rows for x in range(r.start, r.end)} == repeated_places(texts)
+
+
+def test_passage_before_a_very_frequent_line_is_found(spark):
+    """70,000 texts hold one line; two of them share the words before it and go on differently."""
+    rng = np.random.default_rng(6)
+    names = np.array([f"{a}{b}" for a in "bcdfghklmnprst" for b in "aeiou"])
+    lines = [" ".join(x) for x in names[rng.integers(0, len(names), (100_000, 10))]]
+    line = lines[int(np.argmin(scan(pa.array(lines)).whole()))]
+    before = [" ".join(x) for x in names[rng.integers(0, len(names), (70_000, 40))]]
+    before[1] = before[0]
+    after = ["aaa", "zzz", *names[rng.integers(0, len(names), 69_998)]]
+    rows = [(i, f"{a} {line} {b}") for i, (a, b) in enumerate(zip(before, after, strict=True))]
+    found = sparse_suffixes.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r)[:3] for r in found) == [(0, 0, 50), (1, 0, 50)]
+
+
 def test_benchmark_passages_in_one_pass_and_in_blocks(spark, documents, texts, nothing):
     items = {"7": (texts[5] or "")[:300].upper(), "12": "ONE, two!", "x": None, "9": texts[40]}
     table = spark.createDataFrame(list(items.items()), "item_id string, text string")
