@@ -6,7 +6,9 @@ similarity of 0.75 agree in 48 coordinates on average, and in 33 or more but for
 100,000. Agreement in 33 can only be where
 
 - both sets have 33 values that others share at all: most documents end here;
-- they share one of their rarest values, less 32: only this prefix is posted.
+- they share one of their rarest values, less 32: only this prefix is posted;
+- they share both values of one of the 32 pairs of coordinates, as no more than 31 values differ. Sets with
+  a very frequent value in their prefix are posted under such pairs instead of it.
 
 Inside a posting list, agreeing sets are joined by a search that drops each set once it is reached, so
 a group of thousands costs no more pairs than it has members. The groups found are candidates. Their
@@ -32,8 +34,9 @@ COORDINATES = 64
 LEAST_AGREEING = 33
 SIMILARITY = 0.75
 
-#: Members of a posting list, and shingles of a candidate group, that are compared at a time.
+#: Values of more sets than this are replaced by pairs of values in postings.
 LIST_MEMBERS = 4096
+#: Shingles of a candidate group that are compared at a time.
 BLOCK_SHINGLES = 2_000_000
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -108,21 +111,16 @@ def _links(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the agreeing members of each posting list; parts of an overlong list are simply joined."""
-    before = None
-    for table, bounds, continued in whole_groups(batches, "key", LIST_MEMBERS):
+    """Join the agreeing members of each posting list."""
+    for table, bounds, _ in whole_groups(batches, "key"):
         docs = table["doc_id"].to_numpy()
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
         a, b = [], []
-        if continued:
-            a.append(np.array([before]))
-            b.append(docs[:1])
         for lo, hi in zip(bounds.tolist(), bounds[1:].tolist(), strict=False):
             own, ids = sketches[lo:hi], docs[lo:hi]
             for one, found in _reach(hi - lo, lambda x, others, s=own: _agreeing(s, x, others)):
                 a.append(np.full(len(found), ids[one]))
                 b.append(ids[found])
-        before = docs[bounds[-2]]
         yield _links(a, b)
 
 
@@ -169,21 +167,31 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _posted(sets: DataFrame) -> DataFrame:
-    """Posting rows ``key``, ``doc_id``, ``sketch``: each set under the prefix of its rarest shared values."""
-    shared = (
-        sets.select("doc_id", F.explode("keys").alias("key"))
-        .groupBy("key")
-        .agg(F.count("*").alias("n"), F.min("doc_id").alias("one"))
-        .where("n > 1")
-    )
-    postings = sets.select("doc_id", F.explode("keys").alias("key")).join(shared.select("key", "n"), "key")
+    """Posting rows ``key``, ``doc_id``, ``sketch``: each set under the prefix of its rarest shared values.
+
+    If the prefix has values of over ``LIST_MEMBERS`` sets, the set's pairs of shared values stand for them.
+    """
+    values = sets.select("doc_id", F.posexplode("keys").alias("place", "key"))
+    shared = values.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    pair = "by_place[i].place % 2 = 0 AND by_place[i + 1].place = by_place[i].place + 1"
+    pairs = f"""transform(
+        filter(sequence(0, size(by_place) - 2), i -> {pair}), i -> xxhash64(by_place[i].key, by_place[i + 1].key)
+    )"""
+    rare = f"transform(filter(prefix, x -> x.n <= {LIST_MEMBERS}), x -> x.key)"
     return (
-        postings.groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("rarest"))
+        values.join(shared, "key")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "key", "place"))).alias("rarest"))
         .where(F.size("rarest") >= LEAST_AGREEING)
-        .select("doc_id", F.expr(f"slice(rarest, 1, size(rarest) - {LEAST_AGREEING - 1})").alias("rarest"))
+        .selectExpr(
+            "doc_id",
+            f"slice(rarest, 1, size(rarest) - {LEAST_AGREEING - 1}) prefix",
+            "array_sort(transform(rarest, x -> struct(x.place, x.key))) by_place",
+        )
+        .selectExpr("doc_id", f"IF(size({rare}) = size(prefix), {rare}, concat({rare}, {pairs})) posted")
         .join(sets.select("doc_id", "sketch"), "doc_id")
-        .select(F.explode("rarest.key").alias("key"), "doc_id", "sketch")
+        # never empty; a plain explode would compute the array once more, to filter by its size before the others
+        .select(F.explode_outer("posted").alias("key"), "doc_id", "sketch")
     )
 
 

@@ -93,6 +93,19 @@ def test_blocks_split_large_candidate_groups(documents, monkeypatch):
     assert {tuple(r) for r in near_duplicates.near_duplicate_groups(documents).collect()} == whole
 
 
+def test_similar_sets_with_only_frequent_values_are_candidates(spark, monkeypatch):
+    """Each value belongs to a quarter of all sets; two sets far apart agree in 45 of 64."""
+    monkeypatch.setattr(near_duplicates, "LIST_MEMBERS", 20)
+    n = 400
+    values = np.random.default_rng(8).integers(0, 4, (n, near_duplicates.COORDINATES))
+    values[n - 5, :45] = values[5, :45]
+    keys = values + 10 * np.arange(near_duplicates.COORDINATES)
+    rows = pa.table({"doc_id": np.arange(n), "keys": keys.tolist(), "sketch": [v.astype(np.uint8).tobytes() for v in values]})
+    posted = near_duplicates._posted(spark.createDataFrame(rows)).orderBy("key", "doc_id").toArrow()
+    links = pa.Table.from_batches(near_duplicates._candidates(iter(posted.to_batches(max_chunksize=10)))).to_pylist()
+    assert {"a": 5, "b": n - 5} in links
+
+
 @pytest.mark.parametrize("most", [2_000_000, 500])
 def test_repeated_passages_are_removed_after_their_first_place(documents, texts, most):
     seen, want = set(), {}
