@@ -7,7 +7,8 @@ let a reader fetch the ids of a range of documents, or only the counts, without
 
 Texts are cut where byte-level tokenizers always begin a new piece: before white space and between
 letters, digits and signs. Each distinct piece is encoded once per task, by the tokenizers library,
-and the results are put together. Strings of control tokens inside a text are ordinary text.
+and the results are put together. Texts that quote a token added to the vocabulary, such as a control
+token, are encoded whole, as the library finds such tokens before it cuts a text.
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         #: tokens that begin with a space, which byte-level vocabularies write as this letter
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -95,6 +96,18 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """Token ids of each text, then the end id; NULL counts as an empty text."""
+        quoting = np.zeros(len(texts), bool)
+        for token in self.added:
+            quoting |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+        if not quoting.any():
+            return self._encode_by_piece(texts, end_id)
+        whole = self.tokenizer.encode_batch_fast(texts.filter(pa.array(quoting)).to_pylist(), add_special_tokens=False)
+        whole = pa.array([[*e.ids, end_id] for e in whole], pa.list_(pa.int32()))
+        others = self._encode_by_piece(texts.filter(pa.array(~quoting)), end_id)
+        place = np.where(quoting, np.cumsum(quoting) - 1, len(whole) + np.cumsum(~quoting) - 1)
+        return pa.concat_arrays([whole, others]).take(pa.array(place))
+
+    def _encode_by_piece(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         texts = texts.cast(pa.large_binary()).fill_null(b"")
         _, offsets, data = texts.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)

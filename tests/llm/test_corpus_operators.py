@@ -218,6 +218,19 @@ def test_token_files_round_trip(spark, documents, texts, nothing, tmp_path):
     assert token_files.describe_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_quoted_control_tokens_are_encoded_as_the_library_does():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    # made-up texts that quote a control token
+    texts = ["see <|endoftext|> here", None, "plain  text", " <|endoftext|>", "<|endof", "text|>", "", "a  <|endoftext|>\n\nb"]
+    found = token_files.PieceEncoder(definition).encode(pa.array(texts), 2).to_pylist()
+    tokenizer = Tokenizer.from_str(definition)
+    assert found == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    assert 50256 in found[0]
+
+
 def test_mix_takes_about_the_target_of_each_source(documents, texts, nothing):
     rows = mixing.mix_sources(documents).collect()
     assert sorted(r.doc_id for r in rows) == sorted(texts)
