@@ -104,8 +104,11 @@ def novel_spans(
             continue
         if any(start < b and a < end for a, b, _ in known):
             continue
-        context = text[max(0, start - around) : start] + text[end : end + around]
-        if novelty.added_bytes(context, candidate) >= least_ratio * len(candidate):
+        # further copies would explain the string, so they are blanked out
+        reach, blank = around + len(candidate), " " * len(candidate)
+        before = text[max(0, start - reach) : start].replace(candidate, blank)[-around:]
+        after = text[end : end + reach].replace(candidate, blank)[:around]
+        if novelty.added_bytes(before + after, candidate) >= least_ratio * len(candidate):
             found.append((start, end, NOVEL))
     return found
 

@@ -293,6 +293,13 @@ def test_secrets_by_form_and_by_novelty(spark):
     assert found[5].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_copies_of_a_secret_do_not_hide_each_other():
+    # a credential made up for the test
+    key = "9fQ2xLr7VbTz0KpWm4Ys"
+    text = f"the signature header is {key} here\nand the signature {key} again"
+    assert secret_scan.novel_spans(text, secret_scan.Novelty(), []) == [(24, 44, "novel"), (68, 88, "novel")]
+
+
 def test_rules_learned_from_labels_reject_poor_texts(spark, nothing):
     rng = np.random.default_rng(4)
     words = [f"plain{i}" for i in range(300)]
