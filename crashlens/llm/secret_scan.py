@@ -31,10 +31,12 @@ PATTERNS = (
 NOVEL = "novel"
 _ORDER = {kind: i for i, kind in enumerate([*(p[0] for p in PATTERNS), NOVEL])}
 
-#: A sensitive word, at most 40 characters on the same line, then a string of 16 or more key characters.
+#: A string of 16 or more key characters, with the padding of base64.
+LONG = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A sensitive word in any case, at most REACH characters before the end and on the same line.
+REACH = 40
 SENSITIVE = re.compile(
-    r"(?:auth|bearer|cred|private|pwd|passphrase|signature|[Kk]ey|KEY|[Tt]oken|TOKEN|[Ss]ecret|SECRET|[Pp]assw)"
-    r"[^\n]{0,40}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})"
+    r"(?:auth|bearer|cred|private|pwd|passphrase|signature|key|token|secret|passw)[^\n]{0,%d}\Z" % REACH, re.I | re.A
 )
 
 #: Common identifiers and words of code and configuration, which prime the compressor.
@@ -97,9 +99,14 @@ def novel_spans(
     ``around`` characters on both sides. Base64 of random bytes adds 0.75 and more.
     """
     found = []
-    for m in SENSITIVE.finditer(text):
-        start, end = m.span(1)
-        candidate = m[1]
+    last = -REACH - 1  # end of the last long string in reach of a sensitive word; the next one may be the key
+    for m in LONG.finditer(text):
+        start, end = m.span()
+        candidate = m[0]
+        follows = start - last <= REACH and "\n" not in text[last:start]
+        if not follows and not SENSITIVE.search(text, max(0, start - REACH - len("passphrase")), start):
+            continue
+        last = end
         if not re.search("[0-9]", candidate) or not re.search("[A-Za-z]", candidate):
             continue
         if any(start < b and a < end for a, b, _ in known):

@@ -300,6 +300,15 @@ def test_copies_of_a_secret_do_not_hide_each_other():
     assert secret_scan.novel_spans(text, secret_scan.Novelty(), []) == [(24, 44, "novel"), (68, 88, "novel")]
 
 
+def test_every_long_string_near_a_sensitive_word_is_measured():
+    # a credential made up for the test
+    key = "9fQ2xLr7VbTz0KpWm4Ys"
+    for before in ("Authorization: Bearer ", "auth configuration_parameter_2 ", "AUTH_KEY="):
+        found = secret_scan.novel_spans(before + key, secret_scan.Novelty(), [])
+        assert found == [(len(before), len(before) + len(key), "novel")]
+    assert secret_scan.novel_spans("auth\n" + key, secret_scan.Novelty(), []) == []
+
+
 def test_rules_learned_from_labels_reject_poor_texts(spark, nothing):
     rng = np.random.default_rng(4)
     words = [f"plain{i}" for i in range(300)]
