@@ -1,12 +1,11 @@
-"""Remove repeated passages with prefix-partitioned suffix trees.
+"""Remove repeated passages by window fingerprints, grouped by prefix.
 
 Every word of the corpus begins a suffix: the words from there to the end of its document. Suffixes are
-compared through fingerprints of their prefixes, of 1, 2, 4 and 8 words and of a whole window. These
-are the levels of a suffix tree. Its upper levels only split the work: the corpus is counted by prefix,
+compared through fingerprints of their prefixes, of 1, 2, 4 and 8 words and of a whole window. The
+shorter ones only split the work, as in prefix-partitioned suffix trees: the corpus is counted by prefix,
 common prefixes are lengthened and rare ones packed together, until each group of suffixes fits in
-memory. A task sorts the suffixes of a group into its subtree. An internal node at window depth or below
-has leaves that repeat each other over a window at least; all but its first leaf are repeats. Windows that
-overlap in a document add up to its maximal repeats.
+memory. No tree is built: a task sorts the windows of a group by fingerprint, and of equal ones all but
+the first are repeats. Windows that overlap in a document add up to its maximal repeats.
 
 Suffixes travel as packed arrays of about 12 bytes each, not as rows or texts.
 """
@@ -160,7 +159,7 @@ def _deal(groups: PrefixGroups, window: int) -> Callable:
 
 
 def _repeats(shelves: int) -> Callable:
-    """Build the subtree of each group and send the repeats on to the shelves of their documents."""
+    """Find the equal windows of each group and send the repeats on to the shelves of their documents."""
 
     def shelved(docs: np.ndarray, starts: np.ndarray) -> list[tuple]:
         shelf = np.mod(docs, shelves)
@@ -168,7 +167,7 @@ def _repeats(shelves: int) -> Callable:
         edges = np.flatnonzero(np.diff(shelf[order])) + 1
         return [_packed(int(shelf[own[0]]), docs[own], starts[own], None) for own in np.split(order, edges)]
 
-    def subtree(rows: list[dict]) -> list[tuple]:
+    def equal_windows(rows: list[dict]) -> list[tuple]:
         places = [_unpacked(row) for row in rows]
         docs, starts = (np.concatenate(x) for x in zip(*places, strict=True))
         nodes = np.concatenate([np.frombuffer(row["nodes"], np.uint64) for row in rows])
@@ -196,11 +195,11 @@ def _repeats(shelves: int) -> Callable:
                     yield _batch(shelved(*_unpacked(row)))
                     continue
                 if waiting and waiting[0]["part"] != row["part"]:
-                    yield _batch(subtree(waiting))
+                    yield _batch(equal_windows(waiting))
                     waiting = []
                 waiting.append(row)
         if waiting:
-            yield _batch(subtree(waiting))
+            yield _batch(equal_windows(waiting))
 
     return repeats
 
