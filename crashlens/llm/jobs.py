@@ -1,7 +1,7 @@
 """Corpus operators as jobs over a folder of tables: ``job(spark, tables_dir) -> DataFrame``.
 
-The folder holds ``documents.parquet`` (doc_id, text, source, ...), ``labels.parquet`` (doc_id, quality) and
-``benchmark.parquet`` (item_id, text). Each job works on all rows and whole texts.
+The folder holds ``documents.parquet`` (doc_id, text, source, ...), ``labels.parquet`` (doc_id, quality),
+``benchmark.parquet`` (item_id, text) and ``embeddings.parquet`` (vec_id, embedding). Each job works on all rows and whole texts.
 """
 
 from __future__ import annotations
@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm import (
+    centroid_clusters,
     decontamination,
+    exact_duplicates,
     language_model,
+    middle_filling,
     mixing,
     near_duplicates,
     quality_rules,
@@ -101,3 +104,23 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     mixed = mixing.mix_sources(documents)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each embedding, with a hash of its centroid."""
+    found = centroid_clusters.cluster_vectors(table(spark, tables_dir, "embeddings"))
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.withColumn("centroid_sha256", F.sha2(centroid, 256)).drop("centroid")
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of equal texts that each document belongs to, and a hash of the text."""
+    found = exact_duplicates.exact_duplicates(table(spark, tables_dir, "documents"))
+    return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def middles_moved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each text was rearranged for filling in the middle, with hashes of the result and of the text restored from it."""
+    moved = middle_filling.restore_texts(middle_filling.move_middles(table(spark, tables_dir, "documents")))
+    hashes = [F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256")]
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *hashes)
