@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators import distinct_rows
 from crashlens.plans import analyses, approximate, breakdowns, case_records, insights, quality, risk, variants
+from crashlens.plans.charge_families import charge_text_families as _charge_text_families
+from crashlens.plans.risk_tree import fatality_risk_tree as _fatality_risk_tree
+from crashlens.plans.vehicle_links import crashes_linked_by_vehicle as _crashes_linked_by_vehicle
+from crashlens.plans.zip_rates import steady_zip_rates as _steady_zip_rates
 from crashlens.sources.catalog import TableCatalog, scan_named_tables
 from crashlens.sources.validation import validate_input_columns as _validate
 
@@ -308,3 +312,19 @@ def unit_case_records(spark: SparkSession, tables_dir: str) -> DataFrame:
             "restrictions": cat.load("Restrict"),
         }
     )
+
+
+def crashes_linked_by_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _crashes_linked_by_vehicle(_units(spark, tables_dir))
+
+
+def charge_text_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _charge_text_families(_charges(spark, tables_dir))
+
+
+def fatality_risk_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _fatality_risk_tree(_person(spark, tables_dir))
+
+
+def steady_zip_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _steady_zip_rates(_person(spark, tables_dir))
