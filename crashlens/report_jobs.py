@@ -13,7 +13,9 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.plans import label_spellings
 from crashlens.plans.report import ANALYSIS_TABLES, run_configured_analysis, write_analysis
+from crashlens.schema import TABLE_FILES
 from crashlens.sources.catalog import TableCatalog
 
 
@@ -93,3 +95,10 @@ def configured_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         found = part if found is None else found.unionByName(part)
     return found
+
+
+def unify_label_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all six tables with one spelling per label to ``unified`` in the report folder; returns what changed."""
+    catalog = TableCatalog.from_folder(spark, tables_dir)
+    tables = {stem: catalog.load(name) for name, stem in TABLE_FILES.items()}
+    return label_spellings.unify_label_spellings(tables, f"{report_folder(spark)}/unified")

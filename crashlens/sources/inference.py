@@ -15,16 +15,27 @@ DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 LEADING_ZERO = r"^[+-]?0+\d"
 
 
+def fields_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of an extract holds a line break.
+
+    Quotes come in pairs, also inside a field, so only a line that ends inside a field has an odd number of them.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def infer_extract_types(spark: SparkSession, sources: Mapping[str, str], options: Mapping[str, str] | None = None) -> DataFrame:
     """Per column of each headed CSV extract: the type that Spark infers, and the values whose leading zeros it drops.
 
     ``sources`` maps table names to paths; ``options`` adds CSV reader options. Whole numbers beyond 64 bits and
-    other numbers are ``double``. Spark also reads words such as ``NaN`` or ``5D`` as numbers; a column that holds
+    other numbers are ``double``. Files are split among tasks unless a field holds a line break, which ``multiLine``
+    states beforehand. Spark also reads words such as ``NaN`` or ``5D`` as numbers; a column that holds
     one is reported as text.
     """
-    reading = {**CSV_READ_OPTIONS, **dict(options or {})}
+    given = {**CSV_READ_OPTIONS, **dict(options or {})}
     found = None
     for table, path in sources.items():
+        reading = given if "multiLine" in given else {**given, "multiLine": str(fields_span_lines(spark, path)).lower()}
         inferred = spark.read.options(**{**reading, "inferSchema": "true"}).csv(path).schema
         columns = []
         for field in inferred:
