@@ -13,7 +13,6 @@ token, are encoded whole, as the library finds such tokens before it cuts a text
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -25,9 +24,9 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.words import SPACED, fingerprints_of_runs, slices
 
-#: Texts are encoded in groups of about this many bytes, and this many encoded pieces are kept.
+#: Texts are encoded in groups of about this many bytes, and about this many encoded pieces are kept.
 GROUP_BYTES = 1 << 20
-KEPT_PIECES = 500_000
+KEPT_PIECES = 1_000_000
 JOINED_PIECES = 1000
 
 WRITE_OPTIONS = {
@@ -67,8 +66,44 @@ def _cuts() -> np.ndarray:
 _KIND, _CUT = _kinds(), _cuts().ravel()
 
 
+class KnownPieces:
+    """Encoded pieces, sorted by fingerprint: where each one's ids stand in ``ids``, and how many groups had it."""
+
+    def __init__(self) -> None:
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.begins, self.sizes, self.uses = (np.zeros(0, np.int32) for _ in range(3))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each of the sorted keys stands or would stand, and whether it is there."""
+        at = np.searchsorted(self.keys, keys)
+        there = at < len(self.keys)
+        there[there] = self.keys[at[there]] == keys[there]
+        return at, there
+
+    def add(self, keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
+        """Add sorted keys that are not there yet."""
+        at = np.searchsorted(self.keys, keys)
+        begins = len(self.ids) + np.cumsum(sizes) - sizes
+        self.keys, self.begins = np.insert(self.keys, at, keys), np.insert(self.begins, at, begins)
+        self.sizes, self.uses = np.insert(self.sizes, at, sizes), np.insert(self.uses, at, 0)
+        self.ids = np.concatenate([self.ids, ids])
+
+    def forget(self, most: int) -> None:
+        """Keep the ``most`` pieces that the most groups had; older uses count half from now on."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:most])
+        self.ids = _gathered(self.ids, self.begins[kept], self.sizes[kept])
+        self.keys, self.sizes, self.uses = self.keys[kept], self.sizes[kept], self.uses[kept] // 2
+        self.begins = (np.cumsum(self.sizes) - self.sizes).astype(np.int32)
+
+
+def _gathered(ids: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``ids`` from each begin, one after the other."""
+    place = np.cumsum(sizes) - sizes
+    return ids[np.repeat(begins - place, sizes) + np.arange(int(sizes.sum()))]
+
+
 class PieceEncoder:
-    """Encodes batches of texts; distinct pieces only once."""
+    """Encodes batches of texts; a piece that many of them have is encoded only once."""
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
@@ -79,20 +114,17 @@ class PieceEncoder:
         #: tokens that begin with a space, which byte-level vocabularies write as this letter
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
         self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
-        self.known: dict[int, bytes] = {}
+        self.known = KnownPieces()
 
-    def _encode_each(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast([str(p, "utf-8") for p in pieces], add_special_tokens=False)
-        return [array("i", e.ids).tobytes() for e in encoded]
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, and how many each has."""
+        encoded = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([*encoded, np.zeros(0, np.int32)]), np.array([len(e) for e in encoded], np.int64)
 
-    def _encode_joined(self, pieces: list[bytes]) -> list[bytes]:
+    def _encode_joined(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """For pieces that begin with their only space: they are encoded as running text and told apart by it."""
-        texts = [str(b"".join(pieces[i : i + JOINED_PIECES]), "utf-8") for i in range(0, len(pieces), JOINED_PIECES)]
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, np.int32) for e in encoded]) if encoded else np.zeros(0, np.int32)
-        cuts = np.append(np.flatnonzero(self.spaced[ids]), len(ids)) * 4
-        flat, cuts = ids.tobytes(), cuts.tolist()
-        return [flat[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+        ids, _ = self._ids([str(b"".join(pieces[i : i + JOINED_PIECES]), "utf-8") for i in range(0, len(pieces), JOINED_PIECES)])
+        return ids, np.diff(np.append(np.flatnonzero(self.spaced[ids]), len(ids)))
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """Token ids of each text, then the end id; NULL counts as an empty text."""
@@ -124,26 +156,24 @@ class PieceEncoder:
         pieces, first, which = np.unique(
             fingerprints_of_runs(data, starts, ends), return_index=True, return_inverse=True
         )
-        keys = pieces.tolist()
-        if len(self.known) > KEPT_PIECES:
-            self.known = {}
-
-        new = np.array([i for i, key in enumerate(keys) if key not in self.known], np.int64)
+        _, there = self.known.find(pieces)
+        new = np.flatnonzero(~there)
         a, b = starts[first[new]], ends[first[new]]
         spaces = np.append(0, np.cumsum(kind == _SPACE))
         joined = (data[a] == 0x20) & (spaces[b] - spaces[a] == 1) & (b - a > 1) & (kind[b - 1] != _OTHER_END)
-        for own, encode in ((joined, self._encode_joined), (~joined, self._encode_each)):
-            spans = zip(a[own].tolist(), b[own].tolist(), strict=True)
-            self.known.update(zip(pieces[new[own]].tolist(), encode([raw[x:y] for x, y in spans]), strict=True))
-
-        encoded = [self.known[key] for key in keys]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        ids = np.frombuffer(b"".join(encoded), np.int32)
-        begins = np.cumsum(sizes) - sizes
-        per_piece = sizes[which]
-        place = np.cumsum(per_piece) - per_piece
-        text_starts = np.append(place, per_piece.sum())[np.searchsorted(starts, offsets)]
-        flat = ids[np.repeat(begins[which] - place, per_piece) + np.arange(int(per_piece.sum()))]
+        for own, running in ((joined, True), (~joined, False)):
+            found = [raw[x:y] for x, y in zip(a[own].tolist(), b[own].tolist(), strict=True)]
+            ids, sizes = self._encode_joined(found) if running else self._ids([str(p, "utf-8") for p in found])
+            self.known.add(pieces[new[own]], sizes, ids)
+
+        at, _ = self.known.find(pieces)
+        self.known.uses[at] += 1
+        per_piece = self.known.sizes[at][which]
+        flat = _gathered(self.known.ids, self.known.begins[at][which], per_piece)
+        before = np.append(0, np.cumsum(per_piece))
+        text_starts = before[np.searchsorted(starts, offsets)]
+        if len(self.known.keys) > KEPT_PIECES:
+            self.known.forget(KEPT_PIECES // 2)
         out = np.insert(flat, text_starts[1:], end_id)
         return pa.ListArray.from_arrays(pa.array(text_starts + np.arange(len(text_starts)), pa.int32()), pa.array(out))
 
@@ -204,13 +234,14 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def describe_token_files(spark: SparkSession, path: str) -> DataFrame:
     """From the files: each document's ``start`` (ids before it), ``n_tokens`` and ``ids_crc32``.
 
-    Starts need only the counts: they are summed per file, and inside each file.
+    Starts need only the counts: they are summed per file, and inside each file. Files follow each other by their
+    smallest ``doc_id``, whatever their names.
     """
     tokens = read_token_files(spark, path)
-    all_before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    all_before = Window.orderBy(F.col("first_id").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1)
     files = (
         tokens.groupBy("file")
-        .agg(F.sum("n_tokens").alias("total"))
+        .agg(F.min("doc_id").alias("first_id"), F.sum("n_tokens").alias("total"))
         .select("file", F.coalesce(F.sum("total").over(all_before), F.lit(0)).alias("file_start"))
     )
     before = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)

@@ -218,6 +218,29 @@ def test_token_files_round_trip(spark, documents, texts, nothing, tmp_path):
     assert token_files.describe_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_forgotten_pieces_are_encoded_again(texts, monkeypatch):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    monkeypatch.setattr(token_files, "KEPT_PIECES", 50)
+    encoder, tokenizer = token_files.PieceEncoder(definition), Tokenizer.from_str(definition)
+    for text in [*list(texts.values())[:20], *list(texts.values())[:20]]:
+        assert encoder.encode(pa.array([text]), 2).to_pylist() == [[*tokenizer.encode(text, add_special_tokens=False).ids, 2]]
+        assert len(encoder.known.keys) <= 50
+
+
+def test_token_files_follow_each_other_by_document_not_by_name(spark, tmp_path):
+    schema = "doc_id long, n_tokens long, ids array<int>"
+    rows = {"part-10.parquet": [(3, 2, [7, 2])], "part-9.parquet": [(5, 1, [2])], "part-100.parquet": [(1, 3, [4, 5, 2]), (2, 1, [2])]}
+    (tmp_path / "all").mkdir()
+    for name, own in rows.items():
+        spark.createDataFrame(own, schema).coalesce(1).write.parquet(str(tmp_path / name))
+        next((tmp_path / name).glob("*.parquet")).rename(tmp_path / "all" / name)
+    found = token_files.describe_token_files(spark, str(tmp_path / "all")).collect()
+    assert {r.doc_id: r.start for r in found} == {1: 0, 2: 3, 3: 4, 5: 6}
+
+
 def test_quoted_control_tokens_are_encoded_as_the_library_does():
     from tokenizers import Tokenizer
 
