@@ -1,199 +1,198 @@
 """Find passages of benchmark items in documents: a prefix-filtered set join.
 
-An item is cut into windows of ten words. A window is a set of shingles, and occurs in a document
-only if all of them do. So one shingle is enough to look for, the necessary prefix: the one that is
-rarest in the documents, whose occurrences are counted first. Where it occurs, its place in the
-window tells where the window would begin; the document must be long enough there, and every word
-of the window is then compared.
-
-Windows are looked up in blocks of bounded size. More items mean more blocks, each a pass over the
-documents; documents are never shuffled.
+An item is cut into windows of ten words. A window is a set of shingles, and occurs in a document only if all of
+them do. So it is enough to join one of them, the necessary prefix: the one that is rarest in the documents.
+
+The documents are read once. A bit table of fixed size tells which of their shingles may belong to an item; only
+where all shingles of a window may stand in a row are they posted. Spark then counts the postings of each shingle,
+picks the rarest of each window, and joins windows and postings on it. The shingle's place in the window tells where
+the window would begin. It must lie inside the text there, and its whole word sequence must be the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.words import ALPHANUMERIC, Words, scan, slices
+from crashlens.llm.frames import stored
+from crashlens.llm.words import ALPHANUMERIC, scan, slices
 
 WINDOW = 10
 SHINGLE = 5
-#: Windows that one pass looks up: about 100 bytes each, sent to every executor.
-BLOCK_WINDOWS = 200_000
+PLACES = WINDOW - SHINGLE + 1
+
+#: Bits for each shingle of the items in the table that every task gets, and its largest size (16 MB). A fuller table
+#: lets more shingles through to the join; the result is the same.
+BITS_PER_SHINGLE = 32
+MOST_BITS = 1 << 27
+#: Bits in a row of Spark's bitmap functions.
+_ROW_BITS = 1 << 15
+
+_POSTINGS = "postings array<struct<at: long, shingle: long, windows: array<long>>>"
 
 
-@dataclass
-class Windows:
-    """Windows of items: word fingerprints (0 beyond the end), length, and the items that have each."""
+def _lists(offsets: np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)
 
-    words: np.ndarray
-    length: np.ndarray
-    items: list[list[str]]
 
-    def shingles(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Every shingle of the windows: its window, its place there, its size and fingerprint."""
-        out = []
-        for size in range(1, SHINGLE + 1):
-            # a short window is a single shingle
-            own = np.flatnonzero(self.length >= size if size == SHINGLE else self.length == size)
-            for place in range(WINDOW - size + 1 if size == SHINGLE else 1):
-                fits = own[self.length[own] >= place + size]
-                flat = self.words[fits, place : place + size].ravel()
-                edges = np.arange(len(fits) + 1) * size
-                whole = Words(flat, edges, flat, flat, edges, flat).whole() if len(fits) else np.zeros(0, np.uint64)
-                out.append((fits, np.full(len(fits), place), np.full(len(fits), size), whole))
-        return tuple(map(np.concatenate, zip(*out, strict=True)))
+def _signed(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64))
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows of each item with their shingles; one of fewer than ten words is its own only shingle."""
     for batch in batches:
         for part in slices(batch):
             w = scan(part.column("text"), ALPHANUMERIC, fold_case=True)
-            ids = part.column("item").to_pylist()
-            items, windows = [], []
-            for item, a, b in zip(ids, w.first[:-1].tolist(), w.first[1:].tolist(), strict=True):
-                for s in range(a, max(b - WINDOW, a) + 1) if b > a else ():
-                    items.append(item)
-                    windows.append(w.hashes[s : min(s + WINDOW, b)].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(items, pa.string()), pa.array(windows, pa.binary())], ["item", "words"])
-
-
-def _blocks(items: DataFrame, most: int) -> Iterator[Windows]:
-    """Distinct windows of all items, in blocks small enough to send to every task."""
-    windows = (
-        items.selectExpr("cast(item_id as string) item", "text")
-        .mapInArrow(_item_windows, "item string, words binary")
-        .groupBy("words")
-        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+            shingles = np.zeros(len(w.starts), np.uint64)
+            at, found = w.windows(SHINGLE)
+            shingles[at] = found
+            at, windows = w.windows(WINDOW)
+            short = np.flatnonzero((w.counts > 0) & (w.counts < WINDOW))
+            whole = w.whole()[short]
+            owner = np.concatenate([w.text_of_word()[at], short])
+            sizes = np.concatenate([np.full(len(at), PLACES), np.ones(len(short), np.int64)])
+            flat = np.concatenate([shingles[at[:, None] + np.arange(PLACES)].ravel(), whole])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("item").take(pa.array(owner)),
+                    pa.array(np.concatenate([np.full(len(at), WINDOW), w.counts[short]])),
+                    _signed(np.concatenate([windows, whole])),
+                    _lists(np.append(0, np.cumsum(sizes)), _signed(flat)),
+                ],
+                ["item", "length", "window", "shingles"],
+            )
+
+
+def _bit_table(shingles: DataFrame) -> np.ndarray:
+    """A bit for each value that the lowest bits of a shingle can have; set where an item has such a shingle."""
+    wanted = max(shingles.count() * BITS_PER_SHINGLE, _ROW_BITS)
+    bits = min(1 << (wanted - 1).bit_length(), MOST_BITS)
+    bit = F.pmod("shingle", F.lit(bits)) + 1
+    rows = shingles.groupBy(F.bitmap_bucket_number(bit).alias("row")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
     )
-    n = -(-windows.count() // most)
-    for i in range(n):
-        rows = windows.where(F.pmod(F.xxhash64("words"), F.lit(n)) == i).toArrow()
-        length = np.array([len(x) // 8 for x in rows["words"].to_pylist()], np.int64)
-        words = np.zeros((len(length), WINDOW), np.uint64)
-        for row, x in zip(words, rows["words"].to_pylist(), strict=True):
-            row[: len(x) // 8] = np.frombuffer(x, np.uint64)
-        yield Windows(words, length, rows["items"].to_pylist())
-
-
-def _document_shingles(w: Words, sizes: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for size in sizes:
-        yield (size, *w.windows(size))
+    table = np.zeros((bits // _ROW_BITS, _ROW_BITS // 8), np.uint8)
+    for row in rows.collect():
+        table[row["row"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
 
 
-def _places(sorted_keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which values are among the keys, and where."""
-    at = np.searchsorted(sorted_keys, values)
-    at[at == len(sorted_keys)] = 0
-    found = np.flatnonzero(sorted_keys[at] == values)
-    return found, at[found]
+def _posted(table: np.ndarray, short: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Postings of each document. ``short`` lists the lengths of windows of fewer than ten words."""
+    mask = np.uint64(8 * len(table) - 1)
 
+    def known(shingles: np.ndarray) -> np.ndarray:
+        bit = shingles & mask
+        return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
-def _count_shingles(keys: np.ndarray, sizes: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(keys), np.int64)
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch):
                 w = scan(part.column("text"), ALPHANUMERIC, fold_case=True)
-                for _, _, shingles in _document_shingles(w, sizes):
-                    totals += np.bincount(_places(keys, shingles)[1], minlength=len(keys))
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["shingle", "n"])
-
-    return count
-
-
-def _match(
-    windows: Windows, keys: np.ndarray, first: np.ndarray, owner: np.ndarray, place: np.ndarray, sizes: list[int]
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Hits per document. ``keys[k]`` is the prefix of the windows ``owner[first[k]:first[k + 1]]``."""
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                w = scan(part.column("text"), ALPHANUMERIC, fold_case=True)
-                text = w.text_of_word()
-                begins, which = [], []
-                for _, at, shingles in _document_shingles(w, sizes):
-                    found, key = _places(keys, shingles)
-                    times = first[key + 1] - first[key]
-                    step = np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times)
-                    entry = np.repeat(first[key], times) + step
-                    begins.append(np.repeat(at[found], times) - place[entry])
-                    which.append(owner[entry])
-                begin, window = np.concatenate(begins), np.concatenate(which)
-                length = windows.length[window]
-                anchor = np.clip(begin, 0, max(len(text) - 1, 0))
-                fits = (begin >= 0) & (begin + length <= len(text))
-                fits[fits] = text[begin[fits]] == text[begin[fits] + length[fits] - 1]
-                for i in range(WINDOW):
-                    there = fits & (i < length)
-                    fits[there] = w.hashes[anchor[there] + i] == windows.words[window[there], i]
-                begin, window, length = begin[fits], window[fits], length[fits]
-                depth = np.bincount(begin, minlength=len(text) + 1) - np.bincount(begin + length, minlength=len(text) + 1)
-                hit = np.cumsum(depth)[: len(text)] > 0
-                items: list[set[str]] = [set() for _ in range(part.num_rows)]
-                for pair in np.unique(text[begin] * np.int64(len(windows.length)) + window).tolist():
-                    doc, one = divmod(pair, len(windows.length))
-                    items[doc].update(windows.items[one])
-                spans = np.split(np.flatnonzero(hit) - w.first[text[hit]], np.cumsum(np.bincount(text[hit], minlength=part.num_rows))[:-1])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id"),
-                        pa.array(w.counts),
-                        pa.array([s.tolist() for s in spans], pa.list_(pa.int64())),
-                        pa.array([sorted(s) for s in items], pa.list_(pa.string())),
-                    ],
-                    ["doc_id", "n_words", "hit_words", "items"],
+                n = len(w.starts)
+                at, found = w.windows(SHINGLE)
+                shingles = np.zeros(n, np.uint64)
+                shingles[at] = found
+                there = np.zeros(n + PLACES, np.int64)
+                there[at + 1] = known(found)
+                before = np.cumsum(there)
+                begins, found = w.windows(WINDOW)
+                full = before[begins + PLACES] - before[begins] == PLACES
+                # windows that may be those of items, by where they begin; 0 elsewhere
+                windows = np.zeros(n + PLACES, np.uint64)
+                windows[begins[full] + PLACES - 1] = found[full]
+                places = [np.unique(begins[full][:, None] + np.arange(PLACES))]
+                values, sizes = [shingles[places[0]]], [np.full(len(places[0]), PLACES)]
+                around = windows[places[0][:, None] + np.arange(PLACES)].ravel()
+                for length in short:
+                    at, found = w.windows(length)
+                    own = known(found)
+                    places.append(at[own])
+                    values.append(found[own])
+                    sizes.append(np.zeros(int(own.sum()), np.int64))
+                at, value, size = map(np.concatenate, (places, values, sizes))
+                inner = _lists(np.append(0, np.cumsum(size)), _signed(around))
+
+                text = w.text_of_word()[at]
+                order = np.argsort(text, kind="stable")
+                postings = pa.StructArray.from_arrays(
+                    [pa.array((at - w.first[text])[order]), _signed(value[order]), inner.take(pa.array(order))],
+                    ["at", "shingle", "windows"],
                 )
+                bounds = np.searchsorted(text[order], np.arange(part.num_rows + 1))
+                rows = pa.array(np.arange(row, row + part.num_rows))
+                row += part.num_rows
+                columns = [rows, part.column("doc_id"), pa.array(w.counts), _lists(bounds, postings)]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_words", "postings"])
 
-    return match
+    return post
 
 
-def find_benchmark_passages(documents: DataFrame, items: DataFrame, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
+def find_benchmark_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Words of each document that stand inside a window of an item.
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``hit_words`` (places of the hit words, in order) and
     ``items`` (ids of the items, as sorted strings). Words are runs of letters, digits and characters outside
     ASCII, without regard to the case of A-Z. An item of fewer than ten words is one window; NULL and empty texts
-    have no words and no windows. When several blocks are needed, rows of equal id and length become one. Items without an id still hit words. With no items, nothing is hit.
+    have no words and no windows. Repeated rows and rows without an id are documents of their own. Items without an id
+    still hit words. With no items, nothing is hit. Other columns are ignored.
     """
+    windows = (
+        items.selectExpr("cast(item_id as string) item", "text")
+        .mapInArrow(_item_windows, "item string, length long, window long, shingles array<long>")
+        .groupBy("window", "length")
+        .agg(F.first("shingles").alias("shingles"), F.collect_set("item").alias("items"))
+    )
+    windows = stored(windows, "item-windows")
+    table = _bit_table(windows.select(F.explode("shingles").alias("shingle")).distinct())
+    short = sorted(r["length"] for r in windows.where(F.col("length") < WINDOW).select("length").distinct().collect())
     texts = documents.selectExpr("cast(doc_id as long) doc_id", "text")
-    schema = "doc_id long, n_words long, hit_words array<long>, items array<string>"
-    found = []
-    for windows in _blocks(items, block_windows):
-        owner, place, size, shingle = windows.shingles()
-        sizes = np.unique(size).tolist()
-        keys, code = np.unique(shingle, return_inverse=True)
-        rarity = np.zeros(len(keys), np.int64)
-        counts = texts.select("text").mapInArrow(_count_shingles(keys, sizes), "shingle long, n long")
-        total = counts.groupBy("shingle").agg(F.sum("n").alias("n")).toArrow()
-        rarity[total["shingle"].to_numpy()] = total["n"].to_numpy()
-        # the rarest shingle of each window
-        order = np.lexsort((place, rarity[code], owner))
-        prefix = order[np.unique(owner[order], return_index=True)[1]]
-        prefix = prefix[np.argsort(code[prefix], kind="stable")]
-        used, first = np.unique(code[prefix], return_index=True)
-        first = np.append(first, len(prefix))
-        found.append(
-            texts.mapInArrow(_match(windows, keys[used], first, owner[prefix], place[prefix], sizes), schema)
+    found = texts.mapInArrow(_posted(table, short), f"row long, doc_id long, n_words long, {_POSTINGS}")
+    found = stored(found, "shingle-postings")
+
+    # the rarest shingle of each window whose shingles all occur
+    postings = found.select("row", F.inline("postings"))
+    rarity = postings.groupBy("shingle").agg(F.count("*").alias("n"))
+    prefixes = (
+        windows.select("window", "length", F.size("shingles").alias("size"), F.posexplode("shingles").alias("place", "shingle"))
+        .join(rarity, "shingle")
+        .groupBy("window", "length", "size")
+        .agg(F.min(F.struct("n", "place", "shingle")).alias("rarest"), F.count("*").alias("there"))
+        .where("there = size")
+        .select("window", "length", "rarest.place", "rarest.shingle")
+        .join(windows.select("window", "length", "items"), ["window", "length"])
+    )
+    same = (F.col("length") < WINDOW) | (F.get("windows", PLACES - 1 - F.col("place")) == F.col("window"))
+    begin = F.col("at") - F.col("place")
+    hits = (
+        postings.join(prefixes, "shingle")
+        .where(same)
+        .groupBy("row")
+        .agg(
+            F.collect_set(F.struct(begin.alias("begin"), (begin + F.col("length") - 1).alias("last"))).alias("spans"),
+            F.collect_set("items").alias("items"),
+        )
+    )
+    places = F.flatten(F.transform("spans", lambda s: F.sequence(s["begin"], s["last"])))
+    hits = hits.select(
+        "row",
+        F.array_sort(F.array_distinct(places)).alias("hit_words"),
+        F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"),
+    )
+    return (
+        found.select("row", "doc_id", "n_words")
+        .join(hits, "row", "left")
+        .select(
+            "doc_id",
+            "n_words",
+            F.coalesce("hit_words", F.array().cast("array<long>")).alias("hit_words"),
+            F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         )
-    if not found:
-        empty = Windows(np.zeros((1, WINDOW), np.uint64), np.full(1, WINDOW), [[]])
-        nothing = np.zeros(1, np.uint64), np.zeros(2, np.int64), np.zeros(1, np.int64), np.zeros(1, np.int64)
-        return texts.mapInArrow(_match(empty, *nothing, [SHINGLE]), schema)
-    if len(found) == 1:
-        return found[0]
-    several = found[0]
-    for more in found[1:]:
-        several = several.unionAll(more)
-    return several.groupBy("doc_id", "n_words").agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("hit_words")))).alias("hit_words"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )

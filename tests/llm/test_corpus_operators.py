@@ -171,7 +171,7 @@ def test_passage_before_a_very_frequent_line_is_found(spark):
     assert sorted(tuple(r)[:3] for r in found) == [(0, 0, 50), (1, 0, 50)]
 
 
-def test_benchmark_passages_in_one_pass_and_in_blocks(spark, documents, texts, nothing):
+def test_benchmark_passages_are_found_however_full_the_bit_table_is(spark, documents, texts, nothing, monkeypatch):
     items = {"7": (texts[5] or "")[:300].upper(), "12": "ONE, two!", "x": None, "9": texts[40]}
     table = spark.createDataFrame(list(items.items()), "item_id string, text string")
     split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
@@ -190,9 +190,13 @@ def test_benchmark_passages_in_one_pass_and_in_blocks(spark, documents, texts, n
                     hit.update(range(k, k + size))
                     names |= found
         want[i] = (len(w), sorted(hit), sorted(names))
-    for block in (200_000, 40):
-        rows = decontamination.find_benchmark_passages(documents, table, block).collect()
-        assert {r.doc_id: (r.n_words, r.hit_words, r["items"]) for r in rows} == want
+    rows = decontamination.find_benchmark_passages(documents, table).collect()
+    assert {r.doc_id: (r.n_words, r.hit_words, r["items"]) for r in rows} == want
+    with monkeypatch.context() as m:
+        m.setattr(decontamination, "_bit_table", lambda shingles: np.full(4096, 255, np.uint8))
+        rows = decontamination.find_benchmark_passages(documents.union(documents), table).collect()
+    assert len(rows) == 2 * len(want)
+    assert {r.doc_id: (r.n_words, r.hit_words, r["items"]) for r in rows} == want
     empty = decontamination.find_benchmark_passages(documents, table.limit(0)).where("size(hit_words) > 0")
     assert empty.count() == 0
     assert decontamination.find_benchmark_passages(nothing, table).count() == 0
