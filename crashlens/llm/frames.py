@@ -20,7 +20,7 @@ def word_count(text: Column) -> Column:
 def without(df: DataFrame, *names: str) -> list[str]:
     """Columns of ``df`` but those named, in any case: what an operator can add its own columns to."""
     taken = {name.lower() for name in names}
-    return [f"`{c}`" for c in df.columns if c.lower() not in taken]
+    return ["`" + c.replace("`", "``") + "`" for c in df.columns if c.lower() not in taken]
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:

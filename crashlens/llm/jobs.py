@@ -74,7 +74,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of each document and whether the learned rules keep it."""
     judged = quality_rules.judge_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return judged.select(*first, "n_lines", "n_digits", "n_capitals", "n_marks")
+    return judged.select(*first, "n_lines", "n_digits", "n_capitals", "n_marks", "n_toxic_words")
 
 
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Statistics of each text (length, symbols, repeated lines and passages) are computed over all
 documents. Sequential covering then learns an ordered list of rules from the labelled ones: a rule
-is a conjunction of thresholds, grown by information gain on one part of the labels, pruned on the
+is a conjunction of thresholds, grown by purity on one part of the labels, pruned on the
 rest and kept only if it is precise there; the rows it covers are set aside for the next rule.
+
+One statistic is learned itself: the words that almost only toxic documents have, of which each text is searched.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.frames import stored
 from crashlens.llm.words import ALPHANUMERIC, SPACED, fingerprints_of_runs, mixed, scan, slices
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_digits", "n_capitals", "n_marks")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_digits", "n_capitals", "n_marks", "n_toxic_words")
 _SCHEMA = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)
 
 #: What rules may test; each is a ratio or count that doesn't depend on the size of the corpus.
@@ -33,8 +35,12 @@ FEATURES = {
     "capital_share": "n_capitals / greatest(word_chars, 1)",
     "marks_per_word": "n_marks / greatest(n_words, 1)",
     "words_per_line": "n_words / greatest(n_lines, 1)",
+    "toxic_words": "double(n_toxic_words)",
 }
 
+#: Toxic words stand in this many labelled documents at least, of which this share is toxic; so many words at most.
+TOXIC_DOCUMENTS, TOXIC_SHARE, TOXIC_WORDS = 5, 0.9, 4096
+
 #: Rejected whatever the rules say: under 20 words, or over 30% of the words in repeated passages.
 BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 
@@ -46,8 +52,8 @@ _MARKS = SPACED & ~ALPHANUMERIC & (np.arange(256) > 0x20)
 _WORD_CHARS = SPACED & ((np.arange(256) & 0xC0) != 0x80)
 
 
-def _count(texts: pa.Array) -> list[np.ndarray]:
-    """The ``COUNTS`` of each text."""
+def _count(texts: pa.Array, toxic: np.ndarray) -> list[np.ndarray]:
+    """The ``COUNTS`` of each text. ``toxic`` holds the fingerprints of toxic words, sorted."""
     w = scan(texts)
     n = len(texts)
     owner = w.text_of_word()
@@ -85,19 +91,52 @@ def _count(texts: pa.Array) -> list[np.ndarray]:
         w.per_text(_DIGITS[w.data]),
         w.per_text(_CAPITALS[w.data]),
         w.per_text(_MARKS[w.data]),
+        _toxic_words(texts, toxic),
     ]
 
 
-def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _toxic_words(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    if not len(toxic):
+        return np.zeros(len(texts), np.int64)
+    w = scan(texts, ALPHANUMERIC, fold_case=True)
+    found = toxic[np.minimum(np.searchsorted(toxic, w.hashes), len(toxic) - 1)] == w.hashes
+    return np.bincount(w.text_of_word()[found], minlength=len(texts))
+
+
+def text_statistics(documents: DataFrame, toxic: np.ndarray) -> DataFrame:
+    """``doc_id`` and the counts of each whole text, one row per input row; NULL and empty texts count 0."""
+
+    def statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                counts = [pa.array(c.astype(np.int64)) for c in _count(part.column("text"), toxic)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *counts], ["doc_id", *COUNTS])
+
+    return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(statistics, _SCHEMA)
+
+
+def _documents_per_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            counts = [pa.array(c.astype(np.int64)) for c in _count(part.column("text"))]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *counts], ["doc_id", *COUNTS])
+            w = scan(part.column("text"), ALPHANUMERIC, fold_case=True)
+            pairs = np.unique(np.stack([w.hashes, w.text_of_word().astype(np.uint64)]), axis=1)
+            toxic = part.column("toxic").to_numpy(zero_copy_only=False)[pairs[1].astype(np.int64)]
+            words, which, n = np.unique(pairs[0], return_inverse=True, return_counts=True)
+            columns = [words.view(np.int64), n, np.bincount(which, toxic, len(words)).astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "n", "toxic"])
 
 
-def text_statistics(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the counts of each whole text, one row per input row; NULL and empty texts count 0."""
-    return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(_statistics, _SCHEMA)
+def toxic_words(documents: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Fingerprints of the words that almost only documents labelled toxic have, sorted.
+
+    The commonest come first where there are more than ``TOXIC_WORDS``, as the table is part of the model.
+    """
+    labelled = documents.select(F.col("doc_id").cast("long"), "text").join(labels.where("toxic is not null"), "doc_id")
+    words = labelled.select("toxic", "text").mapInArrow(_documents_per_word, "word long, n long, toxic long")
+    words = words.groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    typical = words.where((F.col("toxic") >= TOXIC_DOCUMENTS) & (F.col("toxic") >= TOXIC_SHARE * F.col("n")))
+    found = typical.orderBy(F.desc("toxic"), "word").limit(TOXIC_WORDS).select("word").toArrow()
+    return np.sort(found["word"].to_numpy().view(np.uint64))
 
 
 @dataclass(frozen=True)
@@ -123,24 +162,38 @@ def _precision(hit: np.ndarray, poor: np.ndarray) -> float:
     return float((hit & poor).sum() / (hit.sum() + 0.5))
 
 
+def _purity(poor: np.ndarray, n: np.ndarray, prior: float) -> np.ndarray:
+    """Share of poor rows, as if two more rows had the share ``prior``: larger groups prove more."""
+    return (poor + 2 * prior) / (n + 2)
+
+
+def _best_threshold(values: np.ndarray, poor: np.ndarray, prior: float) -> tuple[float, str, float]:
+    """Purity, sign and value of the threshold that tells poor rows from others best."""
+    order = np.argsort(values)
+    values, poor = values[order], poor[order]
+    n, p = np.arange(1, len(values)), np.cumsum(poor)[:-1]
+    cuts = np.flatnonzero(values[1:] > values[:-1])
+    best = (0.0, "", 0.0)
+    for sign, inside, hit in (("<", n, p), (">=", len(values) - n, poor.sum() - p)):
+        purity = _purity(hit[cuts], inside[cuts], prior)
+        if len(cuts) and purity.max() > best[0]:
+            cut = cuts[purity.argmax()]
+            best = (float(purity.max()), sign, float((values[cut] + values[cut + 1]) / 2))
+    return best
+
+
 def _grow(x: dict[str, np.ndarray], poor: np.ndarray, left: np.ndarray, most_tests: int) -> Rule:
-    """Add the threshold with the most information gain until only poor rows are covered."""
+    """Add the threshold that gives the purest rows until only poor ones are covered."""
     tests: tuple[tuple[str, str, float], ...] = ()
-    covered = left.copy()
+    covered, prior = left.copy(), float(poor[left].mean())
     while len(tests) < most_tests and (covered & ~poor).any():
-        p0, n0 = (covered & poor).sum(), covered.sum()
-        best, best_gain = None, 1e-9
-        for name, values in x.items():
-            for value in np.unique(np.quantile(values[covered], np.linspace(0.01, 0.99, 50))):
-                high = values >= value
-                for sign, hit in ((">=", covered & high), ("<", covered & ~high)):
-                    p, n = (hit & poor).sum(), hit.sum()
-                    gain = p * (np.log2(p / n) - np.log2(p0 / n0)) if p else 0.0
-                    if gain > best_gain:
-                        best, best_gain = ((name, sign, float(value)), hit), gain
-        if best is None:
+        found = {name: _best_threshold(values[covered], poor[covered], prior) for name, values in x.items()}
+        name = max(found, key=lambda n: found[n][0])
+        purity, sign, value = found[name]
+        if purity <= _purity(poor[covered].sum(), covered.sum(), prior):
             break
-        tests, covered = (*tests, best[0]), best[1]
+        tests = (*tests, (name, sign, value))
+        covered &= Rule(tests[-1:]).covers(x)
     return Rule(tests)
 
 
@@ -152,32 +205,43 @@ def learn_rules(
     part = np.arange(len(poor)) % 3
     grow_on, prune_on = part != 0, part == 0
     left = np.ones(len(poor), bool)
-    while len(rules) < most_rules and (left & grow_on & poor).any():
+    for _ in range(2 * most_rules):
+        if len(rules) == most_rules or not (left & grow_on & poor).any():
+            break
         rule = _grow(x, poor, left & grow_on, most_tests)
         shorter = [Rule(rule.tests[:k]) for k in range(1, len(rule.tests) + 1)]
         if not shorter:
             break
         rule = max(shorter, key=lambda r: _precision(r.covers(x) & left & prune_on, poor))
         hit = rule.covers(x) & left
-        if _precision(hit & prune_on, poor) < least_precision or _precision(hit & grow_on, poor) < least_precision:
-            break
-        rules.append(rule)
+        unseen = hit & prune_on
+        # few labels prove a rule together, but it must also hold on those that it was not grown on
+        if _precision(hit, poor) >= least_precision and unseen.any() and (unseen & poor).sum() >= least_precision * unseen.sum():
+            rules.append(rule)
         left &= ~hit
     return rules
 
 
-def rules_from_labels(statistics: DataFrame, labels: DataFrame, most_labelled: int = 50_000) -> list[Rule]:
-    """Learn rules from at most ``most_labelled`` documents with a ``quality`` of 0 or 1.
+def labelled_sample(labels: DataFrame, most_labelled: int) -> DataFrame:
+    """``doc_id``, ``poor`` and ``toxic`` of at most ``most_labelled`` labels, those with the lowest hashes of the id.
 
-    That bound is for fitting only: the documents with the lowest hash of their id are taken. Documents
-    that fail the base condition are left out, as no rule is needed for them.
+    A document is poor if its ``quality`` is 0 or it is toxic, and good if its ``quality`` is 1. Labels need ``quality``; ``toxic`` may be missing.
     """
-    labelled = labels.where("quality in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), "quality")
-    labelled = statistics.where(f"not ({BASE_FAILED})").join(labelled, "doc_id")
+    toxic = F.col("toxic").cast("int") if "toxic" in labels.columns else F.lit(None).cast("int")
+    known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), toxic.alias("toxic"))
+    # toxic or not, a document of unknown quality is no example of a good one
+    known = known.where("doc_id is not null and (quality in (0, 1) or toxic = 1)")
+    poor = F.coalesce(F.col("quality") == 0, F.lit(False)) | F.coalesce(F.col("toxic") == 1, F.lit(False))
+    known = known.groupBy("doc_id").agg(F.max(poor).alias("poor"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
+
+
+def rules_from_labels(statistics: DataFrame, labels: DataFrame) -> list[Rule]:
+    """Learn rules from labelled documents (``doc_id``, ``poor``); those that fail the base condition need no rule."""
+    labelled = statistics.where(f"not ({BASE_FAILED})").join(labels, "doc_id")
     sample = (
-        labelled.orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
-        .limit(most_labelled)
-        .selectExpr("quality = 0 as poor", *(f"{sql} as {name}" for name, sql in FEATURES.items()))
+        labelled.orderBy(F.xxhash64("doc_id"), "doc_id")
+        .selectExpr("poor", *(f"{sql} as {name}" for name, sql in FEATURES.items()))
         .toArrow()
     )
     x = {name: sample[name].to_numpy() for name in FEATURES}
@@ -192,13 +256,15 @@ def verdict(rules: list[Rule]) -> Column:
     return out.otherwise(F.lit(True))
 
 
-def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_quality(documents: DataFrame, labels: DataFrame, most_labelled: int = 50_000) -> DataFrame:
     """Statistics of each document, ``base_failed`` and ``kept``, one row per input row.
 
-    Labels may be missing, NULL or repeated; without any, only the base condition rejects.
+    Rules and toxic words are learned from at most ``most_labelled`` labels; that bound is for fitting only. Labels may
+    be missing, NULL or repeated (the worst counts); without any, only the base condition rejects.
     """
-    statistics = stored(text_statistics(documents), "statistics")
-    rules = rules_from_labels(statistics, labels)
+    sample = stored(labelled_sample(labels, most_labelled), "labels")
+    statistics = stored(text_statistics(documents, toxic_words(documents, sample)), "statistics")
+    rules = rules_from_labels(statistics, sample)
     return statistics.withColumn("base_failed", F.expr(BASE_FAILED)).withColumn(
         "kept", ~F.col("base_failed") & verdict(rules)
     )

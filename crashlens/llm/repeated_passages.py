@@ -28,6 +28,9 @@ PREFIX_WORDS = (1, 2, 4, 8)
 GROUP_SUFFIXES = 2_000_000
 PACKED_BYTES = 4 << 20
 
+#: Texts without an id get numbers from here on, by their content.
+UNNAMED = 1 << 62
+
 _SUFFIXES = "part long, docs array<long>, sizes array<int>, starts binary, nodes binary"
 
 
@@ -143,11 +146,14 @@ def _deal(groups: PrefixGroups, window: int) -> Callable:
                     continue
                 order = np.lexsort((starts, docs))
                 docs, starts, group, nodes = docs[order], starts[order], group[order], nodes[order]
+                _, leads, lead = np.unique(nodes, return_index=True, return_inverse=True)
                 first = np.zeros(len(nodes), bool)
-                first[np.unique(nodes, return_index=True)[1]] = True
+                first[leads] = True
+                # the same place of a repeated row is no repeat
+                later = (docs != docs[leads][lead]) | (starts != starts[leads][lead])
                 rows = []
-                if not first.all():
-                    rows.append(_packed(-1 - int(nodes[0] >> np.uint64(2)), docs[~first], starts[~first], None))
+                if later.any():
+                    rows.append(_packed(-1 - int(nodes[0] >> np.uint64(2)), docs[later], starts[later], None))
                 docs, starts, group, nodes = docs[first], starts[first], group[first], nodes[first]
                 order = np.argsort(group, kind="stable")
                 edges = np.flatnonzero(np.diff(group[order])) + 1
@@ -240,10 +246,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, most: int =
     A passage is a run of words covered by windows of ``window`` consecutive words whose sequence also starts
     earlier: in a document of smaller ``doc_id``, or before in the same one. Windows are judged on the input.
     Returns ``doc_id``, ``n_words``, ``removed`` (spans of word places) and ``kept_text`` (the other words, joined by
-    one space). NULL and empty texts have no words. Rows with equal ``doc_id`` should have equal texts, and are
-    treated alike; rows without a ``doc_id`` come back with the id -1.
+    one space). NULL and empty texts have no words. Repeated rows count as one document, and all keep the same words;
+    rows of one ``doc_id`` should have one text. Texts without a ``doc_id`` come after all others, in an order of
+    their own. An empty table gives an empty table.
     """
-    texts = documents.selectExpr("coalesce(cast(doc_id as long), -1) doc_id", "text")
+    unnamed = f"{UNNAMED} + (xxhash64(text) & {UNNAMED - 1})"
+    texts = documents.selectExpr(f"coalesce(cast(doc_id as long), {unnamed}) doc_id", "text")
     groups = prefix_groups(texts, window, most)
     shelves = 8 * groups.groups + 1
     suffixes = texts.mapInArrow(_deal(groups, window), _SUFFIXES)
@@ -251,6 +259,6 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, most: int =
     repeats = suffixes.mapInArrow(_repeats(shelves), _SUFFIXES)
     schema = "doc_id long, n_words long, removed array<struct<start: long, end: long>>, kept_text string"
     shelf = F.pmod("doc_id", F.lit(shelves)).alias("shelf")
-    return (
-        repeats.groupBy("part").cogroup(texts.select(shelf, "doc_id", "text").groupBy("shelf")).applyInArrow(_remove(window), schema)
-    )
+    shelved = texts.select(shelf, "doc_id", "text").groupBy("shelf")
+    left = repeats.groupBy("part").cogroup(shelved).applyInArrow(_remove(window), schema)
+    return left.withColumn("doc_id", F.when(F.col("doc_id") < UNNAMED, F.col("doc_id")))

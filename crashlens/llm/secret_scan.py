@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from itertools import islice, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +30,8 @@ PATTERNS = (
     ("hex", re.compile(r"[0-9a-f]{32,}"), 0, 32),
 )
 NOVEL = "novel"
+#: Compressed bytes for each character from which a string without digits counts as random.
+LETTERS_RATIO = 0.75
 _ORDER = {kind: i for i, kind in enumerate([*(p[0] for p in PATTERNS), NOVEL])}
 
 #: A string of 16 or more key characters, with the padding of base64.
@@ -60,6 +63,7 @@ session settings signature source standard static status storage string structur
 summary support system table target template terminal thread timeout timestamp title token transaction transform
 true type undefined unique update upload username utility validate value variable vector version virtual visible
 warning website width window workspace wrapper
+add and check find for from get has is key list load make new open parse read run save set start stop to user with write
 """
 
 
@@ -90,15 +94,24 @@ def spans_by_form(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], _ORDER[s[2]]))
 
 
+def _spelled(candidate: str) -> str:
+    """A string of letters as lower-case words, as the dictionary has them; one with digits as it is."""
+    if re.search("[0-9]", candidate):
+        return candidate
+    return " ".join(re.findall("[A-Z]?[a-z]+|[A-Z]+", candidate)).lower()
+
+
 def novel_spans(
-    text: str, novelty: Novelty, known: list[tuple[int, int, str]], least_ratio: float = 0.72, around: int = 400
+    text: str, novelty: Novelty, known: list[tuple[int, int, str]], least_ratio: float = 0.62, around: int = 400
 ) -> list[tuple[int, int, str]]:
     """Incompressible strings in sensitive contexts that no known span overlaps.
 
-    A string counts if it has letters and digits and adds ``least_ratio`` bytes per character to the
-    ``around`` characters on both sides. Base64 of random bytes adds 0.75 and more.
+    A string counts if it adds ``least_ratio`` bytes per character (``LETTERS_RATIO`` without digits) to the ``around``
+    characters on both sides. Among other keys, random letters and digits add 0.64, and base64 0.75. ``known`` is
+    sorted by start.
     """
     found = []
+    passed = 0  # known spans that end before the string
     last = -REACH - 1  # end of the last long string in reach of a sensitive word; the next one may be the key
     for m in LONG.finditer(text):
         start, end = m.span()
@@ -107,15 +120,18 @@ def novel_spans(
         if not follows and not SENSITIVE.search(text, max(0, start - REACH - len("passphrase")), start):
             continue
         last = end
-        if not re.search("[0-9]", candidate) or not re.search("[A-Za-z]", candidate):
-            continue
-        if any(start < b and a < end for a, b, _ in known):
+        while passed < len(known) and known[passed][1] <= start:
+            passed += 1
+        if any(start < b for _, b, _ in takewhile(lambda span: span[0] < end, islice(known, passed, None))):
             continue
         # further copies would explain the string, so they are blanked out
         reach, blank = around + len(candidate), " " * len(candidate)
         before = text[max(0, start - reach) : start].replace(candidate, blank)[-around:]
         after = text[end : end + reach].replace(candidate, blank)[:around]
-        if novelty.added_bytes(before + after, candidate) >= least_ratio * len(candidate):
+        # short surroundings are filled up with identifiers, so that a letter costs the same in every text
+        near = (IDENTIFIERS + before + after)[-2 * around :]
+        least = least_ratio if re.search("[0-9]", candidate) else LETTERS_RATIO
+        if novelty.added_bytes(near, _spelled(candidate)) >= least * len(candidate):
             found.append((start, end, NOVEL))
     return found
 

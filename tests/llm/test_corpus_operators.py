@@ -396,3 +396,66 @@ def test_rows_without_ids_and_repeated_rows_are_kept(spark, tmp_path):
     ]
     assert [len(r.collect()) for r in results] == [len(rows)] * len(results)
     assert {r.doc_id for r in sparse_suffixes.shared_passages(documents).collect()} == {-1, 4, 5}
+
+
+def test_repeated_rows_keep_their_passages_in_any_partitioning(spark):
+    text = " ".join(f"term{i}" for i in range(80))
+    rows = [(1, text), (1, text), (2, text + " more"), (None, text), (None, "new " + text), (None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 5):
+        found = repeated_passages.remove_repeated_passages(documents.repartition(parts)).collect()
+        left = sorted((r.doc_id or 0, len(r.kept_text.split())) for r in found)
+        # without an id: nothing, and a new word before the passage
+        assert left == [(0, 0), (0, 0), (0, 1), (1, 80), (1, 80), (2, 1)]
+
+
+def test_random_letters_are_secrets_and_names_are_not():
+    novelty = secret_scan.Novelty()
+    rng = np.random.default_rng(6)
+    # made-up keys and a made-up request
+    keys = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"), 32)) for _ in range(50)]
+    found = [secret_scan.novel_spans(f"Authorization: Bearer {k}\n", novelty, []) for k in keys]
+    assert found == [[(22, 54, "novel")]] * 50
+    for name in ("AuthenticationServiceProvider", "signature_verification_algorithm", "getAccessTokenFromRequestHeader"):
+        assert secret_scan.novel_spans(f"the token is read by {name}\n", novelty, []) == []
+
+
+def test_known_spans_hide_only_what_they_overlap():
+    # made-up keys
+    rng = np.random.default_rng(2)
+    text = "".join(f"auth {''.join(rng.choice(list('abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMN23456789'), 30))}\n" for _ in range(12))
+    everything = secret_scan.novel_spans(text, secret_scan.Novelty(), [])
+    known = [(*span[:2], "hex") for span in everything[::3]]
+    assert len(everything) == 12
+    assert secret_scan.novel_spans(text, secret_scan.Novelty(), known) == [s for i, s in enumerate(everything) if i % 3]
+
+
+def test_toxic_documents_are_rejected_by_words_learned_from_labels(spark):
+    rng = np.random.default_rng(9)
+    words = [f"plain{i}" for i in range(300)]
+    rows, labels = [], []
+    for i in range(900):
+        own = [words[j] for j in rng.integers(0, 300, 60)]
+        if i % 9 == 0:
+            own[3], own[20] = "Vile,", "vile"  # stands for an insult
+        rows.append((i, " ".join(own)))
+        if i % 2:
+            labels.append((i, 1, int(i % 9 == 0)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    judged = quality_rules.judge_quality(documents, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    assert {r.doc_id for r in judged.where("not kept").collect()} == set(range(0, 900, 9))
+
+
+def test_text_statistics_equal_plain_counts(spark, documents, texts):
+    found = {r.doc_id: r for r in quality_rules.text_statistics(documents, np.zeros(0, np.uint64)).collect()}
+    for i, t in texts.items():
+        text = t or ""
+        w = WORD.findall(text)
+        places = defaultdict(list)
+        for k in range(len(w) - 7):
+            places[tuple(w[k : k + 8])].append(k)
+        repeated = {k + j for at in places.values() if len(at) > 1 for k in at for j in range(8)}
+        lines = [line for line in text.split("\n") if WORD.search(line)]
+        r = found[i]
+        assert (r.n_words, r.word_chars, r.n_symbols) == (len(w), sum(map(len, w)), sum(text.count(c) for c in "#*$%&|<>"))
+        assert (r.n_dup_lines, r.n_repeat_words) == (len(lines) - len(set(lines)), len(repeated))
