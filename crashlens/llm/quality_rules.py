@@ -17,12 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from crashlens.llm.frames import stored
 from crashlens.llm.words import ALPHANUMERIC, SPACED, fingerprints_of_runs, mixed, scan, slices
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_digits", "n_capitals", "n_marks", "n_toxic_words")
-_SCHEMA = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)
 
 #: What rules may test; each is a ratio or count that doesn't depend on the size of the corpus.
 FEATURES = {
@@ -103,16 +103,22 @@ def _toxic_words(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return np.bincount(w.text_of_word()[found], minlength=len(texts))
 
 
-def text_statistics(documents: DataFrame, toxic: np.ndarray) -> DataFrame:
-    """``doc_id`` and the counts of each whole text, one row per input row; NULL and empty texts count 0."""
+def text_statistics(documents: DataFrame, toxic: np.ndarray, *carried: str) -> DataFrame:
+    """``doc_id``, the counts of each whole text and the ``carried`` columns, one row per input row.
+
+    NULL and empty texts count 0.
+    """
 
     def statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 counts = [pa.array(c.astype(np.int64)) for c in _count(part.column("text"), toxic)]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *counts], ["doc_id", *COUNTS])
+                others = [part.column(c) for c in carried]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *counts, *others], ["doc_id", *COUNTS, *carried])
 
-    return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(statistics, _SCHEMA)
+    texts = documents.select(F.col("doc_id").cast("long"), "text", *carried)
+    numbers = [StructField(c, LongType()) for c in ("doc_id", *COUNTS)]
+    return texts.mapInArrow(statistics, StructType([*numbers, *(texts.schema[c] for c in carried)]))
 
 
 def _documents_per_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,13 +132,13 @@ def _documents_per_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "n", "toxic"])
 
 
-def toxic_words(documents: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Fingerprints of the words that almost only documents labelled toxic have, sorted.
+def toxic_words(labelled: DataFrame) -> np.ndarray:
+    """Fingerprints of the words that almost only documents labelled ``toxic`` have, sorted.
 
     The commonest come first where there are more than ``TOXIC_WORDS``, as the table is part of the model.
     """
-    labelled = documents.select(F.col("doc_id").cast("long"), "text").join(labels.where("toxic is not null"), "doc_id")
-    words = labelled.select("toxic", "text").mapInArrow(_documents_per_word, "word long, n long, toxic long")
+    texts = labelled.where("toxic is not null").select("toxic", "text")
+    words = texts.mapInArrow(_documents_per_word, "word long, n long, toxic long")
     words = words.groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     typical = words.where((F.col("toxic") >= TOXIC_DOCUMENTS) & (F.col("toxic") >= TOXIC_SHARE * F.col("n")))
     found = typical.orderBy(F.desc("toxic"), "word").limit(TOXIC_WORDS).select("word").toArrow()
@@ -236,12 +242,12 @@ def labelled_sample(labels: DataFrame, most_labelled: int) -> DataFrame:
     return known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
 
 
-def rules_from_labels(statistics: DataFrame, labels: DataFrame) -> list[Rule]:
-    """Learn rules from labelled documents (``doc_id``, ``poor``); those that fail the base condition need no rule."""
-    labelled = statistics.where(f"not ({BASE_FAILED})").join(labels, "doc_id")
+def rules_from_labels(statistics: DataFrame) -> list[Rule]:
+    """Learn rules from the statistics of ``poor`` and good documents; those that fail the base condition need none."""
     sample = (
-        labelled.orderBy(F.xxhash64("doc_id"), "doc_id")
-        .selectExpr("poor", *(f"{sql} as {name}" for name, sql in FEATURES.items()))
+        statistics.where(f"not ({BASE_FAILED})")
+        .selectExpr("doc_id", "poor", *(f"{sql} as {name}" for name, sql in FEATURES.items()))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
         .toArrow()
     )
     x = {name: sample[name].to_numpy() for name in FEATURES}
@@ -256,15 +262,20 @@ def verdict(rules: list[Rule]) -> Column:
     return out.otherwise(F.lit(True))
 
 
-def judge_quality(documents: DataFrame, labels: DataFrame, most_labelled: int = 50_000) -> DataFrame:
-    """Statistics of each document, ``base_failed`` and ``kept``, one row per input row.
+def judge_quality(documents: DataFrame, labels: DataFrame, *carried: str, most_labelled: int = 50_000) -> DataFrame:
+    """Statistics of each document, ``carried`` columns, ``base_failed`` and ``kept``, one row per input row.
 
     Rules and toxic words are learned from at most ``most_labelled`` labels; that bound is for fitting only. Labels may
-    be missing, NULL or repeated (the worst counts); without any, only the base condition rejects.
+    be missing, NULL or repeated (the worst counts); without any, only the base condition rejects. All documents are
+    then judged in one pass, without a shuffle.
     """
-    sample = stored(labelled_sample(labels, most_labelled), "labels")
-    statistics = stored(text_statistics(documents, toxic_words(documents, sample)), "statistics")
-    rules = rules_from_labels(statistics, sample)
-    return statistics.withColumn("base_failed", F.expr(BASE_FAILED)).withColumn(
-        "kept", ~F.col("base_failed") & verdict(rules)
+    sample = F.broadcast(labelled_sample(labels, most_labelled))
+    labelled = documents.select(F.col("doc_id").cast("long"), "text").join(sample, "doc_id").dropDuplicates(["doc_id"])
+    labelled = stored(labelled, "labelled-documents")
+    toxic = toxic_words(labelled)
+    rules = rules_from_labels(text_statistics(labelled, toxic, "poor"))
+    return (
+        text_statistics(documents, toxic, *carried)
+        .withColumn("base_failed", F.expr(BASE_FAILED))
+        .withColumn("kept", ~F.col("base_failed") & verdict(rules))
     )
