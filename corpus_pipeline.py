@@ -3,7 +3,7 @@
 Each stage takes (spark, documents, tables_dir) and returns the documents that it keeps, with the same
 columns, whatever their names; the last returns the token files' contents by document. Between stages the documents
 are written to the shared folder and read again, so that a lost executor costs one stage at most. Documents without an
-id can't be told apart: no stage but the source mix drops them.
+id can't be told apart, so the stages for duplicates and benchmark passages keep them.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ def _but(documents: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    judged = quality_rules.judge_quality(documents, jobs.table(spark, tables_dir, "labels"))
-    return _but(documents, judged.where("not kept"))
+    whole = documents.select("doc_id", "text", F.struct(*without(documents)).alias("document"))
+    judged = quality_rules.judge_quality(whole, jobs.table(spark, tables_dir, "labels"), "document")
+    return judged.where("kept").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,6 +33,8 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, tables_dir
     groups = stored(near_duplicates.near_duplicate_groups(documents), "near-duplicates")
     left = _but(documents, groups.where("not kept"))
     repeated = groups.where("kept and doc_id >= 0").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return left
     again = left.join(repeated.select(F.col("doc_id").alias("_again")), left["doc_id"] == F.col("_again"), "left_semi")
     return _but(left, repeated).unionAll(again.dropDuplicates(["doc_id", "text"]))
 
