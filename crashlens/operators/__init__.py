@@ -1,6 +1,6 @@
 """Reusable DataFrame operators: deduplication, pre-aggregated joins and rankings."""
 
-from crashlens.operators.dedup import distinct_rows, versions_per_key
+from crashlens.operators.dedup import distinct_in_full, distinct_rows, split_repeated, versions_per_key
 from crashlens.operators.joins import distinct_keys, joined_count_per_group, keyed_counts
 from crashlens.operators.ranking import (
     most_frequent_values,
@@ -12,6 +12,7 @@ from crashlens.operators.ranking import (
 )
 
 __all__ = [
+    "distinct_in_full",
     "distinct_keys",
     "distinct_rows",
     "joined_count_per_group",
@@ -21,6 +22,7 @@ __all__ = [
     "positions_within",
     "rank_band",
     "rows_at_group_max",
+    "split_repeated",
     "top_k",
     "versions_per_key",
 ]

@@ -1,24 +1,42 @@
 """Removal of rows repeated in every column.
 
-Spark plans ``distinct`` as a two-phase hash aggregate keyed by the whole row: each task first
-collapses the copies it holds, then only one row per distinct value per task crosses the
-shuffle. So even a single row copied into a third of the table costs one row per task on the
-wire, and the shuffle is spread by a hash of the whole row, not by a possibly hot unit key.
-Filters applied after it on any column are pushed below it by Catalyst.
+Most rows of an extract have no copy. Rows are first counted by a hash of all columns, which moves a few bytes per
+row. Those whose hash occurs once are kept as they are, without a shuffle. Only the others are compared in full, by
+a two-phase hash aggregate keyed by the whole row: each task first collapses the copies it holds, so even a single
+row copied into a third of the table costs one row per task on the wire. Filters applied after it on any column are
+pushed below it by Catalyst.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.operators.candidates import key_hash, split_by_keys
+
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Every distinct row once; NULL equals NULL; all columns unchanged.
 
-    The row is grouped as one struct key rather than as one key per column: the same
-    semantics with a smaller generated aggregation (about a third faster on the 37-column
-    units table), and filters on any column still reach the scan.
+    ``df`` is read three times, so it should be a table or something as cheap to read.
+    """
+    repeated, single = split_repeated(df, df.columns)
+    return single.union(distinct_in_full(repeated))
+
+
+def split_repeated(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that may share their ``keys`` with another row, and all those that certainly do not."""
+    hashes = df.groupBy(key_hash(keys).alias("_hash")).agg(F.count(F.lit(1)).alias("_rows"))
+    return split_by_keys(df, keys, hashes.where("_rows > 1").select("_hash"))
+
+
+def distinct_in_full(df: DataFrame) -> DataFrame:
+    """Every distinct row once, for tables with many copies: all rows are shuffled.
+
+    The row is grouped as one struct key rather than as one key per column: the same semantics with a smaller
+    generated aggregation, and filters on any column still reach the scan.
     """
     return df.select(F.struct(*[F.col(c) for c in df.columns]).alias("_row")).distinct().select("_row.*")
 

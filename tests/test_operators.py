@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.functions.predicates import is_numeric_code
-from crashlens.operators import positions, positions_within, rank_band, rows_at_group_max, versions_per_key
+from crashlens.operators import (
+    distinct_rows,
+    positions,
+    positions_within,
+    rank_band,
+    rows_at_group_max,
+    split_repeated,
+    versions_per_key,
+)
 from crashlens.plans.approximate import row_fingerprint
 from tests.conftest import as_bag
 
@@ -77,3 +85,14 @@ def test_fingerprint_separates_null_positions(spark):
     fp = df.select(*row_fingerprint(df)).distinct()
     assert fp.count() == 2
     assert df.select(F.struct(*row_fingerprint(df))).distinct().count() == 2
+
+
+def test_only_possible_copies_are_compared_whole(spark):
+    # The same text beside a NULL on either side: different rows, though their hashes agree.
+    rows = [(n, f"text {n}", None) for n in range(3000)] + [(7, None, "text 7"), (None, None, None)]
+    copies = [rows[7], rows[8], rows[8], rows[-1]]
+    df = spark.createDataFrame(rows + copies, "a int, b string, c string").repartition(4)
+    repeated, single = split_repeated(df, df.columns)
+    assert 8 <= repeated.count() < 20
+    assert as_bag(repeated.union(single).collect()) == as_bag(rows + copies)
+    assert as_bag(distinct_rows(df).collect()) == as_bag(rows)

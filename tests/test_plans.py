@@ -66,3 +66,16 @@ def test_unit_key_joins_are_pre_aggregated(spark):
     joins = [line for line in plan.splitlines() if "Join" in line]
     assert joins
     assert "partial_count" in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.distinct_units,
+    ],
+    ids=lambda j: j.__name__,
+)
+def test_rows_without_copies_are_not_shuffled_whole(spark, job):
+    plan = final_plan(job(spark, data_dir("sf0.001")))
+    assert wide_shuffles(plan) == 1
+    assert "getbit(" in plan.split("Exchange hashpartitioning(_row#")[1]
