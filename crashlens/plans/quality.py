@@ -8,27 +8,32 @@ from pyspark.sql.types import StringType
 
 from crashlens import schema
 from crashlens.functions import predicates as p
-from crashlens.operators import distinct_keys, distinct_rows, versions_per_key
+from crashlens.operators import distinct_rows, versions_per_key
 
 
 def orphan_unit_keys(units: DataFrame, others: dict[str, DataFrame]) -> DataFrame:
     """Unit keys used by other tables that no units row carries, with their row counts.
 
-    ``others`` maps a source name to its table. Every table is first counted per key (map-side
-    combined), the counts are unioned and anti-joined once with the distinct unit keys. A NULL
-    key never matches, so such rows are reported as orphans.
+    ``others`` maps a source name to its table. The keys of all tables are counted together in one aggregation, so
+    no table is sorted or joined. A NULL key never matches, so such rows are reported as orphans.
     """
-    counted = None
-    for name, df in others.items():
-        part = (
-            df.groupBy(*schema.UNIT_KEY)
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(name).alias("source_table"), *schema.UNIT_KEY, "row_count")
-        )
-        counted = part if counted is None else counted.unionByName(part)
-    unit_keys = distinct_keys(units)
-    return counted.join(unit_keys, list(schema.UNIT_KEY), "left_anti").select(
-        "source_table", "CRASH_ID", "UNIT_NBR", F.col("row_count").cast("bigint")
+    keys = list(schema.UNIT_KEY)
+    rows = units.dropna(subset=keys).select(*keys, F.lit(None).cast("int").alias("_source"))
+    for place, df in enumerate(others.values()):
+        rows = rows.union(df.select(*keys, F.lit(place).alias("_source")))
+    counted = rows.groupBy(*keys).agg(
+        F.count_if(F.col("_source").isNull()).alias("_units"),
+        *[F.count_if(F.col("_source") == place).alias(f"_rows_{place}") for place in range(len(others))],
+    )
+    sources = [
+        F.struct(F.lit(name).alias("source_table"), F.col(f"_rows_{place}").alias("row_count"))
+        for place, name in enumerate(others)
+    ]
+    return (
+        counted.where("_units = 0")
+        .select(*keys, F.explode(F.array(*sources)).alias("_orphan"))
+        .where("_orphan.row_count > 0")
+        .select("_orphan.source_table", *keys, "_orphan.row_count")
     )
 
 

@@ -79,3 +79,7 @@ def test_rows_without_copies_are_not_shuffled_whole(spark, job):
     plan = final_plan(job(spark, data_dir("sf0.001")))
     assert wide_shuffles(plan) == 1
     assert "getbit(" in plan.split("Exchange hashpartitioning(_row#")[1]
+
+
+def test_orphans_need_no_join(spark):
+    assert "Join" not in final_plan(jobs.orphan_unit_keys(spark, data_dir("sf0.001")))
