@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crashlens.operators.candidates import key_hash, split_by_keys
 from crashlens.schema import UNIT_KEY
 from crashlens.sources.sinks import path_exists, was_written
 
@@ -27,16 +29,27 @@ def _parts(spark: SparkSession, folder: str, part: str, schema: StructType, befo
     return spark.read.schema(schema).parquet(f"{folder}/{part}").where(F.col("delivery") < before)
 
 
-def _versions(spark: SparkSession, folder: str, row: StructType, keys: Sequence[str], before: int) -> DataFrame:
-    """Every row version with its first and last delivery."""
+def _started(spark: SparkSession, folder: str, row: StructType, before: int) -> DataFrame:
+    """Every row version with its first delivery."""
     started = _parts(spark, folder, "started", StructType([*row.fields]).add("started_by", "string"), before)
+    return started.withColumnRenamed("delivery", "first_delivery")
+
+
+def _ended(spark: SparkSession, folder: str, row: StructType, keys: Sequence[str], before: int) -> DataFrame:
+    """How and when row versions ended, by key and first delivery."""
     ends = StructType([row[k] for k in keys]).add("first_delivery", "integer").add("ended_by", "string")
     ended = _parts(spark, folder, "ended", ends, before)
-    return started.withColumnRenamed("delivery", "first_delivery").join(
-        ended.select(*keys, "first_delivery", "ended_by", (F.col("delivery") - 1).alias("last_delivery")),
-        [*keys, "first_delivery"],
-        "left",
-    )
+    return ended.select(*keys, "first_delivery", "ended_by", (F.col("delivery") - 1).alias("last_delivery"))
+
+
+def _content(columns: Sequence[str]) -> Column:
+    """128 bits that stand for a whole row, so that versions of a key are compared without moving them.
+
+    Which columns are NULL is part of it. Two versions of one key agree by chance once in 10^38 times.
+    """
+    missing = F.array(*[F.col(c).isNull() for c in columns])
+    forwards, backwards = F.xxhash64(F.struct(*columns), missing), F.xxhash64(missing, F.struct(*reversed(columns)))
+    return F.struct(forwards.alias("a"), backwards.alias("b"))
 
 
 def apply_delivery(rows: DataFrame, folder: str, number: int, keys: Sequence[str] = UNIT_KEY) -> bool:
@@ -50,17 +63,32 @@ def apply_delivery(rows: DataFrame, folder: str, number: int, keys: Sequence[str
         return False
     if number > 1 and not was_written(spark, f"{folder}/ended/delivery={number - 1}"):
         raise ValueError(f"delivery {number - 1} comes before delivery {number}")
-    current = _versions(spark, folder, rows.schema, keys, number).where("last_delivery is null")
-    old = current.select(*keys, "first_delivery", F.struct(*rows.columns).alias("_old"))
-    new = rows.select(*keys, F.struct(*rows.columns).alias("_new"))
+    if number == 1:
+        rows.withColumn("started_by", F.lit(ADDED)).write.mode("overwrite").parquet(f"{folder}/started/delivery=1")
+        _ended(spark, folder, rows.schema, keys, 1).drop("last_delivery").write.mode("overwrite").parquet(
+            f"{folder}/ended/delivery=1"
+        )
+        return True
+    content = _content(rows.columns)
+    old = _started(spark, folder, rows.schema, number).select(*keys, "first_delivery", content.alias("_old"))
+    old = old.join(_ended(spark, folder, rows.schema, keys, number), [*keys, "first_delivery"], "left_anti")
+    new = rows.select(*keys, content.alias("_new"))
     changes = old.join(new, list(keys), "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
-
-    started = changes.where("_new is not null")
-    started = started.select("_new.*", F.when(F.col("_old").isNull(), ADDED).otherwise(CHANGED).alias("started_by"))
-    started.write.mode("overwrite").parquet(f"{folder}/started/delivery={number}")
-    ended = changes.where("_old is not null")
-    ended = ended.select(*keys, "first_delivery", F.when(F.col("_new").isNull(), WITHDRAWN).otherwise(CHANGED).alias("ended_by"))
-    ended.write.mode("overwrite").parquet(f"{folder}/ended/delivery={number}")
+    changes = changes.select(
+        *keys,
+        "first_delivery",
+        F.when(F.col("_old").isNull(), ADDED).when(F.col("_new").isNotNull(), CHANGED).alias("started_by"),
+        F.when(F.col("_new").isNull(), WITHDRAWN).when(F.col("_old").isNotNull(), CHANGED).alias("ended_by"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        started = changes.where("started_by is not null").select(*keys, "started_by")
+        candidates, _ = split_by_keys(rows, keys, started.select(key_hash(keys)))
+        started = candidates.join(started, list(keys)).select(*rows.columns, "started_by")
+        started.write.mode("overwrite").parquet(f"{folder}/started/delivery={number}")
+        ended = changes.where("ended_by is not null").select(*keys, "first_delivery", "ended_by")
+        ended.write.mode("overwrite").parquet(f"{folder}/ended/delivery={number}")
+    finally:
+        changes.unpersist()
     return True
 
 
@@ -73,5 +101,9 @@ def read_history(spark: SparkSession, folder: str, row: StructType, keys: Sequen
     number = 1
     while was_written(spark, f"{folder}/ended/delivery={number}"):
         number += 1
-    versions = _versions(spark, folder, row, keys, number)
-    return versions.select(*row.names, "first_delivery", "last_delivery", "started_by", "ended_by")
+    started, ended = _started(spark, folder, row, number), _ended(spark, folder, row, keys, number)
+    version = [*keys, "first_delivery"]
+    candidates, current = split_by_keys(started, version, ended.select(key_hash(version)))
+    names = [*row.names, "first_delivery", "last_delivery", "started_by", "ended_by"]
+    current = current.withColumns({"last_delivery": F.lit(None).cast("int"), "ended_by": F.lit(None).cast("string")})
+    return candidates.join(ended, version, "left").select(*names).union(current.select(*names))

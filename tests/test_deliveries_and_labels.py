@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from crashlens.plans import history, label_spellings
 from crashlens.plans.report import report_plans
@@ -60,6 +61,27 @@ def test_history_of_random_deliveries(spark, tmp_path):
         history.apply_delivery(rows, folder, 7)
 
 
+def test_history_finds_changes_without_joining_whole_rows(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(self, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().toString())
+        write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    row = "CRASH_ID long, UNIT_NBR int, a string, b string"
+    first, second = [(1, 1, None, "x"), (2, 1, "y", None)], [(1, 1, "x", None), (2, 1, "y", None)]
+    for number, rows in enumerate((first, second), 1):
+        history.apply_delivery(spark.createDataFrame(rows, row), str(tmp_path), number)
+    assert "getbit(" in plans[2]
+    found = history.read_history(spark, str(tmp_path), spark.createDataFrame(first, row).schema)
+    assert as_bag(found.collect()) == as_bag([
+        (1, 1, None, "x", 1, 1, "added", "changed"),
+        (1, 1, "x", None, 2, None, "changed", None),
+        (2, 1, "y", None, 1, None, "added", None),
+    ])
+
+
 def test_report_changes_are_the_differences_of_all_results(spark):
     names = ("units", "person", "charges", "damages")
     new = CrashTables(*fixture_tables(spark))
