@@ -77,8 +77,6 @@ def hit_and_run_by_licence_type(units: DataFrame, person: DataFrame, units_disti
 def killed_drivers_by_airbag_status(units: DataFrame, person: DataFrame, units_distinct: bool = False) -> DataFrame:
     """Killed-driver joined rows per (make, airbag status), NULLs as their own groups."""
     pp = keyed_counts(person, "_np", by=["PRSN_AIRBAG_ID"], where=p.is_killed_driver())
-    # only units with a killed driver are worth deduplicating
-    units = units.join(pp, list(schema.UNIT_KEY), "left_semi")
     u = keyed_counts(_u(units, units_distinct), "_nu", by=["VEH_MAKE_ID"])
     return joined_count_per_group([u, pp], ["_nu", "_np"], ["VEH_MAKE_ID", "PRSN_AIRBAG_ID"], "killed_drivers")
 
