@@ -68,8 +68,6 @@ def airbag_fatality_makes(
         "_np",
         where=p.is_killed_driver() & (F.col("PRSN_AIRBAG_ID") == schema.AIRBAG_NOT_DEPLOYED),
     )
-    # only units with such a driver are worth deduplicating
-    units = units.join(pp, list(schema.UNIT_KEY), "left_semi")
     u = keyed_counts(_distinct(units, units_distinct), "_nu", by=["VEH_MAKE_ID"], where=unit_filter)
     counts = joined_count_per_group([u, pp], ["_nu", "_np"], ["VEH_MAKE_ID"], "Number_of_Undeployed_Airbag")
     return top_k(counts, "Number_of_Undeployed_Airbag", ["VEH_MAKE_ID"], k)

@@ -85,6 +85,6 @@ def test_orphans_need_no_join(spark):
     assert "Join" not in final_plan(jobs.orphan_unit_keys(spark, data_dir("sf0.001")))
 
 
-@pytest.mark.parametrize("job", [jobs.killed_drivers_by_airbag_status], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [jobs.killed_drivers_by_airbag_status, jobs.airbag_fatality_makes], ids=lambda j: j.__name__)
 def test_whole_unit_rows_are_not_joined_with_persons(spark, job):
     assert "LeftSemi" not in final_plan(job(spark, data_dir("sf0.001")))
