@@ -72,6 +72,7 @@ def test_unit_key_joins_are_pre_aggregated(spark):
     "job",
     [
         jobs.distinct_units,
+        jobs.casualty_tables,
     ],
     ids=lambda j: j.__name__,
 )
