@@ -74,6 +74,7 @@ def test_unit_key_joins_are_pre_aggregated(spark):
         jobs.distinct_units,
         jobs.casualty_tables,
         jobs.top_vehicle_colors,
+        jobs.injury_totals_by_body_style,
     ],
     ids=lambda j: j.__name__,
 )
