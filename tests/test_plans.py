@@ -75,6 +75,7 @@ def test_unit_key_joins_are_pre_aggregated(spark):
         jobs.casualty_tables,
         jobs.top_vehicle_colors,
         jobs.injury_totals_by_body_style,
+        jobs.plate_state_codes,
     ],
     ids=lambda j: j.__name__,
 )
