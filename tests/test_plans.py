@@ -76,6 +76,7 @@ def test_unit_key_joins_are_pre_aggregated(spark):
         jobs.top_vehicle_colors,
         jobs.injury_totals_by_body_style,
         jobs.plate_state_codes,
+        jobs.killed_per_thousand_units_by_plate_state,
     ],
     ids=lambda j: j.__name__,
 )
