@@ -77,6 +77,7 @@ def test_unit_key_joins_are_pre_aggregated(spark):
         jobs.injury_totals_by_body_style,
         jobs.plate_state_codes,
         jobs.killed_per_thousand_units_by_plate_state,
+        jobs.ejection_deaths_by_body_style,
     ],
     ids=lambda j: j.__name__,
 )
