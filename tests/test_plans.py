@@ -79,6 +79,7 @@ def test_unit_key_joins_are_pre_aggregated(spark):
         jobs.killed_per_thousand_units_by_plate_state,
         jobs.ejection_deaths_by_body_style,
         jobs.casualty_rank_band,
+        jobs.contributing_factor_counts,
     ],
     ids=lambda j: j.__name__,
 )
