@@ -80,6 +80,7 @@ def test_unit_key_joins_are_pre_aggregated(spark):
         jobs.ejection_deaths_by_body_style,
         jobs.casualty_rank_band,
         jobs.contributing_factor_counts,
+        jobs.top_plate_states,
     ],
     ids=lambda j: j.__name__,
 )
