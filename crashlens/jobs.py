@@ -17,6 +17,7 @@ from crashlens.plans.charge_families import charge_text_families as _charge_text
 from crashlens.plans.risk_tree import fatality_risk_tree as _fatality_risk_tree
 from crashlens.plans.vehicle_links import crashes_linked_by_vehicle as _crashes_linked_by_vehicle
 from crashlens.plans.zip_rates import steady_zip_rates as _steady_zip_rates
+from crashlens.schema import UNIT_KEY
 from crashlens.sources.catalog import TableCatalog, scan_named_tables
 from crashlens.sources.validation import validate_input_columns as _validate
 
@@ -212,7 +213,7 @@ def killed_per_thousand_units_by_plate_state(spark: SparkSession, tables_dir: st
 
 
 def distinct_units(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_rows(_units(spark, tables_dir))
+    return distinct_rows(_units(spark, tables_dir), UNIT_KEY)
 
 
 def distinct_damages(spark: SparkSession, tables_dir: str) -> DataFrame:

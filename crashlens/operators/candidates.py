@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Each holds 64 bits.
-SLOTS = 1 << 20
+SLOTS = 1 << 21
 
 
 def key_hash(columns: Sequence[str]) -> Column:

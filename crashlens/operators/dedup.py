@@ -1,7 +1,7 @@
 """Removal of rows repeated in every column.
 
-Most rows of an extract have no copy. Rows are first counted by a hash of all columns, which moves a few bytes per
-row. Those whose hash occurs once are kept as they are, without a shuffle. Only the others are compared in full, by
+Most rows of an extract have no copy. Rows are first counted by a hash, which moves a few bytes per row. Those whose
+hash occurs once are kept as they are, without a shuffle. Only the others are compared in full, by
 a two-phase hash aggregate keyed by the whole row: each task first collapses the copies it holds, so even a single
 row copied into a third of the table costs one row per task on the wire. Filters applied after it on any column are
 pushed below it by Catalyst.
@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from crashlens.operators.candidates import key_hash, split_by_keys
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
+def distinct_rows(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Every distinct row once; NULL equals NULL; all columns unchanged.
 
-    ``df`` is read three times, so it should be a table or something as cheap to read.
+    ``df`` is read three times, so it should be a table or something as cheap to read. ``keys`` are columns that
+    different rows seldom share, all columns by default. Copies share them too, so only they are read to find the
+    rows that may have copies. The result doesn't depend on them.
     """
-    repeated, single = split_repeated(df, df.columns)
+    repeated, single = split_repeated(df, keys or df.columns)
     return single.union(distinct_in_full(repeated))
 
 

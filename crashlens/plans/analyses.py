@@ -30,7 +30,7 @@ from crashlens.operators import (
 
 
 def _distinct(units: DataFrame, units_distinct: bool) -> DataFrame:
-    return units if units_distinct else distinct_rows(units)
+    return units if units_distinct else distinct_rows(units, schema.UNIT_KEY)
 
 
 def _one_count(df: DataFrame, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from crashlens.plans import analyses
 
 
 def _u(units: DataFrame, units_distinct: bool) -> DataFrame:
-    return units if units_distinct else distinct_rows(units)
+    return units if units_distinct else distinct_rows(units, schema.UNIT_KEY)
 
 
 def casualties_by_make(units: DataFrame, units_distinct: bool = False) -> DataFrame:

@@ -37,7 +37,7 @@ def fatalities_by_death_month(person: DataFrame) -> DataFrame:
 
 def helmet_use_of_killed_motorcyclists(units: DataFrame, person: DataFrame, units_distinct: bool = False) -> DataFrame:
     """Killed person rows on motorcycle units per helmet label, joined per distinct unit row."""
-    u = units if units_distinct else distinct_rows(units)
+    u = units if units_distinct else distinct_rows(units, schema.UNIT_KEY)
     uc = keyed_counts(u, "_nu", where=F.col("VEH_BODY_STYL_ID").isin(*schema.TWO_WHEELER_STYLES))
     pc = keyed_counts(person, "_np", by=["PRSN_HELMET_ID"], where=F.col("PRSN_INJRY_SEV_ID") == schema.KILLED)
     return joined_count_per_group([uc, pc], ["_nu", "_np"], ["PRSN_HELMET_ID"], "killed_persons")
@@ -63,7 +63,7 @@ def contributing_factor_counts(units: DataFrame, units_distinct: bool = False) -
     A unit row naming the same label in two columns counts once for it. NULL factors are not
     labels; sentinels such as ``NA`` are kept as written.
     """
-    u = units if units_distinct else distinct_rows(units)
+    u = units if units_distinct else distinct_rows(units, schema.UNIT_KEY)
     factors = F.array_distinct(F.array_compact(F.array(*[F.col(c) for c in FACTOR_COLUMNS])))
     return (
         u.select(F.explode(factors).alias("factor"))
@@ -104,7 +104,7 @@ def killed_per_thousand_units_by_plate_state(
     Both counts come from one per-(unit key, state) aggregate of distinct units; killed
     persons are counted per unit key and joined one-to-one.
     """
-    u = units if units_distinct else distinct_rows(units)
+    u = units if units_distinct else distinct_rows(units, schema.UNIT_KEY)
     uc = keyed_counts(u, "_nu", by=["VEH_LIC_STATE_ID"], where=p.is_not_numeric_code("VEH_LIC_STATE_ID"))
     kc = keyed_counts(person, "_nk", where=F.col("PRSN_INJRY_SEV_ID") == schema.KILLED)
     per_state = uc.join(kc, list(schema.UNIT_KEY), "left").groupBy("VEH_LIC_STATE_ID").agg(
@@ -125,7 +125,7 @@ def injury_severity_by_restraint(person: DataFrame) -> DataFrame:
 
 def ejection_deaths_by_body_style(units: DataFrame, person: DataFrame, units_distinct: bool = False) -> DataFrame:
     """All and killed person rows per body style and ejection label, joined per distinct unit row."""
-    u = units if units_distinct else distinct_rows(units)
+    u = units if units_distinct else distinct_rows(units, schema.UNIT_KEY)
     killed = F.coalesce(F.col("PRSN_INJRY_SEV_ID") == schema.KILLED, F.lit(False))
     uc = keyed_counts(u, "_nu", by=["VEH_BODY_STYL_ID"])
     pc = keyed_counts(person.withColumn("_killed", killed), "_np", by=["PRSN_EJCT_ID", "_killed"])

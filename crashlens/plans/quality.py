@@ -107,7 +107,7 @@ def filled_columns(tables: dict[str, DataFrame]) -> DataFrame:
 
 def plate_state_codes(units: DataFrame, units_distinct: bool = False) -> DataFrame:
     """Every plate-state code of distinct units, whether it is numeric, and its unit rows."""
-    u = units if units_distinct else distinct_rows(units)
+    u = units if units_distinct else distinct_rows(units, schema.UNIT_KEY)
     return (
         u.groupBy("VEH_LIC_STATE_ID")
         .agg(F.count(F.lit(1)).alias("unit_count"))

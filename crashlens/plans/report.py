@@ -24,7 +24,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from crashlens.operators import distinct_rows
 from crashlens.plans import analyses as a
-from crashlens.schema import REQUIRED_COLUMNS
+from crashlens.schema import REQUIRED_COLUMNS, UNIT_KEY
 from crashlens.sources.catalog import CrashTables, TableCatalog
 from crashlens.sources.sinks import CSV_WRITE_OPTIONS, remove_staged, stage_table, was_written, write_single_file
 from crashlens.sources.validation import require_input_columns
@@ -213,7 +213,7 @@ def batch_report(
         if units_distinct:
             shared_units = tables.units
         else:
-            shared_units = share(distinct_rows(tables.units).select(*REQUIRED_COLUMNS["units"]))
+            shared_units = share(distinct_rows(tables.units, UNIT_KEY).select(*REQUIRED_COLUMNS["units"]))
         person, charges, damages = tables.person, tables.charges, tables.damages
         if tables.row_oriented:
             # Parse each text source once; the analyses then scan narrow Parquet copies.

@@ -26,7 +26,7 @@ def casualty_tables(units: DataFrame, person: DataFrame, units_distinct: bool =
     A column that is totalled over is NULL and its ``all_`` flag true; a NULL with a false flag is a missing
     label. Both sides are counted per unit key before they are joined.
     """
-    u = units if units_distinct else distinct_rows(units)
+    u = units if units_distinct else distinct_rows(units, schema.UNIT_KEY)
     labels = {"VEH_BODY_STYL_ID": "all_body_styles", "PRSN_TYPE_ID": "all_person_types", "PRSN_GNDR_ID": "all_genders"}
     killed = F.count_if(F.col("PRSN_INJRY_SEV_ID") == schema.KILLED)
     persons = person.groupBy(*schema.UNIT_KEY, "PRSN_TYPE_ID", "PRSN_GNDR_ID").agg(

@@ -81,7 +81,7 @@ def severe_damage_no_property(units: DataFrame, damages: DataFrame) -> DataFrame
 
 def charge_rows_per_state(units: DataFrame, charges: DataFrame, units_distinct: bool = False) -> DataFrame:
     """Charge rows joined to distinct units, per non-numeric plate-state code (NULL kept)."""
-    u = units if units_distinct else distinct_rows(units)
+    u = units if units_distinct else distinct_rows(units, schema.UNIT_KEY)
     uc = keyed_counts(u, "_nu", by=["VEH_LIC_STATE_ID"], where=p.is_not_numeric_code("VEH_LIC_STATE_ID"))
     cc = keyed_counts(charges, "_nc")
     return joined_count_per_group([cc, uc], ["_nc", "_nu"], ["VEH_LIC_STATE_ID"], "charge_rows")

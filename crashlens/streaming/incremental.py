@@ -67,7 +67,7 @@ def append_new_distinct_rows(stream: DataFrame, sink: str, checkpoint: str, keys
     row = F.struct(*[F.col(c) for c in stream.columns])
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        rows = distinct_rows(batch)
+        rows = distinct_rows(batch, keys)
         wanted = rows.select(*[F.col(k).alias(f"_wanted_{k}") for k in keys]).distinct()
         same_key = [F.col(k).eqNullSafe(F.col(f"_wanted_{k}")) for k in keys]
         earlier = _landed(batch.sparkSession, sink, stream.schema).where(F.col("batch") < batch_id)
@@ -196,7 +196,7 @@ def alcohol_zip_counts_stream(spark: SparkSession, person_folder: str, units: Da
     joined rows per (ZIP, crash) are stored as a delta. The result sums the deltas per
     (ZIP, crash) and folds them per ZIP.
     """
-    unit_counts = keyed_counts(distinct_rows(units), "_nu", where=p.mentions_alcohol()).persist()
+    unit_counts = keyed_counts(distinct_rows(units, schema.UNIT_KEY), "_nu", where=p.mentions_alcohol()).persist()
 
     def per_batch(batch: DataFrame) -> DataFrame:
         pc = keyed_counts(batch, "_np", by=["DRVR_ZIP"], where=F.col("DRVR_ZIP").isNotNull())

@@ -96,3 +96,6 @@ def test_only_possible_copies_are_compared_whole(spark):
     assert 8 <= repeated.count() < 20
     assert as_bag(repeated.union(single).collect()) == as_bag(rows + copies)
     assert as_bag(distinct_rows(df).collect()) == as_bag(rows)
+    # Different rows that share their keys are all kept, whichever columns are named as keys.
+    for keys in (["a"], ["b"], ["c"]):
+        assert as_bag(distinct_rows(df, keys).collect()) == as_bag(rows)

@@ -90,6 +90,11 @@ def test_rows_without_copies_are_not_shuffled_whole(spark, job):
     assert "getbit(" in plan.split("Exchange hashpartitioning(_row#")[1]
 
 
+def test_copies_are_looked_for_by_unit_key(spark):
+    # Rows are counted by their key before any other column is read.
+    assert "ReadSchema: struct<CRASH_ID:bigint,UNIT_NBR:" in final_plan(jobs.top_plate_states(spark, data_dir("sf0.001")))
+
+
 def test_orphans_need_no_join(spark):
     assert "Join" not in final_plan(jobs.orphan_unit_keys(spark, data_dir("sf0.001")))
 
