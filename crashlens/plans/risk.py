@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import schema
@@ -24,7 +25,9 @@ def casualty_tables(units: DataFrame, person: DataFrame, units_distinct: bool =
     """Persons, deaths and crashes by body style, person type and gender, with all subtotals.
 
     A column that is totalled over is NULL and its ``all_`` flag true; a NULL with a false flag is a missing
-    label. Both sides are counted per unit key before they are joined.
+    label. Both sides are counted per unit key before they are joined. A crash counts once in every total that one
+    of its persons belongs to: crashes are first counted by the set of labels that they have, so the totals are made
+    from a few sets and not from every crash.
     """
     u = units if units_distinct else distinct_rows(units, schema.UNIT_KEY)
     labels = {"VEH_BODY_STYL_ID": "all_body_styles", "PRSN_TYPE_ID": "all_person_types", "PRSN_GNDR_ID": "all_genders"}
@@ -33,16 +36,34 @@ def casualty_tables(units: DataFrame, person: DataFrame, units_distinct: bool =
         F.count(F.lit(1)).alias("_np"), killed.alias("_nk")
     )
     joined = keyed_counts(u, "_nu", by=["VEH_BODY_STYL_ID"]).join(persons, list(schema.UNIT_KEY))
-    return (
-        joined.cube(*labels)
-        .agg(
-            *[(F.grouping(label) == 1).alias(flag) for label, flag in labels.items()],
-            F.sum(F.col("_nu") * F.col("_np")).alias("person_rows"),
-            F.sum(F.col("_nu") * F.col("_nk")).alias("killed_rows"),
-            F.count_distinct("CRASH_ID").alias("crashes"),
+
+    def totals(row: Column) -> Column:
+        """The totals that a row with these labels belongs to."""
+        return F.array(
+            *[
+                F.struct(
+                    *[(F.lit(None) if over else row[c]).cast("string").alias(c) for c, over in zip(labels, all_of)],
+                    *[F.lit(over).alias(flag) for flag, over in zip(labels.values(), all_of)],
+                )
+                for all_of in product((False, True), repeat=len(labels))
+            ]
         )
-        # An empty table has no grand total either.
-        .where("person_rows > 0")
+
+    rows = joined.groupBy(F.struct(*labels).alias("_row")).agg(
+        F.sum(F.col("_nu") * F.col("_np")).alias("person_rows"), F.sum(F.col("_nu") * F.col("_nk")).alias("killed_rows")
+    )
+    rows = rows.select(F.explode(totals(F.col("_row"))).alias("_total"), "person_rows", "killed_rows", F.lit(0).alias("crashes"))
+    # Every joined row has counts above 0. Reading them here too lets Spark remove copies once for both parts.
+    counted = joined.where(F.col("_nu") * (F.col("_np") + F.col("_nk")) > 0)
+    sets = counted.groupBy("CRASH_ID").agg(F.sort_array(F.collect_set(F.struct(*labels))).alias("_rows"))
+    sets = sets.groupBy("_rows").agg(F.count(F.lit(1)).alias("crashes"))
+    of_set = F.array_distinct(F.flatten(F.transform("_rows", totals)))
+    crashes = sets.select(F.explode(of_set).alias("_total"), F.lit(0), F.lit(0), "crashes")
+    return (
+        rows.union(crashes)
+        .groupBy("_total")
+        .agg(*[F.sum(c).alias(c) for c in ("person_rows", "killed_rows", "crashes")])
+        .select("_total.*", "person_rows", "killed_rows", "crashes")
     )
 
 

@@ -95,6 +95,10 @@ def test_copies_are_looked_for_by_unit_key(spark):
     assert "ReadSchema: struct<CRASH_ID:bigint,UNIT_NBR:" in final_plan(jobs.top_plate_states(spark, data_dir("sf0.001")))
 
 
+def test_casualty_totals_do_not_repeat_every_crash(spark):
+    assert "Expand" not in final_plan(jobs.casualty_tables(spark, data_dir("sf0.001")))
+
+
 def test_orphans_need_no_join(spark):
     assert "Join" not in final_plan(jobs.orphan_unit_keys(spark, data_dir("sf0.001")))
 
