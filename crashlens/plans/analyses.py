@@ -29,7 +29,13 @@ from crashlens.operators import (
 )
 
 
-def _distinct(units: DataFrame, units_distinct: bool) -> DataFrame:
+def _distinct(units: DataFrame, units_distinct: bool, where: Column | None = None) -> DataFrame:
+    """Distinct unit rows, of those passing ``where`` only; ``units_distinct`` says that ``units`` has no copies.
+
+    Copies pass a filter together, so it comes first: rows that an analysis never counts aren't searched for copies.
+    """
+    if where is not None:
+        units = units.filter(where)
     return units if units_distinct else distinct_rows(units, schema.UNIT_KEY)
 
 
@@ -50,9 +56,7 @@ def male_fatality_crashes(person: DataFrame, threshold: int = 2) -> DataFrame:
 
 def two_wheeler_count(units: DataFrame, units_distinct: bool = False) -> DataFrame:
     """Number of distinct unit rows whose body style is a motorcycle."""
-    u = _distinct(units, units_distinct).filter(
-        F.col("VEH_BODY_STYL_ID").isin(*schema.TWO_WHEELER_STYLES)
-    )
+    u = _distinct(units, units_distinct, where=F.col("VEH_BODY_STYL_ID").isin(*schema.TWO_WHEELER_STYLES))
     return _one_count(u, "Number_of_Crashed_TwoWheelers")
 
 
@@ -75,7 +79,7 @@ def airbag_fatality_makes(
 
 def licensed_hit_and_run(units: DataFrame, person: DataFrame, units_distinct: bool = False) -> DataFrame:
     """Joined unit-person rows of hit-and-run units whose person holds a valid licence."""
-    u = keyed_counts(_distinct(units, units_distinct), "_nu", where=F.col("VEH_HNR_FL") == schema.HIT_AND_RUN)
+    u = keyed_counts(_distinct(units, units_distinct, where=F.col("VEH_HNR_FL") == schema.HIT_AND_RUN), "_nu")
     pp = keyed_counts(person, "_np", where=p.has_valid_licence())
     joined = u.join(pp, list(schema.UNIT_KEY), "inner")
     return joined.agg(
@@ -137,7 +141,7 @@ def top_ethnicity_by_body_style(units: DataFrame, person: DataFrame, units_disti
 
 def alcohol_rows_per_zip(units: DataFrame, person: DataFrame, units_distinct: bool = False) -> DataFrame:
     """Joined rows per driver ZIP where either contributing factor names alcohol."""
-    u = keyed_counts(_distinct(units, units_distinct), "_nu", where=p.mentions_alcohol())
+    u = keyed_counts(_distinct(units, units_distinct, where=p.mentions_alcohol()), "_nu")
     pp = keyed_counts(person, "_np", by=["DRVR_ZIP"], where=F.col("DRVR_ZIP").isNotNull())
     return joined_count_per_group([u, pp], ["_nu", "_np"], ["DRVR_ZIP"], "Number_of_Alcohol_Crashes")
 

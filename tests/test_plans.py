@@ -95,6 +95,11 @@ def test_copies_are_looked_for_by_unit_key(spark):
     assert "ReadSchema: struct<CRASH_ID:bigint,UNIT_NBR:" in final_plan(jobs.top_plate_states(spark, data_dir("sf0.001")))
 
 
+def test_only_counted_units_are_searched_for_copies(spark):
+    filters = re.findall(r"PushedFilters: \[[^\]]*", final_plan(jobs.two_wheeler_count(spark, data_dir("sf0.001"))))
+    assert filters and all("VEH_BODY_STYL_ID" in f for f in filters)
+
+
 def test_casualty_totals_do_not_repeat_every_crash(spark):
     assert "Expand" not in final_plan(jobs.casualty_tables(spark, data_dir("sf0.001")))
 
