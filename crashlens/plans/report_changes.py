@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators import distinct_rows
-from crashlens.operators.ranking import materialize
 from crashlens.plans.report import report_plans
 from crashlens.schema import REQUIRED_COLUMNS, UNIT_KEY
 from crashlens.sources.catalog import CrashTables
+from crashlens.sources.sinks import stage_table
 
 ENTRY = ("analysis", "label", "second_label")
 
@@ -21,7 +21,10 @@ def report_entries(tables: CrashTables) -> DataFrame:
 
     An analysis that returns one number has no label; one that returns two labels has no value.
     """
-    units = materialize(distinct_rows(tables.units, UNIT_KEY).select(*REQUIRED_COLUMNS["units"]))
+    units = distinct_rows(tables.units, UNIT_KEY).select(*REQUIRED_COLUMNS["units"])
+    if folder := units.sparkSession.sparkContext.getCheckpointDir():
+        # The analyses read few columns each, so a columnar copy is smaller and faster to read than a checkpoint.
+        units, _ = stage_table(units, folder)
     entries = None
     for name, (build, _) in report_plans(replace(tables, units=units), units_distinct=True).items():
         result = build()

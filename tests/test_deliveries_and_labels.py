@@ -14,12 +14,13 @@ from pyspark.sql import DataFrameWriter
 
 from crashlens.plans import history, label_spellings
 from crashlens.plans.report import report_plans
-from crashlens.plans.report_changes import report_changes
+from crashlens.plans.report_changes import report_changes, report_entries
 from crashlens.sources.catalog import CrashTables
 from crashlens.sources.inference import fields_span_lines, infer_extract_types
 from crashlens.streaming.percentiles import alcohol_test_percentiles
 from tests.conftest import as_bag, data_dir
 from tests.fixture_tables import fixture_tables
+from tests.test_plans import final_plan
 
 ROW = "CRASH_ID long, UNIT_NBR int, VIN string, n int"
 
@@ -106,6 +107,12 @@ def test_report_changes_are_the_differences_of_all_results(spark):
     assert report_changes(new, new).collect() == []
 
 
+def test_report_entries_read_few_unit_columns(spark):
+    names = {"units": "units", "person": "primary_person", "charges": "charges", "damages": "damages"}
+    tables = {field: spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet") for field, name in names.items()}
+    assert "ExistingRDD" not in final_plan(report_entries(CrashTables(**tables)))
+
+
 def changes(values):
     """What is replaced in one column, by counting spellings."""
     upper = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
