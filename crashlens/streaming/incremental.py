@@ -30,7 +30,8 @@ from pyspark.sql.types import StructType
 
 from crashlens import schema
 from crashlens.functions import predicates as p
-from crashlens.operators import distinct_rows, joined_count_per_group, keyed_counts, top_k
+from crashlens.operators import distinct_in_full, distinct_rows, joined_count_per_group, keyed_counts, top_k
+from crashlens.operators.candidates import key_hash, split_by_keys
 from crashlens.plans import analyses
 from crashlens.sources.sinks import path_exists
 
@@ -60,24 +61,34 @@ def _run(writer, checkpoint: str) -> None:
 def append_new_distinct_rows(stream: DataFrame, sink: str, checkpoint: str, keys: Sequence[str] = schema.UNIT_KEY) -> None:
     """Appends each row the first time a row equal to it in every column arrives.
 
-    Each micro-batch is reduced to its distinct rows, compared with the rows that earlier batches landed under the
-    same ``keys``, and stored by batch id. No row is held in streaming state, and a batch that is replayed after a
-    failure sees the same earlier batches and replaces its own folder.
+    New rows are stored by batch id. No row is held in streaming state, and a batch that is replayed after a failure
+    sees the same earlier batches and replaces its own folder.
     """
-    row = F.struct(*[F.col(c) for c in stream.columns])
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        rows = distinct_rows(batch, keys)
-        wanted = rows.select(*[F.col(k).alias(f"_wanted_{k}") for k in keys]).distinct()
-        same_key = [F.col(k).eqNullSafe(F.col(f"_wanted_{k}")) for k in keys]
-        earlier = _landed(batch.sparkSession, sink, stream.schema).where(F.col("batch") < batch_id)
-        seen = earlier.join(wanted, same_key, "left_semi").select(row.alias("_seen"))
-        new = rows.select(row.alias("_row")).join(seen, F.col("_row") == F.col("_seen"), "left_anti")
-        new.select("_row.*").write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        earlier = _landed(batch.sparkSession, sink, stream.schema).where(F.col("batch") < batch_id).drop("batch")
+        unseen_rows(batch, earlier, keys).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     _run(stream.writeStream.foreachBatch(land), checkpoint)
 
 
+def unseen_rows(batch: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct rows of ``batch`` that ``earlier`` does not hold; NULL equals NULL.
+
+    A row has copies only where its ``keys`` occur again, in either table. So keys are counted first, and only rows
+    with such keys are compared in full.
+    """
+    row = F.struct(*[F.col(c) for c in batch.columns])
+    arrived = batch.select(key_hash(keys).alias("_hash"), F.lit(1).alias("_new"))
+    known = earlier.select(key_hash(keys).alias("_hash"), F.lit(0).alias("_new"))
+    counts = arrived.union(known).groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows"), F.max("_new").alias("_new"))
+    again = counts.where("_rows > 1 and _new = 1").select("_hash")
+    possible, single = split_by_keys(batch, keys, again)
+    seen = split_by_keys(earlier, keys, again)[0].select(row.alias("_seen"))
+    new = distinct_in_full(possible).select(row.alias("_row")).join(seen, F.col("_row") == F.col("_seen"), "left_anti")
+    return single.union(new.select("_row.*"))
+
+
 def _landed(spark: SparkSession, sink: str, schema_: StructType) -> DataFrame:
     """The rows stored by batch id, with the id as column ``batch``; no rows before the first batch."""
     with_batch = StructType([*schema_.fields]).add("batch", "long")

@@ -13,6 +13,7 @@ from crashlens.plans import approximate as ap
 from crashlens.plans import breakdowns as b
 from crashlens.streaming import incremental as inc
 from tests.conftest import as_bag, data_dir
+from tests.test_plans import final_plan
 
 
 def _tables(spark, scale):
@@ -59,6 +60,19 @@ def test_distinct_rows_after_a_stop_before_the_commit(spark, root):
     assert as_bag(found.collect()) == as_bag([(1, 1, None), (1, 1, "a"), (None, 2, "b"), (1, 1, "c")])
 
 
+def test_only_rows_with_known_keys_are_compared_whole(spark):
+    columns = "CRASH_ID bigint, UNIT_NBR int, VIN string"
+    earlier = spark.createDataFrame([(1, 1, None), (2, 1, "a"), (None, 1, "a")], columns)
+    batch = spark.createDataFrame(
+        [(1, 1, None), (1, 1, "b"), (2, 1, "a"), (None, 1, "a"), (None, 1, None), (3, 1, "c"), (3, 1, "c"), (4, 1, "d")], columns
+    )
+    found = inc.unseen_rows(batch, earlier, ["CRASH_ID", "UNIT_NBR"])
+    assert as_bag(found.collect()) == as_bag([(1, 1, "b"), (None, 1, None), (3, 1, "c"), (4, 1, "d")])
+    # Rows with other keys are set aside before whole rows are joined.
+    plan = final_plan(found)
+    assert plan.index("NOT coalesce((getbit(") < plan.index("LeftAnti")
+
+
 def test_person_streams_match_batch(spark, root):
     t = _tables(spark, "sf0.01")
     src = f"{root}/person"
